@@ -6,6 +6,9 @@ candidates, against these statements.
 
 from matinee.jobs.campaign import BUILD_STAGES
 
+PAST_RENTALS = "(FROM rental WHERE rental_date < '2024-10-01')"
+LATER_RENTALS = "(FROM rental WHERE rental_date >= '2024-10-01')"
+
 _CAPITALIZED = "upper({0}[1]) || lower({0}[2:])"
 
 

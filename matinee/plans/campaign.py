@@ -71,9 +71,13 @@ class Campaign:
 
     # Narrow, weighted inputs
 
+    @stage
+    def copies(self) -> DataFrame:
+        return facts.copies(self.sources["inventory"])
+
     @stage
     def rented(self) -> DataFrame:
-        return facts.rented_films(self.sources["rental"], facts.copies(self.sources["inventory"]))
+        return facts.rented_films(self.sources["rental"], self.copies())
 
     @stage
     def titles(self) -> DataFrame:
@@ -218,7 +222,15 @@ class Campaign:
         )
         return actors.recommend_by_actor(favourites, films, self.seen_films(), offered, self.titles())
 
-    # The campaign table
+    # The campaign as a whole
+
+    @stage
+    def offers(self) -> DataFrame:
+        """Every recommendation to a known customer; `category_rank` is null if it is by actor."""
+        by_actor = self.actor_recommendations()
+        both = by_actor.unionByName(self.category_recommendations(), allowMissingColumns=True)
+        known = both.where("customer_id IS NOT NULL")
+        return known.select("customer_id", "film_id", "category_rank", "reco_rank")
 
     @stage
     def final_data_asset(self) -> DataFrame:

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.numbers import whole_percentage
+from matinee.operators.ranking import Order, top_ranks
 from matinee.operators.recommend import recommend_unseen
 from matinee.plans.dialects import Dialect
+from matinee.plans.facts import count_facts
 
 TOP_CATEGORIES = 2
 RECOMMENDATIONS = 3
@@ -32,6 +34,36 @@ def top_categories(ranks: DataFrame) -> DataFrame:
     return top.select("customer_id", "category_name", "rental_count", "category_rank")
 
 
+def month_end_top_categories(rented: DataFrame, film_categories: DataFrame) -> DataFrame:
+    """Each known customer's top categories at the end of each month in which they rented.
+
+    A category's running count is carried forward until its next rental. A customer has at most a
+    row per category and calendar month, so all the windows share one shuffle by customer.
+    """
+    dated = rented.where("customer_id IS NOT NULL AND rental_date IS NOT NULL")
+    monthly = count_facts(
+        dated.withColumn("month_start", F.trunc(F.col("rental_date").cast("date"), "month")),
+        film_categories,
+        ["customer_id", "month_start", "category_name"],
+    )
+    active_months = F.collect_set("month_start").over(Window.partitionBy("customer_id"))
+    so_far = Window.partitionBy("customer_id", "category_name").orderBy("month_start")
+    running = monthly.withColumn("active_months", active_months).withColumns(
+        {
+            "rental_count": F.sum("rental_count").over(so_far),
+            "next_month": F.lead("month_start").over(so_far),
+        }
+    )
+    in_force = F.expr("filter(active_months, m -> m >= month_start AND (m < next_month) IS NOT FALSE)")
+    return top_ranks(
+        running.withColumn("month_start", F.explode(in_force)),
+        ["customer_id", "month_start"],
+        [F.desc("rental_count"), F.desc("recent_rental_date")],
+        TOP_CATEGORIES,
+        "category_rank",
+    ).select("customer_id", "month_start", "category_name", "rental_count", "category_rank")
+
+
 def total_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("customer_id").agg(F.sum("rental_count").alias("total_rental_count"))
 
@@ -100,7 +132,7 @@ def seen_films(rented: DataFrame, film_categories: DataFrame) -> DataFrame:
     return rented.join(film_categories, "film_id", "left_semi").select("customer_id", "film_id")
 
 
-def most_rented_films_first() -> list:
+def most_rented_films_first() -> Order:
     return [F.desc("rental_count"), "title"]
 
 
