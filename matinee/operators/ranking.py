@@ -1,6 +1,6 @@
 """Ranking within groups, without sending a large group through one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,21 +11,14 @@ from matinee.sources.scratch import materialize
 Order = Sequence[Column | str]
 
 
-def top_ranks(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Order,
-    limit: int,
-    name: str,
-    rank: Callable[[], Column] = F.dense_rank,
-) -> DataFrame:
+def top_ranks(rows: DataFrame, group: Sequence[str], order: Order, limit: int, name: str) -> DataFrame:
     """The rows ranked 1 to `limit` in each group, with the rank as column `name`.
 
-    With the filter directly on the rank, Spark trims every group to its leaders in each map
-    task, so only those are shuffled however large the group is.
+    Ties share a rank and leave no gap. With the filter directly on the rank, Spark trims every
+    group to its leaders in each map task, so only those are shuffled however large the group is.
     """
     window = Window.partitionBy(*group).orderBy(*order)
-    return rows.withColumn(name, rank().over(window)).where(F.col(name) <= limit)
+    return rows.withColumn(name, F.dense_rank().over(window)).where(F.col(name) <= limit)
 
 
 def running_counts(

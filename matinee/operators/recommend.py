@@ -1,6 +1,6 @@
 """The best items of a list that a customer has not had yet."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,6 @@ def recommend_unseen(
     order: Order,
     rank_within: Sequence[str],
     limit: int,
-    rank: Callable[[], Column] = F.dense_rank,
 ) -> DataFrame:
     """Rank the entries of the lists that customers follow, leaving out their excluded items.
 
@@ -36,13 +35,12 @@ def recommend_unseen(
         list_key: the columns that name a list; none if everybody follows the same one.
         order: the order of a list, best first.
         rank_within: the columns that the result is ranked within; lists sharing them are pooled.
-        limit: the last rank to keep.
-        rank: `dense_rank` to keep ties, or `row_number` with an `order` that has none.
+        limit: the last rank to keep. Ties share a rank and leave no gap.
 
     Returns:
         The columns of `interests` and `lists`, and `reco_rank`.
     """
-    entries = running_counts(lists, list_key, order, position=rank())
+    entries = running_counts(lists, list_key, order, position=F.dense_rank())
     entries = entries.withColumn("page", _page_of(F.col("position")))
 
     depth = F.col("max_skipped") + limit
@@ -54,7 +52,7 @@ def recommend_unseen(
         .drop("page", "position", "max_skipped")
         .join(excluded.distinct(), excluded.columns, "left_anti")
     )
-    return top_ranks(unseen, rank_within, order, limit, "reco_rank", rank)
+    return top_ranks(unseen, rank_within, order, limit, "reco_rank")
 
 
 def _page_of(position: Column) -> Column:

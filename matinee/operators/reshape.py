@@ -17,6 +17,11 @@ def tagged(rows: DataFrame, **tags: Any) -> DataFrame:
     return rows.select(*(F.lit(value).alias(name) for name, value in tags.items()), "*")
 
 
+def prefixed(rows: DataFrame, prefix: str) -> DataFrame:
+    """Rename every column to `<prefix>_<name>`, to join a table with itself."""
+    return rows.toDF(*(f"{prefix}_{name}" for name in rows.columns))
+
+
 def constant_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]]) -> DataFrame:
     """A few literal rows, built in the JVM without starting a Python worker."""
     structs = [F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows]

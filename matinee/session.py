@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -10,6 +11,9 @@ from pyspark.sql import SparkSession
 ROWS_PER_TASK = "spark.matinee.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
 
+TAIL_ROWS = "spark.matinee.tailRows"
+DEFAULT_TAIL_ROWS = 30_000
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -50,10 +54,21 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def tail_rows(spark: SparkSession) -> int:
+    """How few rows an iteration must have left for one task to finish it.
+
+    Iterations shrink their input quickly and then trail off over many nearly empty passes.
+    """
+    return int(spark.conf.get(TAIL_ROWS, str(DEFAULT_TAIL_ROWS)))
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, under the caller's job group; return results in order."""
     if len(actions) <= 1:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in running]

@@ -57,13 +57,6 @@ class Location:
         if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
             raise FileExistsError(self.path)
 
-    def temporary_folder(self, prefix: str) -> Location:
-        """Make a new folder inside this one that lasts until the application ends."""
-        folder = self / f"{prefix}-{uuid4().hex}"
-        self._file_system.mkdirs(folder._hadoop_path)
-        self._file_system.deleteOnExit(folder._hadoop_path)
-        return folder
-
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -71,3 +64,16 @@ class Location:
     @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class TemporaryFolder(Location):
+    """A folder that this object makes under a new name. It goes when the application ends."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid4().hex}")
+        self._file_system.mkdirs(self._hadoop_path)
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)

@@ -1,27 +1,38 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.sources.files import Location
+from matinee.sources.files import Location, TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _own_folders: dict[str, str] = {}
 _own_folders_lock = Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in a folder of this application's own, which goes when it ends."""
-    with _own_folders_lock:
-        shared = _shared_folder(spark)
-        if shared not in _own_folders:
-            _own_folders[shared] = Location(spark, shared).temporary_folder("matinee").path
-        return f"{_own_folders[shared]}/{label}-{uuid4().hex}"
+    return f"{_scope.get() or _own_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, for jobs that run on and on."""
+    folder = TemporaryFolder(Location(spark, _own_folder(spark)), "scope")
+    outer = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -36,6 +47,14 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _own_folder(spark: SparkSession) -> str:
+    with _own_folders_lock:
+        shared = _shared_folder(spark)
+        if shared not in _own_folders:
+            _own_folders[shared] = TemporaryFolder(Location(spark, shared), "matinee").path
+        return _own_folders[shared]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
