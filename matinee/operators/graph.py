@@ -18,25 +18,34 @@ from matinee.sources.scratch import materialize
 STEPS_PER_PLAN = 4
 
 
-def walk_scores(links: DataFrame, *, steps: int, damping: float) -> DataFrame:
-    """Each group's `degree` and its PageRank `score` after `steps` steps from an even start.
+def shard_hubs(links: DataFrame, shard_size: int) -> DataFrame:
+    """Store the links with a `_degree` and a `_shard` column for each end.
 
-    Members and groups are both nodes. A group's score depends only on the members' scores a step
-    earlier, and theirs on the groups', so each step computes just the side that the end needs.
+    The shard is a salt that is 0 for ordinary nodes and spreads a hub over as many values as it
+    takes to leave about `shard_size` links in each.
     """
-    shard_size = rows_per_task(links.sparkSession)
     edges = links
     for side, other in (("member", "group"), ("group", "member")):
         degrees = links.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
         shard = F.pmod(F.xxhash64(other), F.ceil(F.col(f"{side}_degree") / shard_size))
         edges = join_summary(edges, degrees, side).withColumn(f"{side}_shard", shard)
-    edges = materialize(edges, "edges")
+    return materialize(edges, "edges")
+
+
+def walk_scores(links: DataFrame, *, steps: int, damping: float) -> DataFrame:
+    """Each group's `degree` and its PageRank `score` after `steps` steps from an even start.
+
+    Members and groups are both nodes. A group's score depends only on the members' scores a step
+    earlier, and theirs on the groups', so each step computes just the side that the end needs.
+    """
+    shard_size = rows_per_task(links.sparkSession)
+    edges = shard_hubs(links, shard_size)
     nodes = max(sum(links.agg(F.count_distinct("member"), F.count_distinct("group")).first()), 1)
 
     sender, receiver = ("member", "group") if steps % 2 else ("group", "member")
     scores = edges.select(sender, f"{sender}_degree").distinct().withColumn("score", F.lit(1 / nodes))
     for step in range(1, steps + 1):
-        # A hub's edges are spread over shards, and each shard gets its own copy of the share.
+        # Each shard of a hub gets its own copy of the share.
         shares = scores.selectExpr(
             sender,
             f"explode(sequence(0, ceil({sender}_degree / {shard_size}) - 1)) AS {sender}_shard",
