@@ -1,11 +1,13 @@
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from matinee.session import build_session, local_settings
+from matinee.sources.files import Location
 from tests.shop import Shop, untidy_shop
 
 
@@ -44,6 +46,27 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Expect a job to die after writing a version's rows and before publishing them."""
+
+    @contextmanager
+    def stopping(table: str, version: int | None = None) -> Iterator[None]:
+        create_text = Location.create_text
+        doomed = f"/{table}/_versions/" + (f"{version:08d}" if version else "")
+
+        def create_or_stop(location: Location, text: str) -> None:
+            if doomed in location.path:
+                raise OSError("stopped by the test")
+            create_text(location, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Location, "create_text", create_or_stop)
+            yield
+
+    return stopping
+
+
 @pytest.fixture(scope="session")
 def small() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -16,17 +16,11 @@ from matinee.models.segments import customer_taste_segments
 from matinee.models.tastes import learned_recommendations, learned_similar_films
 from matinee.session import ROWS_PER_TASK
 from matinee.sources.store import Store
+from tests.brute_force import sets_by_key
 from tests.compare import rows, sql_rows
 from tests.shop import Shop, untidy_shop
 
 
-def sets_by_key(pairs) -> dict:
-    grouped = defaultdict(set)
-    for key, member in pairs:
-        grouped[key].add(member)
-    return grouped
-
-
 def histories(source: str, rentals: str = "rental") -> dict:
     return sets_by_key(
         sql_rows(
