@@ -21,18 +21,20 @@ def capitalize_words(text: Column) -> Column:
     """Capitalize each run of letters and digits: "ANN-LI'S 4TH" is "Ann-Li'S 4th"."""
     runs = F.regexp_extract_all(text, F.lit(f"{_WORD}|{_GAP}"), 0)
     cased = F.transform(runs, lambda run: F.when(run.rlike(_WORD), capitalize(run)).otherwise(run))
-    return _with_shortcut(text, unless="[^A-Za-z0-9 ]", cased=F.array_join(cased, ""))
+    # `initcap` starts a word only after a space, so each other mark is lent one, behind a tab.
+    spaced = F.regexp_replace(text, "[^A-Za-z0-9 ]", "$0\t ")
+    return _unless_plain(text, F.array_join(cased, ""), F.replace(F.initcap(spaced), F.lit("\t ")))
 
 
 def capitalize_pieces(text: Column) -> Column:
     """Capitalize each piece between single spaces: "ANN-LI'S 4TH" is "Ann-li's 4th"."""
     cased = F.transform(F.split(text, " "), capitalize)
-    return _with_shortcut(text, unless="[^ -~]", cased=F.array_join(cased, " "))
+    return _unless_plain(text, F.array_join(cased, " "), F.initcap(text))
 
 
-def _with_shortcut(text: Column, unless: str, cased: Column) -> Column:
-    """Spark's own `initcap` agrees on plain text and is several times faster."""
-    return F.when(text.rlike(unless), cased).otherwise(F.initcap(text))
+def _unless_plain(text: Column, general: Column, plain: Column) -> Column:
+    """On printable ASCII, Spark's own `initcap` gives the same casing several times faster."""
+    return F.when(text.rlike(r"\A[ -~]*+\z"), plain).otherwise(general)
 
 
 def through_first_space(text: Column) -> Column:

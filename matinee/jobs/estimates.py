@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from matinee.jobs.profiling import LINKS, Link
 from matinee.operators.joins import join_summary
+from matinee.operators.profile import frequent_keys
 from matinee.operators.reshape import constant_rows, prefixed, tagged, union_all
 from matinee.operators.similarity import similar_sets
 from matinee.plans import facts
@@ -39,9 +40,7 @@ WATCHED_KEYS = (
     ("film_category", "category_id"),
     ("film_actor", "actor_id"),
 )
-# With this many counters an estimate is off by less than 0.1 percent of the rows. Reporting
-# from 0.75 percent then catches every key above 1 percent and none below a half.
-HOT_KEY_COUNTERS = 5_000
+# Within the sketch's error, this catches every key above 1 percent and none below a half.
 HOT_KEY_SHARE = 0.0075
 
 SIMILAR_HISTORY = Fraction(3, 5)
@@ -132,21 +131,10 @@ def approx_category_thresholds(spark: SparkSession, source: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, source: str) -> DataFrame:
     """Find the key values that hold a percent or more of a table, such as shared accounts."""
     sources = Sources(spark, source)
-    top = F.expr(f"approx_top_k(key, {int(1 / HOT_KEY_SHARE) + 1}, {HOT_KEY_COUNTERS})")
-    summaries = union_all(
-        tagged(
-            sources[table]
-            .select(F.col(column).alias("key"))
-            .where("key IS NOT NULL")
-            .agg(top.alias("top"), F.count("*").alias("total_rows")),
-            table_name=table,
-            column_name=column,
-        )
-        for table, column in WATCHED_KEYS
+    return union_all(
+        tagged(frequent_keys(sources[table], key, HOT_KEY_SHARE), table_name=table, column_name=key)
+        for table, key in WATCHED_KEYS
     )
-    keys = F.inline("top").alias("key_value", "estimated_rows")
-    listed = summaries.select("table_name", "column_name", keys, "total_rows")
-    return listed.where(F.col("estimated_rows") >= F.col("total_rows") * HOT_KEY_SHARE)
 
 
 def approx_similar_customers(spark: SparkSession, source: str) -> DataFrame:

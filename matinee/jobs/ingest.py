@@ -78,7 +78,7 @@ def staff_json_import(spark: SparkSession, source: str, output: str | None = Non
     A value of the wrong kind becomes null. Passwords are never decoded, and no body is kept.
     """
     sources = Sources(spark, source)
-    files = sources["staff_json"] if "staff_json" in sources else read_json_files(spark, source)
+    files = sources.spread("staff_json") if "staff_json" in sources else read_json_files(spark, source)
     people = parse_objects(F.col("body"), [*_STAFF_VALUES, "last_update", "picture"])
     typed = F.transform(
         people,
@@ -115,7 +115,7 @@ def typed_stage_insert(spark: SparkSession, source: str, output: str | None = No
 def read_delivery(sources: Sources, tables: Collection[Layout]) -> Delivery:
     """Check the CSV records for `tables`, from the line archive if there is one."""
     if "csv_line" in sources:
-        return check_lines(sources["csv_line"], tables)
+        return check_lines(sources.spread("csv_line"), tables)
     return check_files(sources.spark, sources.location.path, tables)
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import join_summary
 from matinee.plans.campaign import Campaign
 from matinee.sources.scratch import materialize
 from matinee.sources.store import Store
@@ -28,7 +27,7 @@ def film_category_prediction(spark: SparkSession, source: str, output: str | Non
     sources, store = Sources(spark, source), Store(spark, output)
     build = Campaign(sources)
     (labels,) = build.keep(build.film_categories)
-    words = materialize(_words(sources["film"]), "film_words")
+    words = materialize(_words(sources.spread("film")), "film_words")
 
     films = sources["film"].select("film_id").distinct()
     labelled = labels.select("film_id", F.lit(True).alias("labelled")).distinct()
@@ -75,13 +74,14 @@ def _predict(films: DataFrame, words: DataFrame, labels: DataFrame) -> DataFrame
     """
     prior = F.col("films") / F.sum("films").over(Window.partitionBy("fold"))
     priors = _counts_of_other_folds(labels).select("fold", "category_name", prior.alias("prior"))
+    priors = materialize(priors, "priors")
     weights = (
         _counts_of_other_folds(words.join(labels, "film_id"), "word")
         .join(priors, ["fold", "category_name"])
         .withColumn("evidence", F.log1p(F.col("films") / (SMOOTHING * F.col("prior"))))
     )
     from_words = _with_fold(words).join(weights, ["fold", "word"])
-    from_priors = join_summary(_with_fold(films), priors, "fold")
+    from_priors = _with_fold(films).join(priors, "fold")
     scores = (
         from_words.select("film_id", "category_name", "evidence")
         .union(from_priors.select("film_id", "category_name", F.ln("prior")))

@@ -12,6 +12,7 @@ from matinee.operators.reshape import prefixed
 from matinee.sources.scratch import materialize
 
 SMALL_BASKET = 32
+KINDS_PER_SALT = 16
 
 
 def frequent_partners(
@@ -75,8 +76,7 @@ def _add_large_baskets(
     """
     kinds = materialize(members.groupBy("item").agg(set_fingerprint(*basket).alias("kind")), "kinds")
     present = members.join(kinds, "item").select(*basket, "kind").distinct()
-    together = present.join(present.withColumnRenamed("kind", "other_kind"), list(basket))
-    overlaps = materialize(together.groupBy("kind", "other_kind").count(), "kind_overlaps")
+    overlaps = materialize(_kind_overlaps(present, basket), "kind_overlaps")
 
     topped_up = (
         pairs.join(kinds, "item", "left")
@@ -93,3 +93,12 @@ def _add_large_baskets(
 
     both = topped_up.union(large_only.select("item", "other_item", "count"))
     return both.groupBy("item", "other_item").agg(F.max("shared").alias("shared"))
+
+
+def _kind_overlaps(present: DataFrame, basket: Sequence[str]) -> DataFrame:
+    """The `count` of baskets that two kinds share. A basket of many kinds takes many tasks."""
+    salts = present.groupBy(*basket).agg(F.ceil(F.count("*") / KINDS_PER_SALT).alias("salts"))
+    sized = present.join(salts, list(basket))
+    dealt = sized.selectExpr(*basket, "kind", "pmod(hash(kind), salts) AS salt")
+    copied = sized.selectExpr(*basket, "kind AS other_kind", "explode(sequence(0, salts - 1)) AS salt")
+    return dealt.join(copied, [*basket, "salt"]).groupBy("kind", "other_kind").count()

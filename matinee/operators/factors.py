@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators.graph import shard_hubs
 from matinee.operators.ranking import running_counts, top_ranks
-from matinee.session import in_parallel, rows_per_task
+from matinee.session import in_parallel, rows_per_task, task_count
 from matinee.sources.scratch import materialize
 
 RANK = 16
@@ -41,7 +41,6 @@ def factorize(links: DataFrame) -> tuple[DataFrame, DataFrame]:
         .join(groups.withColumnRenamed("id", "item"), ["group", "group_shard"])
         .select("user", "item", F.lit(1.0).alias("rating"))
     )
-    blocks = spark.sparkContext.defaultParallelism
     model = ALS(
         rank=RANK,
         maxIter=6,
@@ -49,8 +48,8 @@ def factorize(links: DataFrame) -> tuple[DataFrame, DataFrame]:
         alpha=5.0,
         implicitPrefs=True,
         nonnegative=True,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numUserBlocks=task_count(spark),
+        numItemBlocks=task_count(spark),
         seed=SEED,
     ).fit(ratings)
 

@@ -1,10 +1,19 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+No join here forces a broadcast: Spark broadcasts a side when its measured size allows, and
+otherwise shuffles. In a shuffled join, adaptive execution splits a hot key over many tasks, as
+long as the join does not share its partitioning with an aggregate before or after it.
+`detached` and `join_summary` see to that. `salted_join` splits hot keys by hand, for stateful
+streams, where adaptive execution is off.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.session import task_count
+
 
 def star_join(facts: DataFrame, *dimensions: tuple[DataFrame, str]) -> DataFrame:
     """Inner-join `facts` with each (table, key) in turn. Repeats multiply; nulls never match."""
@@ -13,16 +22,27 @@ def star_join(facts: DataFrame, *dimensions: tuple[DataFrame, str]) -> DataFrame
     return facts
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, key: str | list[str], how: str = "inner"
-) -> DataFrame:
-    """Join `rows` with a table that has just been aggregated by the join key.
+def detached(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, no longer known to be partitioned by `key`, because it is now an expression."""
+    return rows.withColumn(key, F.greatest(key, key))
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join `rows` with a table that has just been aggregated or joined by the same key."""
+    return rows.join(detached(summary, key), key, how)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, *key: str, hot: Sequence = ()) -> DataFrame:
+    """Inner-join, dealing the rows of the `hot` values of the first key column over all tasks.
 
-    Adaptive execution splits a hot key over many tasks only if both sides of the join come
-    straight from a shuffle. A summary already partitioned by the key would feed the join without
-    one and pin the hot key to a single task, so its partitioning is let go first.
+    Only the lookup rows of those values are copied. The result does not depend on `hot`.
     """
-    return rows.join(summary.hint("rebalance"), key, how)
+    if not hot:
+        return rows.join(lookup, list(key))
+    salts = F.when(F.col(key[0]).isin(*hot), task_count(lookup.sparkSession)).otherwise(1)
+    dealt = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
+    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*key, "salt"]).drop("salt")
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:

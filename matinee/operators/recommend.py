@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.ranking import Order, running_counts, top_ranks
+from matinee.session import task_count
 
 FIRST_PAGE_SIZE = 16
 
@@ -45,6 +46,8 @@ def recommend_unseen(
 
     depth = F.col("max_skipped") + limit
     requests = interests.withColumn("page", F.explode(F.sequence(F.lit(0), _page_of(depth))))
+    # Requests are few bytes but much work, so their size alone would give them too few tasks.
+    requests = requests.repartition(task_count(lists.sparkSession), *rank_within, "page")
 
     unseen = (
         requests.join(entries, [*list_key, "page"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.sets import differing_bits, minhash_bands, parity_bits, set_fingerprint
-from matinee.operators.joins import join_summary
+from matinee.operators.joins import detached, join_summary
 from matinee.operators.ranking import running_counts
 from matinee.operators.reshape import prefixed
 from matinee.sources.scratch import materialize
@@ -95,11 +95,12 @@ def _meeting_points(rarest: DataFrame, items: DataFrame) -> DataFrame:
     if crowded.isEmpty():
         return quiet
     signatures = (
-        items.join(crowded, "set_id", "left_semi")
+        detached(items.join(crowded, "set_id", "left_semi"), "set_id")
         .groupBy("set_id")
         .agg(minhash_bands("item", BANDS, HASHES_PER_BAND).alias("band"))
     )
-    return quiet.unionByName(crowded.join(signatures, "set_id").withColumn("band", F.explode("band")))
+    banded = join_summary(crowded, signatures, "set_id").withColumn("band", F.explode("band"))
+    return quiet.unionByName(banded)
 
 
 def _verify(candidates: DataFrame, items: DataFrame, threshold: Fraction) -> DataFrame:

@@ -77,7 +77,7 @@ class Campaign:
 
     @stage
     def rented(self) -> DataFrame:
-        return facts.rented_films(self.sources["rental"], self.copies())
+        return facts.rented_films(self.sources.spread("rental"), self.copies())
 
     @stage
     def titles(self) -> DataFrame:

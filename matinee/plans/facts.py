@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import join_summary, star_join
+from matinee.operators.joins import join_summary, salted_join, star_join
 from matinee.operators.ranking import top_ranks
 from matinee.sources.tables import Sources
 
@@ -24,10 +24,12 @@ def copies(inventory: DataFrame, *details: str) -> DataFrame:
     return listed.groupBy("inventory_id", "film_id", *details).agg(F.count("*").alias("weight"))
 
 
-def rented_films(rental: DataFrame, film_copies: DataFrame) -> DataFrame:
+def rented_films(
+    rental: DataFrame, film_copies: DataFrame, hot_copies: Sequence[int] = ()
+) -> DataFrame:
     """Rentals with the `film_id` and `weight` of their copy."""
     rentals = rental.select("customer_id", "rental_id", "rental_date", "inventory_id")
-    return rentals.join(film_copies, "inventory_id").drop("inventory_id")
+    return salted_join(rentals, film_copies, "inventory_id", hot=hot_copies).drop("inventory_id")
 
 
 def viewed_pairs(rented: DataFrame) -> DataFrame:
@@ -64,9 +66,10 @@ def actor_names(actor: DataFrame) -> DataFrame:
 
 def film_credits(film: DataFrame, film_actor: DataFrame, names: DataFrame) -> DataFrame:
     """Each catalogued film's known actors, with the facts that one rented row gives for each."""
-    named = join_summary(film_actor, names.select("actor_id", "name_rows"), "actor_id")
-    links = named.groupBy("film_id", "actor_id")
-    return _times_film_rows(links.agg(F.sum("name_rows").alias("facts_each")), film)
+    credits = film_actor.groupBy("film_id", "actor_id").agg(F.count("*").alias("credit_rows"))
+    named = join_summary(credits, names, "actor_id")
+    links = named.selectExpr("film_id", "actor_id", "credit_rows * name_rows AS facts_each")
+    return _times_film_rows(links, film)
 
 
 def _times_film_rows(links: DataFrame, film: DataFrame) -> DataFrame:
@@ -75,10 +78,12 @@ def _times_film_rows(links: DataFrame, film: DataFrame) -> DataFrame:
     return linked.withColumn("facts_each", F.expr("facts_each * film_rows")).drop("film_rows")
 
 
-def count_facts(rented: DataFrame, links: DataFrame, key: Sequence[str]) -> DataFrame:
+def count_facts(
+    rented: DataFrame, links: DataFrame, key: Sequence[str], hot_films: Sequence[int] = ()
+) -> DataFrame:
     """Facts and latest rental date per key, over `film_categories` or `film_credits`."""
     return (
-        rented.join(links, "film_id")
+        salted_join(rented, links, "film_id", hot=hot_films)
         .groupBy(*key)
         .agg(
             F.expr("sum(weight * facts_each)").alias("rental_count"),
@@ -113,6 +118,5 @@ def actor_facts(sources: Sources) -> DataFrame:
 
 def _spell_out(sources: Sources, catalogue: DataFrame) -> DataFrame:
     """Rentals meet the finished catalogue last, so the multiplied rows are never shuffled."""
-    return star_join(
-        sources["rental"], (sources["inventory"], "inventory_id"), (catalogue, "film_id")
-    )
+    rented = sources.spread("rental").join(sources["inventory"], "inventory_id")
+    return join_summary(rented, catalogue, "film_id")

@@ -32,6 +32,10 @@ class Location:
         """The number of names between the root of the file system and this location."""
         return self._file_system.makeQualified(self._hadoop_path).depth()
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def stamp(self) -> str:
         """A text that changes when the file, or the set of files in the folder, changes."""
         status = self._file_system.getFileStatus(self._hadoop_path)

@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.session import is_local
 from matinee.sources.files import Location, TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -60,7 +61,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="matinee-"))
     return context.getCheckpointDir()

@@ -14,6 +14,8 @@ from matinee.sources.files import Location
 from matinee.sources.layouts import READABLE, Layout
 from matinee.sources.store import Table
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 class MissingValueError(ValueError):
     """A source table holds a null in a column that its layout requires."""
@@ -38,7 +40,17 @@ class Sources:
         return self._tables[name]
 
     def __contains__(self, name: str) -> bool:
-        return name in self._tables or self._parquet(name).exists() or self._table(name).exists()
+        return name in self._tables or self.parquet(name).exists() or self._table(name).exists()
+
+    def spread(self, name: str) -> DataFrame:
+        """The table, dealt out over all cores if it is too small for Spark to split that far.
+
+        Worth it ahead of work that is heavy per row. A larger table is returned as it is.
+        """
+        parquet, cores = self.parquet(name), self.spark.sparkContext.defaultParallelism
+        if parquet.exists() and parquet.size() < cores * _SMALLEST_SPLIT_BYTES:
+            return self[name].repartition(cores)
+        return self[name]
 
     def replacing(self, **given: DataFrame) -> Sources:
         """The same sources with some tables swapped, such as the rentals before a date."""
@@ -46,7 +58,7 @@ class Sources:
 
     def stamp(self, name: str) -> str:
         """A text that changes when the stored table does."""
-        parquet = self._parquet(name)
+        parquet = self.parquet(name)
         return parquet.stamp() if parquet.exists() else " ".join(self._table(name).folders())
 
     def check_required(self, layouts: Iterable[Layout]) -> None:
@@ -67,12 +79,12 @@ class Sources:
             raise MissingValueError(f"required column {place} holds a null")
 
     def _read(self, layout: Layout) -> DataFrame:
-        parquet = self._parquet(layout.name)
+        parquet = self.parquet(layout.name)
         if parquet.exists():
             return self.spark.read.schema(layout.schema).parquet(parquet.path)
         return layout.conform(self._table(layout.name).read())
 
-    def _parquet(self, name: str) -> Location:
+    def parquet(self, name: str) -> Location:
         return self.location / f"{name}.parquet"
 
     def _table(self, name: str) -> Table:

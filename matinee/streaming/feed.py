@@ -8,12 +8,14 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.session import SHUFFLE_PARTITIONS, task_count, using_settings
 from matinee.sources.layouts import RENTAL
 from matinee.sources.scratch import scratch_path, scratch_scope
 from matinee.sources.store import Store, Table
 from matinee.sources.tables import Sources
 
 REPLAY_BATCHES = 3
+HINT_FILES = 4
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -34,20 +36,29 @@ class Feed:
     def replay(cls, sources: Sources, store: Store) -> Feed:
         """The rental history as a feed of a few batches, to backfill a job's tables.
 
-        The history is fixed in the output the first time, so a restart finds the same files.
+        A folder of several files is read in place. Any other history is divided into files in
+        the output, once, so that a restart finds the same ones.
         """
-        history = store["replayed_rentals"]
-        if not history.exists():
-            rental = sources["rental"]
-            enough_files = len(rental.inputFiles()) >= REPLAY_BATCHES
-            history.replace(rental if enough_files else rental.repartition(_replay_files(sources)))
-        (folder,) = history.folders()
-        return cls(folder, max(1, ceil(len(history.read().inputFiles()) / REPLAY_BATCHES)))
+        files = sources["rental"].inputFiles()
+        if len(files) >= REPLAY_BATCHES and sources.parquet("rental").exists():
+            folder = sources.parquet("rental").path
+        else:
+            history = store["replayed_rentals"]
+            if not history.exists():
+                file_count = REPLAY_BATCHES * task_count(sources.spark)
+                history.replace(sources["rental"].repartition(file_count))
+            (folder,), files = history.folders(), history.read().inputFiles()
+        return cls(folder, max(1, ceil(len(files) / REPLAY_BATCHES)))
 
     def rentals(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(RENTAL.schema)
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
 
+    def last_files(self, spark: SparkSession) -> DataFrame:
+        """The rentals in the last few files by name, as a hint at what the stream will bring."""
+        reader = spark.read.schema(RENTAL.schema)
+        return reader.parquet(*sorted(reader.parquet(self.folder).inputFiles())[-HINT_FILES:])
+
     def maintain(self, table: Table, changes: DataFrame, write: BatchWriter) -> DataFrame:
         """Pass each batch of `changes` and its number to `write`, then return `table`.
 
@@ -65,13 +76,15 @@ class Feed:
                 write(spark.read.schema(batch.schema).parquet(path), number)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        stream = (
+        writer = (
             changes.writeStream.outputMode("update")
             .option("checkpointLocation", (table.location / "_stream").path)
             .foreachBatch(write_batch)
             .trigger(**trigger)
-            .start()
         )
+        # The first start fixes the number of state partitions, and each is committed every batch.
+        with using_settings(spark, {SHUFFLE_PARTITIONS: task_count(spark)}):
+            stream = writer.start()
         try:
             stream.awaitTermination()
         finally:
@@ -84,7 +97,3 @@ class Feed:
 def is_new_batch(table: Table, number: int) -> bool:
     """Whether `table` still lacks the batch, for writes that tag it and must not be repeated."""
     return not table.exists() or table.tags()["batch"] < number
-
-
-def _replay_files(sources: Sources) -> int:
-    return REPLAY_BATCHES * sources.spark.sparkContext.defaultParallelism

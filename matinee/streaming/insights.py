@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import rows_with_keys, rows_without_keys
+from matinee.operators.joins import rows_with_keys, rows_without_keys, salted_join
+from matinee.operators.profile import frequent_keys
 from matinee.operators.ranking import top_ranks
 from matinee.plans import actors, facts
 from matinee.plans.campaign import Campaign
@@ -30,6 +31,29 @@ __all__ = [
 ]
 
 CHART_LENGTH = 3
+HOT_KEY_SHARE = 0.02
+
+
+class _Arrivals:
+    """The stream of rented films, and which keys its joins should salt."""
+
+    def __init__(self, feed: Feed, copies: DataFrame):
+        spark = copies.sparkSession
+        lately = feed.last_files(spark)
+        hot_copies = self._hot_in(lately, "inventory_id")
+        self.rented = facts.rented_films(feed.rentals(spark), copies, hot_copies)
+        self._rented_lately = facts.rented_films(lately, copies)
+
+    def hot(self, key: str) -> list[int]:
+        return self._hot_in(self._rented_lately, key)
+
+    def count_facts(self, links: DataFrame, key: Sequence[str]) -> DataFrame:
+        return facts.count_facts(self.rented, links, key, self.hot("film_id"))
+
+    @staticmethod
+    def _hot_in(rows: DataFrame, key: str) -> list[int]:
+        """Fifty values at most, by their share."""
+        return [row.key_value for row in frequent_keys(rows, key, HOT_KEY_SHARE).collect()]
 
 
 def stream_top_categories(
@@ -43,14 +67,14 @@ def stream_top_categories(
 
     def write(changed: DataFrame, _: int) -> None:
         # When two leaders come to tie, an unchanged third moves up, so all counts are kept.
-        counts = store["live_category_counts"].upsert(changed, key)
-        touched = rows_with_keys(counts, changed, ["customer_id"])
+        all_counts = store["live_category_counts"].upsert(changed, key)
+        touched = rows_with_keys(all_counts, changed, ["customer_id"])
         order = build.dialect.most_rented_first()
         top = top_ranks(touched, ["customer_id"], order, TOP_CATEGORIES, "category_rank")
         table.upsert(top, ["customer_id"])
 
-    rented = facts.rented_films(feed.rentals(spark), copies)
-    return feed.maintain(table, facts.count_facts(rented, links, key), write)
+    counts = _Arrivals(feed, copies).count_facts(links, key)
+    return feed.maintain(table, counts, write)
 
 
 def stream_favourite_actors(
@@ -66,8 +90,8 @@ def stream_favourite_actors(
         contenders = _contenders(table, changed, ["customer_id"], key)
         table.upsert(actors.favourite_actors(contenders, names, build.dialect), ["customer_id"])
 
-    rented = facts.rented_films(feed.rentals(spark), copies)
-    return feed.maintain(table, facts.count_facts(rented, links, key), write).drop("recent_rental_date")
+    counts = _Arrivals(feed, copies).count_facts(links, key)
+    return feed.maintain(table, counts, write).drop("recent_rental_date")
 
 
 def stream_category_recommendations(
@@ -88,7 +112,7 @@ def stream_category_recommendations(
         so_far = Campaign(build.sources, kept=catalogue | {"rented": viewings})
         table.replace(so_far.category_recommendations())
 
-    viewed = facts.rented_films(feed.rentals(spark), build.copies()).groupBy(*key)
+    viewed = _Arrivals(feed, build.copies()).rented.groupBy(*key)
     totals = viewed.agg(F.sum("weight").alias("weight"), F.max("rental_date").alias("rental_date"))
     return feed.maintain(table, totals, write)
 
@@ -108,10 +132,10 @@ def stream_weekly_top_films(
         order = [F.desc("rental_count"), "film_id"]
         table.upsert(top_ranks(contenders, chart, order, CHART_LENGTH, "film_rank"), chart)
 
-    rentals = feed.rentals(spark).where("rental_id IS NOT NULL AND rental_date IS NOT NULL")
+    rented = _Arrivals(feed, copies).rented
     monday = F.trunc(F.col("rental_date").cast("date"), "week").alias("week_start")
     counts = (
-        facts.rented_films(rentals, copies)
+        rented.where("rental_id IS NOT NULL AND rental_date IS NOT NULL")
         .select(monday, "film_id", "rental_id")
         .dropDuplicates()
         .groupBy("week_start", "film_id")
@@ -145,9 +169,10 @@ def stream_campaign_conversions(
     evidence = """inline(array(
         named_struct('rental_id', rental_id, 'rental_date', NULL),
         named_struct('rental_id', NULL, 'rental_date', rental_date)))"""
+    arrivals = _Arrivals(feed, copies)
+    rented = dated_from(arrivals.rented, cutoff)
     conversions = (
-        facts.rented_films(dated_from(feed.rentals(spark), cutoff), copies)
-        .join(offers.read(), key)
+        salted_join(rented, offers.read(), *key, hot=arrivals.hot("customer_id"))
         .selectExpr(*key, "offer_source", evidence)
         .dropDuplicates()
         .groupBy(*key, "offer_source")

@@ -1,12 +1,12 @@
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from matinee.session import build_session, local_settings
+from matinee.session import build_session, local_settings, using_settings
 from matinee.sources.files import Location
 from tests.shop import Shop, untidy_shop
 
@@ -31,19 +31,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark):
     """Set session options for one test."""
-    earlier = {}
-
-    def apply(options: dict) -> None:
-        for name, value in options.items():
-            earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, str(value))
-
-    yield apply
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as undo:
+        yield lambda options: undo.enter_context(using_settings(spark, options))
 
 
 @pytest.fixture
