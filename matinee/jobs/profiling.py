@@ -18,6 +18,7 @@ from matinee.sources.tables import Sources
 __all__ = [
     "join_key_profile",
     "key_row_distribution",
+    "join_assumptions",
     "orphan_keys",
     "rentals_per_copy_histogram",
     "copies_per_film_histogram",
@@ -52,10 +53,8 @@ OWN_KEYS = {link.right_table: link.key_column for link in LINKS}
 def join_key_profile(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish how the keys of linked tables overlap, and how many rows their keys have."""
     shapes = materialize(_link_shapes(Sources(spark, source)), "link_shapes")
-    no_keys = {"left_rows": 0, "right_rows": 0, "key_count": 0}
-    every_link = constant_rows(spark, [link._asdict() | no_keys for link in LINKS])
     report, _ = Store(spark, output).publish(
-        key_overlap=profile.overlap(shapes.unionByName(every_link), Link._fields),
+        key_overlap=profile.overlap(shapes, Link._fields),
         key_row_distribution=profile.row_distribution(shapes, Link._fields),
     )
     return report
@@ -66,6 +65,15 @@ def key_row_distribution(spark: SparkSession, source: str) -> DataFrame:
     return profile.row_distribution(_link_shapes(Sources(spark, source)), Link._fields)
 
 
+def join_assumptions(spark: SparkSession, source: str) -> DataFrame:
+    """Give a verdict on what one might assume of each link before writing a join on it.
+
+    An inner join loses no left row if `left_keys_all_match` holds, and multiplies none if
+    `right_key_unique` does. The other two assumptions say the same of the right rows.
+    """
+    return profile.violations(_link_shapes(Sources(spark, source)), Link._fields)
+
+
 def orphan_keys(spark: SparkSession, source: str) -> DataFrame:
     """The key values that only one side of a link has: dangling ids and unused master rows."""
     sources = Sources(spark, source)
@@ -147,6 +155,7 @@ def _rows_per_key(sources: Sources, link: Link) -> DataFrame:
 
 
 def _link_shapes(sources: Sources) -> DataFrame:
-    return union_all(
-        tagged(profile.link_shape(_rows_per_key(sources, link)), **link._asdict()) for link in LINKS
-    )
+    """The shape of each link, and a row of zeros that keeps a link of empty tables in the reports."""
+    shapes = [tagged(profile.link_shape(_rows_per_key(sources, link)), **link._asdict()) for link in LINKS]
+    zeros = [link._asdict() | {"left_rows": 0, "right_rows": 0, "key_count": 0} for link in LINKS]
+    return union_all([*shapes, constant_rows(sources.spark, zeros)])

@@ -54,6 +54,20 @@ KEY_ROW_DISTRIBUTION = _for_each_link("""
     FROM (SELECT 'left' AS side, l AS record_count FROM keys UNION ALL SELECT 'right', r FROM keys)
     WHERE record_count IS NOT NULL GROUP BY ALL""")
 
+JOIN_ASSUMPTIONS = _for_each_link(
+    " UNION ALL ".join(
+        f"""SELECT '{assumption}' AS assumption, count(*) AS violating_keys,
+            coalesce(sum({side}), 0)::BIGINT AS violating_rows, count(*) = 0 AS holds
+        FROM keys WHERE {against}"""
+        for assumption, side, against in [
+            ("left_keys_all_match", "l", "r IS NULL"),
+            ("right_keys_all_used", "r", "l IS NULL"),
+            ("left_key_unique", "l", "l > 1"),
+            ("right_key_unique", "r", "r > 1"),
+        ]
+    )
+)
+
 ORPHAN_KEYS = _for_each_link("""
     SELECT key_value, if(r IS NULL, 'left', 'right') AS found_in, coalesce(l, r) AS row_count
     FROM keys WHERE l + r IS NULL""")

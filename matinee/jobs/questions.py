@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee.jobs.campaign import final_data_asset, published_campaign
 from matinee.plans import questions
 from matinee.plans.campaign import Campaign
-from matinee.plans.dialects import POSTGRES, Dialect
+from matinee.plans.dialects import POSTGRES, TSQL, Dialect
 from matinee.sources.store import Store
 from matinee.sources.tables import Sources
 
 __all__ = [
     "campaign_questions_report",
+    "campaign_questions_report_tsql",
     "answer_questions",
     "most_recommended_title",
     "campaign_customers",
@@ -38,6 +39,13 @@ def campaign_questions_report(
     return answer_questions(spark, output, output)
 
 
+def campaign_questions_report_tsql(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Publish a campaign build and its fourteen answers by the rules of the T-SQL dialect."""
+    return campaign_questions_report(spark, source, output, dialect=TSQL)
+
+
 def answer_questions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish all fourteen answers for the build that `final_data_asset` left at `source`."""
     answers = questions.all_answers(published_campaign(Store(spark, source)))

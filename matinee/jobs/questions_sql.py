@@ -18,6 +18,28 @@ def _winner(scores: str) -> str:
     return f"FROM ({scores}) ORDER BY #2 DESC, #1 LIMIT 1"
 
 
+def _best_percentiles(rounding: str) -> str:
+    return f"""
+        SELECT percentile, count(*) AS insight_count,
+            {rounding}(100 * cume_dist() OVER (ORDER BY percentile), 0)::BIGINT
+            AS cumulative_distribution
+        FROM insights WHERE category_rank = 1 GROUP BY percentile ORDER BY percentile LIMIT 5"""
+
+
+def _most_watched(name: str) -> str:
+    return _winner(f"""
+        SELECT {name} AS actor_full_name, sum(rental_count)::BIGINT AS total_rental_count
+        FROM favourites GROUP BY ALL""")
+
+
+def _report(answers: dict[str, str]) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT {number} AS question, {question.label or "NULL"}::TEXT AS label,
+            {question.answer}::DOUBLE AS answer FROM ({answers[question.ask.__name__]})"""
+        for number, question in enumerate(QUESTIONS, start=1)
+    )
+
+
 _ANSWERS = {
     "most_recommended_title": _winner(
         f"SELECT title, count(*) AS recommendation_count FROM {_OFFERED_TITLES} GROUP BY ALL"
@@ -33,11 +55,7 @@ _ANSWERS = {
         SELECT (0.01 * {_half_up("100 * sum(percentile)", "count(percentile)")})::DECIMAL(5, 2)
             AS average_percentile
         FROM insights""",
-    "best_percentiles": """
-        SELECT percentile, count(*) AS insight_count,
-            round_even(100 * cume_dist() OVER (ORDER BY percentile), 0)::BIGINT
-            AS cumulative_distribution
-        FROM insights WHERE category_rank = 1 GROUP BY percentile ORDER BY percentile LIMIT 5""",
+    "best_percentiles": _best_percentiles("round_even"),
     "median_second_share": "SELECT median(total_percentage::DOUBLE) AS median_value FROM insights",
     "favourite_actor_p80": """
         SELECT quantile_cont(rental_count::DOUBLE, 0.8) AS p80_rental_count FROM favourites""",
@@ -48,10 +66,7 @@ _ANSWERS = {
         "SELECT cat_1 || ' and ' || cat_2 AS cat_combo, count(*) AS user_count"
         " FROM campaign GROUP BY ALL"
     ),
-    "most_watched_favourite": _winner(
-        f"SELECT {actor_name()} AS actor_full_name, sum(rental_count)::BIGINT AS total_rental_count"
-        " FROM favourites GROUP BY ALL"
-    ),
+    "most_watched_favourite": _most_watched(actor_name()),
     "average_favourite_rentals": f"""
         SELECT {_half_up("sum(rental_count)", "count(*)")} AS average_rental_count FROM favourites""",
     "most_common_mirrored_pair": _winner(f"""
@@ -60,6 +75,10 @@ _ANSWERS = {
         FROM {_CATEGORY_PAIRS} there
         JOIN {_CATEGORY_PAIRS} back ON (there.cat_1, there.cat_2) = (back.cat_2, back.cat_1)"""),
 }
+_TSQL_ANSWERS = _ANSWERS | {
+    "best_percentiles": _best_percentiles("round"),
+    "most_watched_favourite": _most_watched(actor_name(tsql=True)),
+}
 
 MOST_RECOMMENDED_TITLE = over_campaign(_ANSWERS["most_recommended_title"])
 CAMPAIGN_CUSTOMERS = over_campaign(_ANSWERS["campaign_customers"])
@@ -76,10 +95,5 @@ MOST_WATCHED_FAVOURITE = over_campaign(_ANSWERS["most_watched_favourite"])
 AVERAGE_FAVOURITE_RENTALS = over_campaign(_ANSWERS["average_favourite_rentals"])
 MOST_COMMON_MIRRORED_PAIR = over_campaign(_ANSWERS["most_common_mirrored_pair"])
 
-CAMPAIGN_QUESTIONS_REPORT = over_campaign(
-    " UNION ALL ".join(
-        f"""SELECT {number} AS question, {question.label or "NULL"}::TEXT AS label,
-            {question.answer}::DOUBLE AS answer FROM ({_ANSWERS[question.ask.__name__]})"""
-        for number, question in enumerate(QUESTIONS, start=1)
-    )
-)
+CAMPAIGN_QUESTIONS_REPORT = over_campaign(_report(_ANSWERS))
+CAMPAIGN_QUESTIONS_REPORT_TSQL = over_campaign(_report(_TSQL_ANSWERS), tsql=True)

@@ -34,16 +34,15 @@ MIN_SHARED_VISITS = 2
 def fallback_recommendations(spark: SparkSession, source: str) -> DataFrame:
     """The three most rented unseen films for each customer whom the campaign leaves out."""
     build = Campaign(Sources(spark, source))
-    left_out = dropouts(build).join(build.total_counts(), "customer_id", "left")
     return recommend_unseen(
-        left_out.select("customer_id", F.zeroifnull("total_rental_count").alias("max_skipped")),
+        dropouts(build).select("customer_id"),
         materialize(build.film_counts().drop("category_name").distinct(), "film_chart"),
         build.rented().select("customer_id", "film_id"),
         list_key=[],
         order=most_rented_films_first(),
         rank_within=["customer_id"],
         limit=RECOMMENDATIONS,
-    )
+    ).select("customer_id", "film_id", "title", "rental_count", "reco_rank")
 
 
 def home_store_recommendations(spark: SparkSession, source: str) -> DataFrame:

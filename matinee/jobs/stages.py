@@ -7,6 +7,7 @@ are treated as those of one unknown customer.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.functions.text import fill_template
 from matinee.plans import categories, wording
 from matinee.plans.campaign import Campaign
 from matinee.plans.dialects import POSTGRES, TSQL, Dialect
@@ -27,6 +28,7 @@ __all__ = [
     "actor_film_counts",
     "actor_film_exclusions",
     "display_titles",
+    "recommendation_titles",
     "insight_category_sentences",
     "insight_top_actor",
     "wide_category_recos",
@@ -112,9 +114,16 @@ def actor_film_exclusions(
 
 def display_titles(spark: SparkSession, source: str) -> DataFrame:
     """Every catalogue title as an email shows it, in both dialects."""
-    title = F.col("title")
-    cased = {"display_title": POSTGRES.case_title(title), "display_title_tsql": TSQL.case_title(title)}
-    return _build(spark, source).titles().withColumns(cased)
+    return _with_display_titles(_build(spark, source).titles())
+
+
+def recommendation_titles(spark: SparkSession, source: str) -> DataFrame:
+    """Every recommendation with its email slot and display title, tied ones that no slot shows too."""
+    build = _build(spark, source)
+    by_actor = build.actor_recommendations().withColumn("slot", fill_template(wording.ACTOR_SLOT))
+    by_category = build.category_recommendations().withColumn("slot", fill_template(wording.CATEGORY_SLOT))
+    shown = ["customer_id", "slot", "film_id", "title"]
+    return _with_display_titles(by_category.select(*shown).union(by_actor.select(*shown)).distinct())
 
 
 def insight_category_sentences(
@@ -167,5 +176,12 @@ def campaign_preview(spark: SparkSession, source: str, *, dialect: Dialect = TSQ
     return campaign.select(*shown).orderBy(*shown).limit(PREVIEW_ROWS)
 
 
+def _with_display_titles(films: DataFrame) -> DataFrame:
+    title = F.col("title")
+    return films.withColumns(
+        {"display_title": POSTGRES.case_title(title), "display_title_tsql": TSQL.case_title(title)}
+    )
+
+
 def _build(spark: SparkSession, source: str, dialect: Dialect = POSTGRES) -> Campaign:
     return Campaign(Sources(spark, source), dialect)

@@ -27,6 +27,13 @@ DISPLAY_TITLES = f"""
         {title_case("title", tsql=True)} AS display_title_tsql
     FROM film"""
 
+RECOMMENDATION_TITLES = over_campaign(f"""
+    FROM (
+        SELECT customer_id, format('cat_{{}}_reco_{{}}', category_rank, reco_rank) AS slot, film_id, title
+        FROM by_category
+        UNION SELECT customer_id, 'actor_reco_' || reco_rank, film_id, title FROM by_actor)
+    JOIN ({DISPLAY_TITLES}) USING (film_id, title)""")
+
 INSIGHT_CATEGORY_SENTENCES = over_campaign("FROM sentences")
 
 INSIGHT_TOP_ACTOR = over_campaign(f"""

@@ -74,9 +74,8 @@ def _shortlists(viewed: DataFrame, customers: DataFrame, films: DataFrame) -> Da
     charts = films.select("film_id", strongest_factors(TASTES_PER_FILM)).unionByName(popular)
     tastes = customers.select("customer_id", strongest_factors(TASTES_PER_CUSTOMER)).drop("strength")
     followed = tastes.unionByName(tagged(customers.select("customer_id"), factor=POPULARITY))
-    history = viewed.groupBy("customer_id").agg(F.count("*").alias("max_skipped"))
     return recommend_unseen(
-        followed.join(history, "customer_id"),
+        followed,
         materialize(charts, "taste_charts"),
         viewed,
         list_key=["factor"],

@@ -11,6 +11,14 @@ from matinee.operators.joins import join_summary
 
 _SKETCH_COUNTERS = 5_000
 
+# What one might assume of a link: which keys speak against it, and on which side their rows are.
+_ASSUMPTIONS = {
+    "left_keys_all_match": ("right_rows = 0", "left_rows"),
+    "right_keys_all_used": ("left_rows = 0", "right_rows"),
+    "left_key_unique": ("left_rows > 1", "left_rows"),
+    "right_key_unique": ("right_rows > 1", "right_rows"),
+}
+
 
 def rows_per_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Each non-null `key_value` of either table, with its `left_rows` and `right_rows`."""
@@ -46,6 +54,23 @@ def overlap(shapes: DataFrame, link: Sequence[str]) -> DataFrame:
     )
 
 
+def violations(shapes: DataFrame, link: Sequence[str]) -> DataFrame:
+    """From `link_shape`, per link and `assumption`: the keys against it, and their rows."""
+    cases = [
+        f"named_struct('assumption', '{name}', 'fails', {fails}, 'rows', {rows})"
+        for name, (fails, rows) in _ASSUMPTIONS.items()
+    ]
+    return (
+        shapes.selectExpr(*link, "key_count", f"inline(array({', '.join(cases)}))")
+        .groupBy(*link, "assumption")
+        .agg(
+            F.expr("sum(if(fails, key_count, 0))").alias("violating_keys"),
+            F.expr("sum(if(fails, key_count * rows, 0))").alias("violating_rows"),
+        )
+        .withColumn("holds", F.col("violating_keys") == 0)
+    )
+
+
 def row_distribution(shapes: DataFrame, link: Sequence[str]) -> DataFrame:
     """From `link_shape`, per link and `side`: how many keys have each `record_count`."""
     sides = shapes.withColumnsRenamed({"left_rows": "left", "right_rows": "right"})

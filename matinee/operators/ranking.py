@@ -36,7 +36,7 @@ def running_counts(
 
     A table that one task can take gets a plain window. A larger one is cut into even ranges of
     the sort order; each range counts on its own, and a group that spans ranges carries its
-    totals over. `rows` is read more than once, so pass a stored table.
+    totals over. `row_count`, or any upper bound on it, saves counting `rows` first.
     """
     if (rows.count() if row_count is None else row_count) <= rows_per_task(rows.sparkSession):
         return _count_within(rows, group, order, counters)

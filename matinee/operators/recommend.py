@@ -24,15 +24,16 @@ def recommend_unseen(
     """Rank the entries of the lists that customers follow, leaving out their excluded items.
 
     Pairing each customer with a whole list would grow with customers times items. But someone
-    who can be barred from at most `max_skipped` entries finds the best `limit` among the first
-    `max_skipped + limit` positions. Only those are fetched, which gives the same result for work
-    that grows with the customer's own history.
+    who has excluded n items finds their best `limit` among the first n + `limit` positions. Only
+    those are fetched, which gives the same result for work that grows with their own history.
 
     Args:
-        interests: a row per customer and followed list, with `list_key` and `max_skipped`.
-        lists: a stored table with a row per entry, with `list_key` and the columns of `order`.
-        excluded: the (customer, item) pairs to leave out, under the column names that
-            `interests` and `lists` use. A null customer excludes nothing.
+        interests: a row per customer and followed list. An optional column `max_skipped` says how
+            many items of that list the customer can have excluded at most, which saves more work.
+        lists: a stored table with a row per entry, with the item and the columns of `order`.
+            An item may have several entries, such as a film under two titles.
+        excluded: two columns, customer and item, named as in `interests` and `lists`. Pairs may
+            repeat. A null customer excludes nothing.
         list_key: the columns that name a list; none if everybody follows the same one.
         order: the order of a list, best first.
         rank_within: the columns that the result is ranked within; lists sharing them are pooled.
@@ -41,23 +42,52 @@ def recommend_unseen(
     Returns:
         The columns of `interests` and `lists`, and `reco_rank`.
     """
-    entries = running_counts(lists, list_key, order, position=F.dense_rank())
-    entries = entries.withColumn("page", _page_of(F.col("position")))
+    customer, item = excluded.columns
+    requests = _page_requests(interests, excluded, customer, limit)
+    unseen = (
+        requests.join(_paged_entries(lists, list_key, item, order, limit), [*list_key, "page"])
+        .where("position <= depth")
+        .drop("page", "position", "depth")
+        .join(excluded.distinct(), [customer, item], "left_anti")
+    )
+    return top_ranks(unseen, rank_within, order, limit, "reco_rank")
 
-    depth = F.col("max_skipped") + limit
-    requests = interests.withColumn("page", F.explode(F.sequence(F.lit(0), _page_of(depth))))
+
+def _page_requests(interests: DataFrame, excluded: DataFrame, customer: str, limit: int) -> DataFrame:
+    """Each interest with the `depth` to read its list to, once for every `page` on the way."""
+    histories = excluded.groupBy(customer).agg(F.count("*").alias("history"))
+    skipped = F.zeroifnull("history")
+    if "max_skipped" in interests.columns:
+        skipped = F.least(skipped, "max_skipped")
+    requests = (
+        interests.join(histories, customer, "left")
+        .withColumn("depth", skipped + limit)
+        .drop("history", "max_skipped")
+        .withColumn("page", F.explode(F.sequence(F.lit(0), _page_of("depth"))))
+    )
     # Requests are few bytes but much work, so their size alone would give them too few tasks.
-    requests = requests.repartition(task_count(lists.sparkSession), *rank_within, "page")
+    return requests.repartition(task_count(interests.sparkSession), customer, "page")
 
-    unseen = (
-        requests.join(entries, [*list_key, "page"])
-        .where(F.col("position") <= depth)
-        .drop("page", "position", "max_skipped")
-        .join(excluded.distinct(), excluded.columns, "left_anti")
+
+def _paged_entries(
+    lists: DataFrame, list_key: Sequence[str], item: str, order: Order, limit: int
+) -> DataFrame:
+    """The entries that can ever be ranked, with their `position` and `page`.
+
+    An item's later entries take up no position, since excluding the item removes them all at once.
+    """
+    counted = running_counts(
+        top_ranks(lists, [*list_key, item], order, limit, "entry_no"),
+        list_key,
+        order,
+        row_count=lists.count(),
+        place=F.dense_rank(),
+        later_entries=F.expr("count_if(entry_no > 1)"),
     )
-    return top_ranks(unseen, rank_within, order, limit, "reco_rank")
+    entries = counted.selectExpr(*lists.columns, "greatest(place - later_entries, 1) AS position")
+    return entries.withColumn("page", _page_of("position"))
 
 
-def _page_of(position: Column) -> Column:
+def _page_of(position: str) -> Column:
     """Pages grow along a list: a short history reads one, a huge one many, in different tasks."""
-    return F.floor(F.sqrt((position - 1) / FIRST_PAGE_SIZE)).cast("int")
+    return F.expr(f"int(sqrt(({position} - 1) / {FIRST_PAGE_SIZE}))")

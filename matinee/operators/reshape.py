@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +29,16 @@ def constant_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]]) -> Dat
     return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))
 
 
-def pivot_slots(rows: DataFrame, key: str, value: str, slots: Mapping[str, Column]) -> DataFrame:
-    """One row per key and one column per slot: the greatest value meeting the slot's condition."""
-    filled = [F.max(F.when(fits, F.col(value))).alias(slot) for slot, fits in slots.items()]
-    return rows.groupBy(key).agg(*filled)
+def pivot_slots(
+    rows: DataFrame, key: str, value: str, slots: Mapping[str, Mapping[str, Any]]
+) -> DataFrame:
+    """One row per key and one column per slot, holding the greatest `value` that belongs there.
+
+    `slots` gives each column's name and the column values that a row must have to belong to it.
+    """
+
+    def greatest(wanted: Mapping[str, Any]) -> Column:
+        belongs = reduce(and_, (F.col(name) == required for name, required in wanted.items()))
+        return F.max(F.when(belongs, F.col(value)))
+
+    return rows.groupBy(key).agg(*(greatest(wanted).alias(slot) for slot, wanted in slots.items()))

@@ -33,22 +33,18 @@ def actor_film_counts(rented: DataFrame, credits: DataFrame, titles: DataFrame)
 
 
 def recommend_by_actor(
-    favourites: DataFrame, films: DataFrame, seen: DataFrame, offered: DataFrame, titles: DataFrame
+    favourites: DataFrame, films: DataFrame, seen: DataFrame, offered: DataFrame
 ) -> DataFrame:
-    """The favourite actor's most rented films that are neither `seen` nor already `offered`.
-
-    A seen film of the actor is among the customer's facts once for each of its titles, and an
-    offered film can hide one entry per title; together they bound what a customer skips.
-    """
+    """The favourite actor's most rented films that are neither `seen` nor already `offered`."""
     offered = offered.select("customer_id", "film_id")
-    hidden = offered.join(titles, "film_id").groupBy("customer_id").agg(F.count("*").alias("hidden"))
-    interests = favourites.join(hidden, "customer_id", "left").select(
+    offers = offered.groupBy("customer_id").agg(F.count("*").alias("offers"))
+    interests = favourites.join(offers, "customer_id", "left").select(
         "customer_id",
         "actor_id",
         "first_name",
         "last_name",
         F.col("rental_count").alias("actor_rentals"),
-        (F.col("rental_count") + F.zeroifnull("hidden")).alias("max_skipped"),
+        (F.col("rental_count") + F.zeroifnull("offers")).alias("max_skipped"),
     )
     return recommend_unseen(
         interests,

@@ -220,7 +220,7 @@ class Campaign:
         favourites, films, offered = self.keep(
             self.top_actor_counts, self.actor_film_counts, self.category_recommendations
         )
-        return actors.recommend_by_actor(favourites, films, self.seen_films(), offered, self.titles())
+        return actors.recommend_by_actor(favourites, films, self.seen_films(), offered)
 
     # The campaign as a whole
 

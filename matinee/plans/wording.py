@@ -25,6 +25,9 @@ ACTOR_SENTENCE = (
     "{short_name} stars in that might interest you!"
 )
 
+CATEGORY_SLOT = "cat_{category_rank}_reco_{reco_rank}"
+ACTOR_SLOT = "actor_reco_{reco_rank}"
+
 
 def first_category_sentence(brand: str) -> Column:
     return fill_template(FIRST_CATEGORY_SENTENCE, brand=F.lit(brand))
@@ -44,26 +47,29 @@ def actor_sentence(dialect: Dialect) -> Column:
     return fill_template(ACTOR_SENTENCE, actor_name=full_name, short_name=short_name)
 
 
-def with_cased_titles(recommendations: DataFrame, dialect: Dialect) -> DataFrame:
-    return recommendations.withColumn("title", dialect.case_title(F.col("title")))
-
-
 def category_slots(recommendations: DataFrame, dialect: Dialect) -> DataFrame:
-    """A customer's category recommendations side by side; of tied titles the greatest shows."""
-    slots = {
-        f"cat_{category}_reco_{film}": F.expr(f"category_rank = {category} AND reco_rank = {film}")
+    """A customer's category recommendations side by side."""
+    places = [
+        {"category_rank": category, "reco_rank": film}
         for category in range(1, TOP_CATEGORIES + 1)
         for film in range(1, RECOMMENDATIONS + 1)
-    }
-    return pivot_slots(with_cased_titles(recommendations, dialect), "customer_id", "title", slots)
+    ]
+    return _fill_slots(recommendations, dialect, CATEGORY_SLOT, places)
 
 
 def actor_slots(recommendations: DataFrame, dialect: Dialect) -> DataFrame:
-    """A customer's actor recommendations side by side; of tied titles the greatest shows."""
-    slots = {
-        f"actor_reco_{film}": F.col("reco_rank") == film for film in range(1, RECOMMENDATIONS + 1)
-    }
-    return pivot_slots(with_cased_titles(recommendations, dialect), "customer_id", "title", slots)
+    """A customer's actor recommendations side by side."""
+    places = [{"reco_rank": film} for film in range(1, RECOMMENDATIONS + 1)]
+    return _fill_slots(recommendations, dialect, ACTOR_SLOT, places)
+
+
+def _fill_slots(
+    recommendations: DataFrame, dialect: Dialect, slot_name: str, places: list[dict[str, int]]
+) -> DataFrame:
+    """Of the titles that tie for a slot, it shows the greatest after casing."""
+    slots = {slot_name.format(**ranks): ranks for ranks in places}
+    cased = recommendations.withColumn("title", dialect.case_title(F.col("title")))
+    return pivot_slots(cased, "customer_id", "title", slots)
 
 
 def assemble_campaign(

@@ -50,23 +50,26 @@ def test_running_counts_carry_over_ranges(stored, rng, configure, many_partition
     assert rows(running_counts(table, group, order, **counters)) == rows(expected)
 
 
-@pytest.mark.parametrize("rows_per_task", [10, 10_000])
-def test_pruned_candidates_give_the_unpruned_result(stored, rng, configure, many_partitions, rows_per_task):
+@pytest.mark.parametrize("rows_per_task, hinted", [(10, True), (10_000, True), (10_000, False)])
+def test_pruned_candidates_give_the_unpruned_result(
+    stored, rng, configure, many_partitions, rows_per_task, hinted
+):
     configure({ROWS_PER_TASK: rows_per_task})
-    entries = [(min(item % 5, 2), item, rng.randrange(150)) for item in range(700)]
-    best_first = sorted(entries, key=lambda entry: -entry[2])
+    items = [*range(700), *[0] * 300, *range(0, 700, 3)]
+    entries = [(min(item % 5, 2), item, rng.randrange(2000)) for item in items]
+    best_first = list(dict.fromkeys(entry[:2] for entry in sorted(entries, key=lambda e: -e[2])))
     seen = {customer: best_first[: 7 * customer] for customer in range(101)}
     interests = [
-        (customer, shelf, sum(entry[0] == shelf for entry in had))
+        (customer, shelf, sum(had_shelf == shelf for had_shelf, _ in had))
         for customer, had in [*seen.items(), (None, [])]
         for shelf in rng.sample(range(4), 2)
     ]
-    interests = stored(interests, "customer", "shelf", "max_skipped")
+    interests = stored(interests, "customer", "shelf", "max_skipped" if hinted else "unused")
     lists = stored(entries, "shelf", "item", "score")
-    pairs = [(customer, entry[1]) for customer, had in seen.items() for entry in had]
+    pairs = [(customer, item) for customer, had in seen.items() for _, item in had]
     excluded = stored([*pairs, (None, best_first[0][1])], "customer", "item")
 
-    order, shown = [F.desc("score")], ["customer", "item", "reco_rank"]
+    order, shown = [F.desc("score")], ["customer", "item", "score", "reco_rank"]
     everything = interests.join(lists, "shelf").join(excluded, excluded.columns, "left_anti")
     pruned = recommend_unseen(
         interests, lists, excluded, list_key=["shelf"], order=order, rank_within=["customer"], limit=3
