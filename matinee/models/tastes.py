@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matinee.operators.factors import dot, factorize, nearest_neighbours, strongest_factors
 from matinee.operators.ranking import top_ranks
 from matinee.operators.recommend import recommend_unseen
-from matinee.operators.reshape import prefixed, tagged
+from matinee.operators.reshape import tagged, union_all
 from matinee.plans import facts
 from matinee.plans.campaign import Campaign
 from matinee.plans.history import DEFAULT_CUTOFF, dated_before, dated_from
@@ -19,6 +19,7 @@ __all__ = ["learned_recommendations", "learned_similar_films"]
 LIST_LENGTH = 10
 TASTES_PER_CUSTOMER = 3
 TASTES_PER_FILM = 2
+# The popularity chart is treated as one more taste, under this factor number.
 POPULARITY = -1
 
 SIMILAR_FILMS = 5
@@ -30,39 +31,45 @@ def learned_recommendations(
 ) -> DataFrame:
     """Learn tastes from the rentals before `cutoff` and recommend ten unseen films per customer.
 
-    Publishes the model as `customer_factors` and `film_factors`, the lists, and how they and a
-    plain popularity chart fared on the rentals from `cutoff` on.
+    A film's score is how well it fits the customer's tastes plus the share of all customers who
+    rented it, which decides where a short history says little. Publishes the model as
+    `customer_factors` and `film_factors`, the lists, and how they and a plain popularity chart
+    fared on the rentals from `cutoff` on.
     """
     rented, store = Campaign(Sources(spark, source)).rented(), Store(spark, output)
     viewed = materialize(facts.viewed_pairs(dated_before(rented, cutoff)), "viewed")
-    customers, films = factorize(viewed.toDF("member", "group"))
-    customers, films = store.publish(
-        customer_factors=customers.toDF("customer_id", "factors"),
-        film_factors=films.toDF("film_id", "factors"),
-    )
+    customers, films = _train(viewed, nonnegative=True)
+    customers, films = store.publish(customer_factors=customers, film_factors=films)
 
     shortlists = materialize(_shortlists(viewed, customers, films), "shortlists")
+    score = dot("factors", "appeal") + F.col("audience") / customers.count()
     scored = (
         shortlists.select("customer_id", "film_id")
         .distinct()
-        .join(films.toDF("film_id", "appeal"), "film_id")
+        .join(films.withColumnRenamed("factors", "appeal"), "film_id")
         .join(customers, "customer_id")
-        .select("customer_id", "film_id", dot("factors", "appeal").alias("score"))
+        .select("customer_id", "film_id", score.alias("score"))
     )
     best = top_ranks(scored, ["customer_id"], [F.desc("score"), "film_id"], LIST_LENGTH, "reco_rank")
     lists = store["learned_recommendations"].replace(
         best.select("customer_id", "reco_rank", "film_id", "score")
     )
 
-    chart = shortlists.where(F.col("factor") == POPULARITY)
-    both = tagged(lists.select(*viewed.columns), method="model").union(
-        tagged(chart.select(*viewed.columns), method="baseline")
-    )
+    methods = {"model": lists, "baseline": shortlists.where(F.col("factor") == POPULARITY)}
+    offers = union_all(tagged(rows.select(*viewed.columns), method=name) for name, rows in methods.items())
     later = facts.viewed_pairs(dated_from(rented, cutoff))
-    store["recommendation_quality"].replace(_count_hits(both, later))
+    store["recommendation_quality"].replace(_count_hits(offers, later))
     return lists
 
 
+def _train(viewed: DataFrame, *, nonnegative: bool) -> tuple[DataFrame, DataFrame]:
+    """The customers with their `factors`, and the films with theirs and their `audience`."""
+    customers, films = factorize(viewed.toDF("member", "group"), nonnegative=nonnegative)
+    audiences = viewed.groupBy("film_id").agg(F.count("*").alias("audience"))
+    films = films.withColumnRenamed("group", "film_id").join(audiences, "film_id")
+    return customers.withColumnRenamed("member", "customer_id"), films
+
+
 def _shortlists(viewed: DataFrame, customers: DataFrame, films: DataFrame) -> DataFrame:
     """The films worth scoring for a customer, in place of the whole catalogue.
 
@@ -70,12 +77,11 @@ def _shortlists(viewed: DataFrame, customers: DataFrame, films: DataFrame) -> Da
     best unseen films of their strongest tastes, and of the popularity chart, which lists every
     film and so fills the list whenever enough unseen films are left.
     """
-    popular = tagged(viewed.groupBy("film_id").agg(F.count("*").alias("strength")), factor=POPULARITY)
+    popular = tagged(films.selectExpr("film_id", "audience AS strength"), factor=POPULARITY)
     charts = films.select("film_id", strongest_factors(TASTES_PER_FILM)).unionByName(popular)
     tastes = customers.select("customer_id", strongest_factors(TASTES_PER_CUSTOMER)).drop("strength")
-    followed = tastes.unionByName(tagged(customers.select("customer_id"), factor=POPULARITY))
     return recommend_unseen(
-        followed,
+        tastes.unionByName(tagged(customers.select("customer_id"), factor=POPULARITY)),
         materialize(charts, "taste_charts"),
         viewed,
         list_key=["factor"],
@@ -106,22 +112,24 @@ def learned_similar_films(spark: SparkSession, source: str, output: str | None =
     """
     sources, store = Sources(spark, source), Store(spark, output)
     viewed = materialize(facts.viewed_pairs(Campaign(sources).rented()), "viewed")
-    _, films = factorize(viewed.toDF("member", "group"))
-    audiences = viewed.groupBy(F.col("film_id").alias("group")).count()
-    eligible = films.join(audiences.where(F.col("count") >= MIN_CUSTOMERS), "group", "left_semi")
-    neighbours = nearest_neighbours(materialize(eligible.toDF("item", "factors"), "films"), SIMILAR_FILMS)
+    _, films = _train(viewed, nonnegative=False)
+    eligible = films.where(F.col("audience") >= MIN_CUSTOMERS).selectExpr("film_id AS item", "factors")
+    neighbours = nearest_neighbours(materialize(eligible, "eligible_films"), SIMILAR_FILMS)
     pairs = store["similar_films"].replace(
-        neighbours.toDF("film_id", "neighbour_rank", "other_film_id", "similarity")
+        neighbours.withColumnsRenamed({"item": "film_id", "other_item": "other_film_id"})
     )
+    store["similar_films_quality"].replace(_category_agreement(pairs, sources["film_category"]))
+    return pairs
 
-    shelves = sources["film_category"].select("film_id", "category_id").distinct()
-    alike = (
-        pairs.join(shelves.toDF("film_id", "other_category_id"), "film_id", "left")
-        .join(prefixed(tagged(shelves, too=True), "other"), ["other_film_id", "other_category_id"], "left")
+
+def _category_agreement(pairs: DataFrame, film_category: DataFrame) -> DataFrame:
+    """The number of pairs, and the share of them whose films have a category in common."""
+    shelves = film_category.select("film_id", "category_id").distinct()
+    other_shelves = shelves.selectExpr("film_id AS other_film_id", "category_id", "1 AS common")
+    return (
+        pairs.join(shelves, "film_id", "left")
+        .join(other_shelves, ["other_film_id", "category_id"], "left")
         .groupBy("film_id", "other_film_id")
-        .agg(F.expr("int(count(other_too) > 0)").alias("alike"))
+        .agg(F.zeroifnull(F.max("common")).alias("common"))
+        .agg(F.count("*").alias("pairs"), F.avg("common").alias("common_category_share"))
     )
-    store["similar_films_quality"].replace(
-        alike.agg(F.count("*").alias("pairs"), F.avg("alike").alias("common_category_share"))
-    )
-    return pairs

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators.ranking import running_counts
 from matinee.operators.reshape import union_all
-from matinee.session import tail_rows
+from matinee.session import is_tail
 from matinee.sources.scratch import materialize
 
 _GRANT = ["person", "item", "wish_no"]
@@ -26,7 +26,6 @@ def allocate_by_priority(wishes: DataFrame) -> DataFrame:
     Returns:
         A row per person with the item and wish_no granted, both null if every wish ran out.
     """
-    limit = tail_rows(wishes.sparkSession)
     queues = materialize(_mark_best(wishes).withColumn("settled", F.lit(False)), "wishes")
     people = queues.where("is_best").select("person")
     row_count = queues.count()
@@ -35,7 +34,7 @@ def allocate_by_priority(wishes: DataFrame) -> DataFrame:
         queues = materialize(_settle(queues, row_count), "wishes")
         granted.append(queues.where("settled").select(*_GRANT))
         row_count, waiting = queues.agg(F.count("*"), F.expr("count_if(NOT settled)")).first()
-        if waiting == 0 or row_count <= limit:
+        if waiting == 0 or is_tail(wishes.sparkSession, len(granted), row_count):
             break
     if waiting:
         granted.append(_serve_in_turn(queues))

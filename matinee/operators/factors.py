@@ -21,8 +21,8 @@ SIGNATURE_BITS = 24
 BLOCK_SIZE = 512
 
 
-def factorize(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Non-negative `factors` for the members and for the groups of stored, distinct links.
+def factorize(links: DataFrame, *, nonnegative: bool) -> tuple[DataFrame, DataFrame]:
+    """Vectors of `factors` for the members and for the groups of stored, distinct links.
 
     The dot product of two vectors says how well a member and a group suit each other (Hu et al.,
     "Collaborative Filtering for Implicit Feedback Datasets"). ALS holds all links of a node in
@@ -89,6 +89,7 @@ def nearest_neighbours(vectors: DataFrame, limit: int) -> DataFrame:
     item_count = vectors.count()
     blocks = max(1, ceil(item_count / BLOCK_SIZE))
     planes = np.random.default_rng(SEED).normal(size=(min(SORT_ORDERS, blocks), RANK, SIGNATURE_BITS))
+    # Centred planes also divide vectors that have no negative part.
     planes -= planes.mean(axis=1, keepdims=True)
 
     @F.pandas_udf("array<bigint>")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators.joins import join_summary
 from matinee.operators.reshape import union_all
-from matinee.session import rows_per_task, tail_rows
+from matinee.session import is_tail, rows_per_task
 from matinee.sources.scratch import materialize
 
 STEPS_PER_PLAN = 4
@@ -69,15 +69,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     That shrinks even a chain by half, so the passes grow with the logarithm of the size (Bögeholz
     et al., "In-database connected component analysis").
     """
-    limit = tail_rows(links.sparkSession)
     leads = links.groupBy("group").agg(F.min("member").alias("neighbour"))
     edges = join_summary(links, leads, "group").selectExpr("member AS node", "neighbour")
     merges = []
     for seed in count():
         merges.append(materialize(_first_neighbours(edges, seed), "merges"))
-        edges = materialize(_contract(edges, merges[-1]), "edges")
+        edges = materialize(_merge_ends(edges, merges[-1]), "edges")
         remaining = edges.count()
-        if remaining <= limit:
+        if remaining == 0 or is_tail(links.sparkSession, len(merges), remaining):
             break
     components = _label_directly(edges) if remaining else merges.pop()
     for earlier in reversed(merges):
@@ -97,7 +96,7 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy(F.col("end").alias("node")).agg(first.alias("into"))
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+def _merge_ends(edges: DataFrame, merges: DataFrame) -> DataFrame:
     return (
         edges.join(merges.toDF("node", "one"), "node")
         .join(merges.toDF("neighbour", "other"), "neighbour")
@@ -134,7 +133,6 @@ def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
     `origins` has the column `member`. The search moves outwards from all of them at once, and
     each hop drops the links of the members that it has passed.
     """
-    limit = tail_rows(links.sparkSession)
     front = origins.selectExpr("member", "member AS origin")
     ahead = materialize(links.join(front, "member", "left"), "links_ahead")
     found = [_front(ahead, 0)]
@@ -144,7 +142,7 @@ def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
         remaining, at_front = ahead.agg(F.count("*"), F.count("origin")).first()
         if at_front in (0, remaining):
             return union_all(found)
-        if remaining <= limit:
+        if is_tail(links.sparkSession, hops, remaining):
             return union_all([*found, _search_directly(ahead, hops)])
 
 

@@ -34,11 +34,11 @@ def running_counts(
     A counter is a window function that never falls and adds up over consecutive ranges:
     `row_number()`, `dense_rank()` or the sum of a non-negative column.
 
-    A table that one task can take gets a plain window. A larger one is cut into even ranges of
-    the sort order; each range counts on its own, and a group that spans ranges carries its
-    totals over. `row_count`, or any upper bound on it, saves counting `rows` first.
+    The groups of a small table get a plain window. A large table, or one without groups, is cut
+    into even ranges of the sort order; each range counts on its own, and a group that spans ranges
+    carries its totals over. `row_count`, or any upper bound on it, saves counting `rows` first.
     """
-    if (rows.count() if row_count is None else row_count) <= rows_per_task(rows.sparkSession):
+    if group and (rows.count() if row_count is None else row_count) <= rows_per_task(rows.sparkSession):
         return _count_within(rows, group, order, counters)
 
     ranges = rows.repartitionByRange(*group, *order).withColumn("range_no", F.spark_partition_id())

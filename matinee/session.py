@@ -16,6 +16,7 @@ DEFAULT_ROWS_PER_TASK = 250_000
 
 TAIL_ROWS = "spark.matinee.tailRows"
 DEFAULT_TAIL_ROWS = 30_000
+BULK_PASSES = 3
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -87,12 +88,12 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def tail_rows(spark: SparkSession) -> int:
-    """How few rows an iteration must have left for one task to finish it.
+def is_tail(spark: SparkSession, passes: int, rows_left: int) -> bool:
+    """Whether an iteration has done its bulk and has so little left that one task may finish it.
 
-    Iterations shrink their input quickly and then trail off over many nearly empty passes.
+    Iterations shrink their input in a few passes and then trail off over many nearly empty ones.
     """
-    return int(spark.conf.get(TAIL_ROWS, str(DEFAULT_TAIL_ROWS)))
+    return passes >= BULK_PASSES and rows_left <= int(spark.conf.get(TAIL_ROWS, str(DEFAULT_TAIL_ROWS)))
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

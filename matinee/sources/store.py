@@ -125,7 +125,10 @@ class Table:
         return [(self.location / name).path for name in sorted(self._current().all_folders())]
 
     def stale_folders(self) -> list[str]:
-        """Folders of earlier versions and stopped writes, for the owner's retention policy."""
+        """The folders that the current version does not read, for the owner's retention policy.
+
+        Recent ones may still be in use by a running reader or writer, so remove them only by age.
+        """
         written = [name for name in self.location.names() if name.startswith("rows-")]
         live = self._current().all_folders() if self.exists() else set()
         return [(self.location / name).path for name in written if name not in live]
