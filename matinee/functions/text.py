@@ -21,8 +21,8 @@ def capitalize_words(text: Column) -> Column:
     """Capitalize each run of letters and digits: "ANN-LI'S 4TH" is "Ann-Li'S 4th"."""
     runs = F.regexp_extract_all(text, F.lit(f"{_WORD}|{_GAP}"), 0)
     cased = F.transform(runs, lambda run: F.when(run.rlike(_WORD), capitalize(run)).otherwise(run))
-    # `initcap` starts a word only after a space, so each other mark is lent one, behind a tab.
-    spaced = F.regexp_replace(text, "[^A-Za-z0-9 ]", "$0\t ")
+    # `initcap` starts a word only after a space, so each punctuation mark is lent one, behind a tab.
+    spaced = F.regexp_replace(text, r"\p{Punct}", "$0\t ")
     return _unless_plain(text, F.array_join(cased, ""), F.replace(F.initcap(spaced), F.lit("\t ")))
 
 

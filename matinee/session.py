@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -19,13 +19,12 @@ DEFAULT_TAIL_ROWS = 30_000
 BULK_PASSES = 3
 
 RECOMMENDED_SETTINGS = {
+    # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sort where every partition of one side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The JVM does not compile longer methods, and the record checks would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -33,13 +32,15 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, with the recommended settings wherever the deployment names none."""
     builder = SparkSession.builder.appName("matinee").config("spark.ui.enabled", "false")
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    deployed: SparkConf = spark.sparkContext.getConf()
-    for name, value in RECOMMENDED_SETTINGS.items():
-        if not deployed.contains(name):
-            spark.conf.set(name, value)
+    for name, value in not_yet_set(spark, RECOMMENDED_SETTINGS).items():
+        spark.conf.set(name, value)
     return spark
 
 
+def not_yet_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
 def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
     """Settings for one machine, where planning and code generation outweigh the data."""
     return {

@@ -8,7 +8,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.session import SHUFFLE_PARTITIONS, task_count, using_settings
+from matinee.session import SHUFFLE_PARTITIONS, not_yet_set, task_count, using_settings
 from matinee.sources.layouts import RENTAL
 from matinee.sources.scratch import scratch_path, scratch_scope
 from matinee.sources.store import Store, Table
@@ -17,6 +17,15 @@ from matinee.sources.tables import Sources
 REPLAY_BATCHES = 3
 HINT_FILES = 4
 
+# Totals are kept for good, so unless the deployment says otherwise the state stays off the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 BatchWriter = Callable[[DataFrame, int], None]
 
 
@@ -83,7 +92,8 @@ class Feed:
             .trigger(**trigger)
         )
         # The first start fixes the number of state partitions, and each is committed every batch.
-        with using_settings(spark, {SHUFFLE_PARTITIONS: task_count(spark)}):
+        partitions = {SHUFFLE_PARTITIONS: task_count(spark)}
+        with using_settings(spark, not_yet_set(spark, STATE_SETTINGS) | partitions):
             stream = writer.start()
         try:
             stream.awaitTermination()

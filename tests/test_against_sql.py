@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, compared with that SQL."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -36,17 +38,27 @@ ANSWERS_WITHOUT_ROWS = [
     "dialect_differences",
 ]
 
+CASES = [
+    *((name, "untidy") for name in STATED),
+    *((name, "small") for name in END_TO_END),
+    *((name, "empty") for name in ANSWERS_WITHOUT_ROWS),
+]
+
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_untidy_tables(spark, untidy, name):
-    assert_matches(JOBS[name](spark, untidy), untidy, statement_of(JOBS[name]))
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> Iterator[dict[tuple, Future]]:
+    """The selected cases, running a few at a time: on tables this small a job mostly waits."""
 
+    def compare(name: str, source: str) -> None:
+        assert_matches(JOBS[name](spark, source), source, statement_of(JOBS[name]))
 
-@pytest.mark.parametrize("name", END_TO_END)
-def test_on_sample_tables(spark, small, name):
-    assert_matches(JOBS[name](spark, small), small, statement_of(JOBS[name]))
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = [test.callspec.params["case"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, case[0], request.getfixturevalue(case[1])) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", ANSWERS_WITHOUT_ROWS)
-def test_on_empty_tables(spark, empty, name):
-    assert_matches(JOBS[name](spark, empty), empty, statement_of(JOBS[name]))
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_equals_its_statement(comparisons, case):
+    comparisons[case].result()
