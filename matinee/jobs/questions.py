@@ -49,7 +49,8 @@ def campaign_questions_report_tsql(
 def answer_questions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish all fourteen answers for the build that `final_data_asset` left at `source`."""
     answers = questions.all_answers(published_campaign(Store(spark, source)))
-    return Store(spark, output)["campaign_answers"].replace(answers.hint("rebalance"))
+    in_order = answers.repartition(1).sortWithinPartitions("question", "answer", "label")
+    return Store(spark, output)["campaign_answers"].replace(in_order)
 
 
 def most_recommended_title(spark: SparkSession, source: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Handing out limited stock in order of priority, without serving people one by one."""
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,7 +73,7 @@ def _settle(queues: DataFrame, row_count: int) -> DataFrame:
 def _serve_in_turn(queues: DataFrame) -> DataFrame:
     """Finish the few contested wishes that are left in one task."""
 
-    def serve(wishes):
+    def serve(wishes: pd.DataFrame) -> pd.DataFrame:
         wishes = wishes.sort_values(["priority", "person", "wish_no"], ascending=[False, True, True])
         taken, served, granted = {}, set(), []
         for wish in wishes.itertuples():

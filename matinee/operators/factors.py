@@ -4,6 +4,7 @@ from functools import partial
 from math import ceil
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,15 +94,11 @@ def nearest_neighbours(vectors: DataFrame, limit: int) -> DataFrame:
     planes -= planes.mean(axis=1, keepdims=True)
 
     @F.pandas_udf("array<bigint>")
-    def signatures(factors):
-        import pandas as pd
-
+    def signatures(factors: pd.Series) -> pd.Series:
         sides = np.stack(factors) @ planes > 0
         return pd.Series(list((sides @ (1 << np.arange(SIGNATURE_BITS))).T))
 
-    def closest(block):
-        import pandas as pd
-
+    def closest(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("item")
         items, directions = block["item"].to_numpy(), np.stack(block["factors"])
         directions /= np.maximum(np.linalg.norm(directions, axis=1, keepdims=True), 1e-12)

@@ -7,6 +7,7 @@ large group costs its size rather than its square. Passes are stored in the shar
 
 from itertools import count
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,9 +110,7 @@ def _merge_ends(edges: DataFrame, merges: DataFrame) -> DataFrame:
 def _label_directly(edges: DataFrame) -> DataFrame:
     """Finish the few edges that are left in one task, by union-find."""
 
-    def label(pairs):
-        import pandas as pd
-
+    def label(pairs: pd.DataFrame) -> pd.DataFrame:
         parent = {}
 
         def root(node):
@@ -162,9 +161,7 @@ def _hop(ahead: DataFrame) -> DataFrame:
 def _search_directly(ahead: DataFrame, hops_so_far: int) -> DataFrame:
     """Finish the search over the few links that are left in one task."""
 
-    def search(links):
-        import pandas as pd
-
+    def search(links: pd.DataFrame) -> pd.DataFrame:
         groups_of, members_of, front = {}, {}, {}
         for member, group, origin, at_front in links.itertuples(index=False):
             groups_of.setdefault(member, []).append(group)

@@ -101,6 +101,7 @@ def key_multiplicity(rows: DataFrame, key: str, **measures: Column) -> DataFrame
         per_key.unpivot(key, list(measures), "measure", "record_count")
         .groupBy("measure", "record_count")
         .agg(F.count(key).alias("key_count"))
+        .orderBy("measure", "record_count")
     )
 
 

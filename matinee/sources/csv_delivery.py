@@ -84,21 +84,14 @@ def check_files(spark: SparkSession, folder: str, layouts: Collection[Layout]) -
     folder `rental` or `source_table=rental`. Files for other tables are passed over. Large files
     are split over tasks like any text file.
     """
-    files = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    folder_part = rf"\A[^:/]+:(?://[^/]*)?(?:/[^/]+){{{Location(spark, folder).depth()}}}/"
-    tables = "|".join(layout.name for layout in layouts)
-    table_part = rf"\A(?:source_table=)?({tables})(?:/|(?:_[0-9]+)?\.csv(?:\.\w+)?\z)"
-    lines = files.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.regexp_replace("_metadata.file_path", folder_part, "").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("raw_text"),
-    ).withColumn("source_table", F.regexp_extract("file_name", table_part, 1))
-
     # A header fails the type check like any damaged record, so only faulty lines need numbers.
-    checked = _check(lines, layouts)
+    checked = _check(_read_lines(spark, folder, layouts), layouts)
     blocks = materialize(_file_blocks(checked), "file_blocks")
-    headless = blocks.where("block = 0 AND NOT has_header").agg(F.min("file_name")).first()[0]
+    file_count, headless = (
+        blocks.where("block = 0").selectExpr("count(*)", "min(if(has_header, NULL, file_name))").first()
+    )
+    if not file_count:
+        raise FileNotFoundError(f"{folder} holds no CSV file for any of the tables")
     if headless:
         raise HeaderError(f"{headless} does not start with the header of its table")
 
@@ -107,6 +100,24 @@ def check_files(spark: SparkSession, folder: str, layouts: Collection[Layout]) -
     return Delivery(_accepted(checked), numbered.where("line_no > 1").select(*_REJECTED_COLUMNS))
 
 
+def _read_lines(spark: SparkSession, folder: str, layouts: Collection[Layout]) -> DataFrame:
+    """Lines with their table, their file's path below `folder`, and their split as `block`."""
+    folder_part = rf"\A[^:/]+:(?://[^/]*)?(?:/[^/]+){{{Location(spark, folder).depth()}}}/"
+    tables = "|".join(layout.name for layout in layouts)
+    table_part = rf"\A(?:source_table=)?({tables})(?:/|(?:_[0-9]+)?\.csv(?:\.gz|\.bz2)?\z)"
+    return (
+        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        .select(
+            F.regexp_replace("_metadata.file_path", folder_part, "").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value").alias("raw_text"),
+        )
+        .withColumn("source_table", F.regexp_extract("file_name", table_part, 1))
+        .where("source_table != ''")
+        .withColumn("line_id", F.monotonically_increasing_id())
+    )
+
+
 def _file_blocks(checked: DataFrame) -> DataFrame:
     """One row per split of a file. Within a split, line ids count up without gaps."""
     blocks = checked.groupBy("file_name", "block").agg(

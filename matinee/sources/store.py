@@ -21,12 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from matinee.operators.joins import rows_without_keys
+from matinee.operators.reshape import union_all
 from matinee.session import in_parallel
 from matinee.sources.files import Location
 from matinee.sources.scratch import scratch_path
 
-# An upsert writes only its changes until this many have piled up; the next rewrites the table.
+# An upsert writes only its changes, as a patch. When more than MAX_PATCHES have piled up they are
+# folded into one, or into the table itself once they have grown to REWRITE_SHARE of its size.
 MAX_PATCHES = 6
+REWRITE_SHARE = 0.25
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -43,15 +46,18 @@ _FORMAT_OPTIONS = {
 
 @dataclass(frozen=True)
 class _Version:
+    """The table's `folders`, and `patches` whose "rows" replace all rows with their "keys"."""
+
     schema: dict
     file_format: str
     partition_by: list[str]
     folders: list[str] = field(default_factory=list)
-    patches: list[dict] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
+    patches: list[dict[str, str]] = field(default_factory=list)
     tags: dict[str, Any] = field(default_factory=dict)
 
     def all_folders(self) -> set[str]:
-        return {*self.folders, *(patch[part] for patch in self.patches for part in ("rows", "keys"))}
+        return {*self.folders, *(folder for patch in self.patches for folder in patch.values())}
 
 
 class Table:
@@ -80,17 +86,17 @@ class Table:
     ) -> DataFrame:
         """Make `rows` the whole table."""
         version = _Version(rows.schema.jsonValue(), file_format, list(partition_by))
-        return self._commit(replace(version, folders=[self._write(rows, version)]), tags)
+        version = replace(version, folders=[self._write(rows, version)])
+        self._commit(version, tags)
+        return self._read(version)
 
-    def append(self, rows: DataFrame, *, tags: Mapping[str, Any] | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, *, tags: Mapping[str, Any] | None = None) -> None:
         """Add `rows` to a table that is neither partitioned nor upserted into."""
-        if not self.exists():
-            return self.replace(rows, tags=tags)
-        version = self._current()
+        version = self._current() if self.exists() else _Version(rows.schema.jsonValue(), "parquet", [])
         if version.patches or version.partition_by:
             raise ValueError(f"{self.location.path} takes upserts, not appends")
         folders = [*version.folders, self._write(rows, version)]
-        return self._commit(replace(version, folders=folders), tags)
+        self._commit(replace(version, folders=folders), tags)
 
     def upsert(
         self,
@@ -109,16 +115,17 @@ class Table:
         if not self.exists():
             return self.replace(rows, partition_by=partition_by, tags=tags)
         version = self._current()
+        if version.patches and version.key != list(key):
+            raise ValueError(f"{self.location.path} is upserted by {version.key}")
         written = replaced = self._write(rows, version)
         if also_remove is not None:
-            keys = self._scan(version, written).select(*key).union(also_remove.select(*key))
-            replaced = self._write(keys.distinct(), replace(version, partition_by=[]))
-        patch = {"key": list(key), "keys": replaced, "rows": written}
-        version = replace(version, patches=[*version.patches, patch])
-        if len(version.patches) > MAX_PATCHES:
-            merged = self._write(self._read(version), version)
-            version = replace(version, folders=[merged], patches=[])
-        return self._commit(version, tags)
+            replaced = self._write_keys([self._scan(version, written), also_remove], key, version)
+        patches = [*version.patches, {"rows": written, "keys": replaced}]
+        version = replace(version, key=list(key), patches=patches)
+        if len(patches) > MAX_PATCHES:
+            version = self._fold_patches(version)
+        self._commit(version, tags)
+        return self._read(version)
 
     def folders(self) -> list[str]:
         """The folders that the current version reads."""
@@ -137,7 +144,7 @@ class Table:
         rows = self._scan(version, *version.folders)
         for patch in version.patches:
             replaced = self._scan(version, patch["keys"])
-            rows = rows_without_keys(rows, replaced, patch["key"])
+            rows = rows_without_keys(rows, replaced, version.key)
             rows = rows.unionByName(self._scan(version, patch["rows"]))
         return rows
 
@@ -163,10 +170,22 @@ class Table:
         )
         return folder
 
-    def _commit(self, version: _Version, tags: Mapping[str, Any] | None) -> DataFrame:
+    def _write_keys(self, tables: list[DataFrame], key: Sequence[str], version: _Version) -> str:
+        keys = union_all(table.select(*key) for table in tables).distinct()
+        return self._write(keys, replace(version, partition_by=[]))
+
+    def _fold_patches(self, version: _Version) -> _Version:
+        patch_bytes = sum((self.location / patch["rows"]).size() for patch in version.patches)
+        if patch_bytes >= REWRITE_SHARE * sum((self.location / name).size() for name in version.folders):
+            return replace(version, folders=[self._write(self._read(version), version)], patches=[])
+        rows = self._write(self._read(replace(version, folders=[])), version)
+        keys = [self._scan(version, patch["keys"]) for patch in version.patches]
+        folded = {"rows": rows, "keys": self._write_keys(keys, version.key, version)}
+        return replace(version, patches=[folded])
+
+    def _commit(self, version: _Version, tags: Mapping[str, Any] | None) -> None:
         version = replace(version, tags={**version.tags, **(tags or {})})
         self._version_file(self._latest_number() + 1).create_text(json.dumps(asdict(version)))
-        return self._read(version)
 
     def _current(self) -> _Version:
         number = self._latest_number()

@@ -42,6 +42,10 @@ class Sources:
     def __contains__(self, name: str) -> bool:
         return name in self._tables or self.parquet(name).exists() or self._table(name).exists()
 
+    def parquet(self, name: str) -> Location:
+        """Where the table lies if it is plain Parquet."""
+        return self.location / f"{name}.parquet"
+
     def spread(self, name: str) -> DataFrame:
         """The table, dealt out over all cores if it is too small for Spark to split that far.
 
@@ -82,11 +86,10 @@ class Sources:
         parquet = self.parquet(layout.name)
         if parquet.exists():
             return self.spark.read.schema(layout.schema).parquet(parquet.path)
+        if not self._table(layout.name).exists():
+            raise FileNotFoundError(f"found neither {parquet.path} nor a published table of that name")
         return layout.conform(self._table(layout.name).read())
 
-    def parquet(self, name: str) -> Location:
-        return self.location / f"{name}.parquet"
-
     def _table(self, name: str) -> Table:
         return Table(self.location / name)
 

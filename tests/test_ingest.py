@@ -7,6 +7,7 @@ from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -14,7 +15,7 @@ from matinee.jobs import ingest, stages
 from matinee.sources.csv_delivery import HeaderError
 from matinee.sources.layouts import CAMPAIGN_SOURCES, DELIVERABLE
 from matinee.sources.store import Store
-from tests.compare import rows
+from tests.compare import assert_matches, rows
 from tests.shop import Shop
 
 STAMP = "2025-01-03 03:10:11.000"
@@ -101,6 +102,21 @@ def test_a_file_with_other_columns_stops_the_load(spark, tmp_path, output):
     assert not Path(output).exists()
 
 
+def test_a_folder_without_deliveries_does_not_empty_the_tables(spark, tmp_path, output):
+    write_csv(tmp_path, "actor", name="actor.csv.bak")
+    with pytest.raises(FileNotFoundError, match="no CSV file"):
+        ingest.source_tables_load(spark, str(tmp_path), output)
+    assert not Path(output).exists()
+
+
+def test_tables_exported_as_csv_load_back_unchanged(spark, untidy, tmp_path, output):
+    for name in CAMPAIGN_SOURCES:
+        duckdb.read_parquet(f"{untidy}/{name}.parquet").write_csv(str(tmp_path / f"{name}.csv"))
+    ingest.source_tables_load(spark, str(tmp_path), output)
+    for name in CAMPAIGN_SOURCES:
+        assert_matches(Store(spark, output)[name].read(), untidy, f"FROM {name}")
+
+
 def test_loaded_tables_feed_other_jobs_and_a_rerun_replaces_them(spark, tmp_path, output):
     folder = tmp_path / "delivery"
     write_csv(folder, "rental", f"1,{STAMP},5,9,,,")

@@ -64,9 +64,23 @@ def test_piled_up_upserts_are_folded_into_the_table(table, scores):
     assert rows(table.read()) == sorted(expected.items())
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, table, scores):
+    expected = dict(rows(table.replace(spark.range(50_000).selectExpr("id AS key", "id AS score"))))
+    (original,) = table.folders()
+    for number in range(MAX_PATCHES + 1):
+        table.upsert(scores((number % 3, -number)), ["key"], also_remove=scores((number + 1, 0)))
+        expected[number % 3] = -number
+        del expected[number + 1]
+    assert original in table.folders() and len(table.folders()) == 3
+    assert rows(table.read()) == sorted(expected.items())
+    with pytest.raises(ValueError, match="upserted by"):
+        table.upsert(scores((1, 1)), ["score"])
+
+
 def test_appends_keep_repeats_and_do_not_mix_with_upserts(table, scores):
     table.append(scores((1, 1)))
-    assert rows(table.append(scores((1, 1)))) == [(1, 1), (1, 1)]
+    table.append(scores((1, 1)))
+    assert rows(table.read()) == [(1, 1), (1, 1)]
     table.upsert(scores((1, 2)), ["key"])
     with pytest.raises(ValueError, match="takes upserts"):
         table.append(scores((1, 3)))
