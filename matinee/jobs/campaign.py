@@ -186,7 +186,7 @@ def _prepare_inputs(build: Campaign) -> None:
     in_parallel(
         build.sources.spark,
         partial(build.sources.check_required, CAMPAIGN_SOURCES.values()),
-        partial(build.keep, build.rented, *build.catalogue_stages()),
+        build.keep_inputs,
     )
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from matinee.jobs.profiling import LINKS, Link
 from matinee.operators.joins import join_summary
-from matinee.operators.profile import frequent_keys
 from matinee.operators.reshape import constant_rows, prefixed, tagged, union_all
 from matinee.operators.similarity import similar_sets
+from matinee.operators.skew import frequent_keys, in_batches_of_tasks
 from matinee.plans import facts
 from matinee.plans.campaign import Campaign
 from matinee.sources.scratch import materialize
@@ -95,12 +95,7 @@ def approx_key_overlap(spark: SparkSession, source: str) -> DataFrame:
     sources = Sources(spark, source)
     columns = sorted({(table, link.key_column) for link in LINKS for table in link[:2]})
     sketches = union_all(
-        tagged(
-            sources[table].agg(F.theta_sketch_agg(key, SKETCH_BITS).alias("sketch")),
-            table=table,
-            column=key,
-        )
-        for table, key in columns
+        tagged(_key_sketch(sources[table], key), table=table, column=key) for table, key in columns
     )
     links = constant_rows(spark, [link._asdict() for link in LINKS])
     for side in ("left", "right"):
@@ -145,5 +140,11 @@ def approx_similar_customers(spark: SparkSession, source: str) -> DataFrame:
     return pairs.toDF("customer_id", "other_customer_id", "shared_films", "similarity")
 
 
+def _key_sketch(rows: DataFrame, key: str) -> DataFrame:
+    """One row with a sketch of the column's values, of a kind that can be intersected."""
+    parts = in_batches_of_tasks(rows.select(key)).agg(F.theta_sketch_agg(key, SKETCH_BITS).alias("part"))
+    return parts.agg(F.theta_union_agg("part", SKETCH_BITS).alias("sketch"))
+
+
 def _sketch(column: str) -> Column:
     return F.hll_sketch_agg(column, SKETCH_BITS).alias(column)

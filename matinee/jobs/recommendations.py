@@ -11,6 +11,8 @@ from matinee.operators.baskets import frequent_partners
 from matinee.operators.joins import join_summary, star_join
 from matinee.operators.ranking import top_ranks
 from matinee.operators.recommend import recommend_unseen
+from matinee.operators.reshape import tagged
+from matinee.operators.skew import aggregate_together, hot_keys
 from matinee.plans import facts
 from matinee.plans.campaign import Campaign
 from matinee.plans.categories import RECOMMENDATIONS, TOP_CATEGORIES, most_rented_films_first
@@ -84,14 +86,19 @@ def also_rented_recommendations(spark: SparkSession, source: str) -> DataFrame:
     build = Campaign(Sources(spark, source))
     (rented,) = build.keep(build.rented)
     partners = _partner_films(rented).select("film_id", "other_film_id", "pair_visits")
-    viewed = facts.viewed_pairs(rented)
-    scores = (
-        viewed.join(materialize(partners, "partner_films"), "film_id")
-        .groupBy("customer_id", F.col("other_film_id").alias("film_id"))
-        .agg(F.sum("pair_visits").alias("score"))
-        .join(viewed, viewed.columns, "left_anti")
+    viewed = materialize(facts.viewed_pairs(rented), "viewed")
+    suggested = viewed.join(materialize(partners, "partner_films"), "film_id").selectExpr(
+        "customer_id", "other_film_id AS film_id", "pair_visits", "false AS seen"
     )
-    return top_ranks(scores, ["customer_id"], [F.desc("score"), "film_id"], RECOMMENDATIONS, "reco_rank")
+    scores = aggregate_together(
+        suggested.unionByName(tagged(viewed, pair_visits=0, seen=True)),
+        viewed.columns,
+        hot_keys(rented, "customer_id"),
+        F.sum("pair_visits").alias("score"),
+        F.bool_or("seen").alias("seen"),
+    )
+    unseen = scores.where("NOT seen").drop("seen")
+    return top_ranks(unseen, ["customer_id"], [F.desc("score"), "film_id"], RECOMMENDATIONS, "reco_rank")
 
 
 def _partner_films(rented: DataFrame) -> DataFrame:

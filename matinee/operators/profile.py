@@ -9,8 +9,6 @@ from pyspark.sql import types as T
 
 from matinee.operators.joins import join_summary
 
-_SKETCH_COUNTERS = 5_000
-
 # What one might assume of a link: which keys speak against it, and on which side their rows are.
 _ASSUMPTIONS = {
     "left_keys_all_match": ("right_rows = 0", "left_rows"),
@@ -116,18 +114,6 @@ def key_uniqueness(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
-    """The non-null keys estimated to hold `share` of the rows or more, from a fixed-size sketch.
-
-    Returns key_value, estimated_rows, which is off by less than 0.1 percent of the rows, and the
-    exact total_rows. There are at most 1 / `share` of them.
-    """
-    top = F.expr(f"approx_top_k({key}, {int(1 / share) + 1}, {_SKETCH_COUNTERS})")
-    summary = rows.where(F.isnotnull(key)).agg(top.alias("top"), F.count("*").alias("total_rows"))
-    listed = summary.select(F.inline("top").alias("key_value", "estimated_rows"), "total_rows")
-    return listed.where(F.col("estimated_rows") >= F.col("total_rows") * share)
-
-
 def value_counts(rows: DataFrame) -> DataFrame:
     """A row per column and different value in it, with `is_null` and the value's `rows`."""
     slots = {"number": T.LongType(), "time": T.TimestampNTZType(), "text": T.StringType()}

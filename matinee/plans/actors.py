@@ -1,14 +1,23 @@
 """Each customer's favourite actor, and which of that actor's films to watch next."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import join_summary
 from matinee.operators.ranking import top_ranks
 from matinee.operators.recommend import recommend_unseen
+from matinee.operators.skew import aggregate_together
 from matinee.plans.categories import RECOMMENDATIONS, most_rented_films_first
 from matinee.plans.dialects import Dialect
-from matinee.plans.facts import distinct_rentals
+from matinee.plans.facts import distinct_rentals, fact_totals
+
+
+def actor_counts(rented: DataFrame, credits: DataFrame, hot_customers: Sequence[int]) -> DataFrame:
+    """Facts and latest rental date per customer and actor: several rows for every rental."""
+    facts = rented.join(credits, "film_id")
+    return aggregate_together(facts, ["customer_id", "actor_id"], hot_customers, *fact_totals())
 
 
 def favourite_actors(counts: DataFrame, names: DataFrame, dialect: Dialect) -> DataFrame:

@@ -9,6 +9,7 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.operators.skew import hot_keys
 from matinee.plans import actors, categories, facts, wording
 from matinee.plans.dialects import POSTGRES, Dialect
 from matinee.session import in_parallel
@@ -51,6 +52,7 @@ class Campaign:
         self.kept = dict(kept or {})
         self._write = write
         self._locks: dict[str, Lock] = {}
+        self._hot_customers: list[int] | None = None
 
     def keep(self, *stages: Stage) -> list[DataFrame]:
         """Store the stages side by side, each at most once, and return them as stored."""
@@ -105,6 +107,17 @@ class Campaign:
         """The inputs that depend on neither the rentals nor the dialect."""
         return [self.titles, self.film_categories, self.actor_names, self.film_credits]
 
+    def hot_customers(self) -> list[int]:
+        """The few accounts, such as a shared walk-in card, with too many rentals for one task."""
+        if self._hot_customers is None:
+            self._hot_customers = hot_keys(self.sources["rental"], "customer_id")
+        return self._hot_customers
+
+    def keep_inputs(self) -> None:
+        """Prepare all of the above at once, for a build that goes on to both categories and actors."""
+        keep_all = partial(self.keep, self.rented, *self.catalogue_stages())
+        in_parallel(self.sources.spark, keep_all, self.hot_customers)
+
     # Category insights
 
     @stage
@@ -196,12 +209,15 @@ class Campaign:
 
     @stage
     def actor_counts(self) -> DataFrame:
-        (links,) = self.keep(self.film_credits)
-        return facts.count_facts(self.rented(), links, ["customer_id", "actor_id"])
+        (credits, _), hot_customers = in_parallel(
+            self.sources.spark,
+            partial(self.keep, self.film_credits, self.actor_names),
+            self.hot_customers,
+        )
+        return actors.actor_counts(self.rented(), credits, hot_customers)
 
     @stage
     def top_actor_counts(self) -> DataFrame:
-        self.keep(self.film_credits, self.actor_names)
         favourites = actors.favourite_actors(self.actor_counts(), self.actor_names(), self.dialect)
         return favourites.drop("recent_rental_date")
 
@@ -216,7 +232,7 @@ class Campaign:
 
     @stage
     def actor_recommendations(self) -> DataFrame:
-        self.keep(self.rented, *self.catalogue_stages())
+        self.keep_inputs()
         favourites, films, offered = self.keep(
             self.top_actor_counts, self.actor_film_counts, self.category_recommendations
         )
@@ -234,7 +250,7 @@ class Campaign:
 
     @stage
     def final_data_asset(self) -> DataFrame:
-        self.keep(self.rented, *self.catalogue_stages())
+        self.keep_inputs()
         parts = self.keep(
             self.first_category_insights,
             self.second_category_insights,

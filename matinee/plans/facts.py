@@ -10,7 +10,7 @@ repeats have been folded into a `weight`, so that joins multiply numbers rather
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import join_summary, salted_join, star_join
@@ -82,14 +82,15 @@ def count_facts(
     rented: DataFrame, links: DataFrame, key: Sequence[str], hot_films: Sequence[int] = ()
 ) -> DataFrame:
     """Facts and latest rental date per key, over `film_categories` or `film_credits`."""
-    return (
-        salted_join(rented, links, "film_id", hot=hot_films)
-        .groupBy(*key)
-        .agg(
-            F.expr("sum(weight * facts_each)").alias("rental_count"),
-            F.max("rental_date").alias("recent_rental_date"),
-        )
-    )
+    return salted_join(rented, links, "film_id", hot=hot_films).groupBy(*key).agg(*fact_totals())
+
+
+def fact_totals() -> list[Column]:
+    """The aggregates over rented films joined with their categories or credits."""
+    return [
+        F.expr("sum(weight * facts_each)").alias("rental_count"),
+        F.max("rental_date").alias("recent_rental_date"),
+    ]
 
 
 def category_facts(sources: Sources) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import rows_with_keys, rows_without_keys, salted_join
-from matinee.operators.profile import frequent_keys
 from matinee.operators.ranking import top_ranks
+from matinee.operators.skew import hot_keys
 from matinee.plans import actors, facts
 from matinee.plans.campaign import Campaign
 from matinee.plans.categories import TOP_CATEGORIES
@@ -40,21 +40,16 @@ class _Arrivals:
     def __init__(self, feed: Feed, copies: DataFrame):
         spark = copies.sparkSession
         lately = feed.last_files(spark)
-        hot_copies = self._hot_in(lately, "inventory_id")
+        hot_copies = hot_keys(lately, "inventory_id", HOT_KEY_SHARE)
         self.rented = facts.rented_films(feed.rentals(spark), copies, hot_copies)
         self._rented_lately = facts.rented_films(lately, copies)
 
     def hot(self, key: str) -> list[int]:
-        return self._hot_in(self._rented_lately, key)
+        return hot_keys(self._rented_lately, key, HOT_KEY_SHARE)
 
     def count_facts(self, links: DataFrame, key: Sequence[str]) -> DataFrame:
         return facts.count_facts(self.rented, links, key, self.hot("film_id"))
 
-    @staticmethod
-    def _hot_in(rows: DataFrame, key: str) -> list[int]:
-        """Fifty values at most, by their share."""
-        return [row.key_value for row in frequent_keys(rows, key, HOT_KEY_SHARE).collect()]
-
 
 def stream_top_categories(
     spark: SparkSession, source: str, output: str | None = None, *, feed: Feed | None = None

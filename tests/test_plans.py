@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import join_summary, salted_join
+from matinee.operators.skew import aggregate_together, hot_keys
 from matinee.plans.campaign import Campaign
 from matinee.plans.history import as_of
 from matinee.sources.scratch import materialize
 from matinee.sources.tables import Sources
+from tests.brute_force import sets_by_key
 from tests.compare import rows
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -90,3 +92,16 @@ def test_salting_evens_out_a_join_without_adaptive_execution(spark, lopsided, co
 
     assert rows(salted) == rows(plain)
     assert busiest_task(salted) < 0.6 * busiest_task(plain)
+
+
+def test_ordinary_keys_stay_together_and_hot_ones_are_spread(spark, configure):
+    configure(KILOBYTES_ARE_SKEW)
+    owner = "CASE id % 4 WHEN 0 THEN -1 WHEN 1 THEN NULL ELSE id DIV 20 END AS owner"
+    table, total = spark.range(80_000).selectExpr(owner, "id % 101 AS item"), F.count("*").alias("rows")
+    hot = hot_keys(table, "owner")
+    assert hot == [-1]
+
+    counts = aggregate_together(table, ["owner", "item"], hot, total)
+    assert rows(counts) == rows(table.groupBy("owner", "item").agg(total))
+    tasks = sets_by_key(rows(counts.select("owner", F.spark_partition_id())))
+    assert {owner for owner, used in tasks.items() if len(used) > 1} == {-1, None}
