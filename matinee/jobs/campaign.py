@@ -200,5 +200,5 @@ def _publisher(store: Store, tables: Collection[str], **tags: str) -> StageWrite
 
 
 def _fingerprint(sources: Sources, dialect: Dialect, brand: str) -> str:
-    parts = [sources.location.path, *map(sources.stamp, CAMPAIGN_SOURCES), dialect.name, brand]
+    parts = [*map(sources.stamp, CAMPAIGN_SOURCES), dialect.name, brand]
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()

@@ -114,7 +114,7 @@ class Campaign:
         return self._hot_customers
 
     def keep_inputs(self) -> None:
-        """Prepare all of the above at once, for a build that goes on to both categories and actors."""
+        """Prepare the shared inputs at once, for a build that goes on to both categories and actors."""
         keep_all = partial(self.keep, self.rented, *self.catalogue_stages())
         in_parallel(self.sources.spark, keep_all, self.hot_customers)
 

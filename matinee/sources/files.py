@@ -36,11 +36,10 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
-    def stamp(self) -> str:
-        """A text that changes when the file, or the set of files in the folder, changes."""
+    def modified(self) -> int | None:
+        """When this file was last written. None for a folder, whose time object stores make up."""
         status = self._file_system.getFileStatus(self._hadoop_path)
-        content = self._file_system.getContentSummary(self._hadoop_path)
-        return f"{status.getModificationTime()}:{content.getFileCount()}:{content.getLength()}"
+        return status.getModificationTime() if status.isFile() else None
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)

@@ -61,9 +61,10 @@ class Sources:
         return Sources(self.spark, self.location.path, **(self._tables | given))
 
     def stamp(self, name: str) -> str:
-        """A text that changes when the stored table does."""
+        """A text that changes when the table's files do, in name, number or total size."""
         parquet = self.parquet(name)
-        return parquet.stamp() if parquet.exists() else " ".join(self._table(name).folders())
+        details = f"{parquet.size()} {parquet.modified()}" if parquet.exists() else ""
+        return " ".join([*sorted(self[name].inputFiles()), details])
 
     def check_required(self, layouts: Iterable[Layout]) -> None:
         """Raise MissingValueError if a required column holds a null.
