@@ -22,15 +22,14 @@ def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     LEADING_KEYS of its rows. Returns key_value, estimated_rows, which is therefore off by less
     than 0.1 percent of the rows, and the exact total_rows.
     """
-    batches = in_batches_of_tasks(rows.select(key).dropna()).agg(
-        F.expr(f"approx_top_k({key}, {LEADING_KEYS}, {SKETCH_COUNTERS})").alias("leaders"),
-        F.count("*").alias("rows"),
-    )
+    keys = rows.select(key).where(F.isnotnull(key))
     return (
-        batches.selectExpr("leaders", "sum(rows) OVER () AS total_rows")
-        .select(F.inline("leaders").alias("key_value", "rows"), "total_rows")
+        in_batches_of_tasks(keys)
+        .agg(F.expr(f"approx_top_k({key}, {LEADING_KEYS}, {SKETCH_COUNTERS})").alias("leaders"))
+        .select(F.inline("leaders").alias("key_value", "rows"))
         .groupBy("key_value")
-        .agg(F.sum("rows").alias("estimated_rows"), F.max("total_rows").alias("total_rows"))
+        .agg(F.sum("rows").alias("estimated_rows"))
+        .withColumn("total_rows", keys.agg(F.count("*")).scalar())
         .where(F.col("estimated_rows") >= F.col("total_rows") * share)
     )
 

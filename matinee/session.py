@@ -79,7 +79,10 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks keep every core busy. A cluster may still be growing, so it is not asked alone."""
+    """How many tasks keep every core busy.
+
+    A cluster may not have all its executors yet, so there it is at least the shuffle partitions.
+    """
     cores = spark.sparkContext.defaultParallelism
     return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
