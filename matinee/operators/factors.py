@@ -48,7 +48,7 @@ def factorize(links: DataFrame, *, nonnegative: bool) -> tuple[DataFrame, DataFr
         regParam=1.0,
         alpha=5.0,
         implicitPrefs=True,
-        nonnegative=True,
+        nonnegative=nonnegative,
         numUserBlocks=task_count(spark),
         numItemBlocks=task_count(spark),
         seed=SEED,
