@@ -32,11 +32,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, with the recommended settings wherever the deployment names none."""
     builder = SparkSession.builder.appName("matinee").config("spark.ui.enabled", "false")
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    for name, value in not_yet_set(spark, RECOMMENDED_SETTINGS).items():
-        spark.conf.set(name, value)
+    set_defaults(spark, RECOMMENDED_SETTINGS)
     return spark
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of `settings` that the session's owner has not chosen a value for."""
+    for name, value in not_yet_set(spark, settings).items():
+        spark.conf.set(name, value)
+
+
 def not_yet_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 

@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
@@ -9,10 +9,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.session import is_local
+from matinee.session import is_local, using_settings
 from matinee.sources.files import Location, TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _own_folders: dict[str, str] = {}
 _own_folders_lock = Lock()
@@ -42,10 +43,35 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     Unlike a cache, the table outlives lost executors and cuts the lineage. It also gives the
     planner a true size, so a later join broadcasts it only if it really is small.
     """
-    spark = rows.sparkSession
+    return write_and_read(rows, scratch_path(rows.sparkSession, label), partition_by)
+
+
+def materialize_outcome(spark: SparkSession, label: str, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `steps` returns, and free the tables and shuffle files made on the way."""
     path = scratch_path(spark, label)
+    with scratch_scope(spark), using_settings(spark, FREE_SHUFFLE_FILES):
+        return write_and_read(steps(), path)
+
+
+def write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write `rows` as Parquet to a path that does not exist yet, and return a scan of it."""
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Passes:
+    """The state of an iteration. Storing a pass frees the one before it."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._parent = Location(spark, scratch_path(spark, label))
+        self._latest: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        earlier, self._latest = self._latest, TemporaryFolder(self._parent, "pass")
+        stored = write_and_read(rows, (self._latest / "rows").path)
+        if earlier:
+            earlier.remove()
+        return stored
 
 
 def _own_folder(spark: SparkSession) -> str:
