@@ -1,13 +1,11 @@
 """Handing out limited stock in order of priority, without serving people one by one."""
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.operators.ranking import running_counts
 from matinee.operators.reshape import union_all
-from matinee.session import is_tail
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import Passes, materialize
 
 _GRANT = ["person", "item", "wish_no"]
 
@@ -27,19 +25,17 @@ def allocate_by_priority(wishes: DataFrame) -> DataFrame:
     Returns:
         A row per person with the item and wish_no granted, both null if every wish ran out.
     """
-    queues = materialize(_mark_best(wishes).withColumn("settled", F.lit(False)), "wishes")
-    people = queues.where("is_best").select("person")
+    passes = Passes(wishes.sparkSession, "queues")
+    queues = passes.store(_mark_best(wishes).withColumn("settled", F.lit(False)))
+    people = materialize(queues.where("is_best").select("person"), "people")
     row_count = queues.count()
     granted = []
     while True:
-        queues = materialize(_settle(queues, row_count), "wishes")
-        granted.append(queues.where("settled").select(*_GRANT))
+        queues = passes.store(_settle(queues, row_count))
+        granted.append(materialize(queues.where("settled").select(*_GRANT), "granted"))
         row_count, waiting = queues.agg(F.count("*"), F.expr("count_if(NOT settled)")).first()
-        if waiting == 0 or is_tail(wishes.sparkSession, len(granted), row_count):
-            break
-    if waiting:
-        granted.append(_serve_in_turn(queues))
-    return people.join(union_all(granted), "person", "left")
+        if waiting == 0:
+            return people.join(union_all(granted), "person", "left")
 
 
 def _mark_best(wishes: DataFrame) -> DataFrame:
@@ -68,20 +64,3 @@ def _settle(queues: DataFrame, row_count: int) -> DataFrame:
         )
         .select(*queues.columns)
     )
-
-
-def _serve_in_turn(queues: DataFrame) -> DataFrame:
-    """Finish the few contested wishes that are left in one task."""
-
-    def serve(wishes: pd.DataFrame) -> pd.DataFrame:
-        wishes = wishes.sort_values(["priority", "person", "wish_no"], ascending=[False, True, True])
-        taken, served, granted = {}, set(), []
-        for wish in wishes.itertuples():
-            if wish.person not in served and taken.get(wish.item, 0) < wish.stock:
-                served.add(wish.person)
-                taken[wish.item] = taken.get(wish.item, 0) + 1
-                if not wish.settled:
-                    granted.append(wish.Index)
-        return wishes.loc[granted, _GRANT]
-
-    return queues.groupBy().applyInPandas(serve, queues.select(*_GRANT).schema)

@@ -5,16 +5,13 @@ neighbours, but values always travel member to group to member and are combined
 large group costs its size rather than its square. Passes are stored in the shared scratch folder.
 """
 
-from itertools import count
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import join_summary
 from matinee.operators.reshape import union_all
-from matinee.session import is_tail, rows_per_task
-from matinee.sources.scratch import materialize
+from matinee.session import rows_per_task
+from matinee.sources.scratch import Passes, materialize
 
 STEPS_PER_PLAN = 4
 
@@ -64,28 +61,30 @@ def walk_scores(links: DataFrame, *, steps: int, damping: float) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each member with a `component` that it shares with exactly those it is connected to.
+    """Each member with a `component` that it shares with exactly those it is connected to."""
+    leads = links.groupBy("group").agg(F.min("member").alias("neighbour"))
+    edges = join_summary(links, leads, "group").selectExpr("member AS node", "neighbour")
+    return edge_components(edges).toDF("member", "component")
+
+
+def edge_components(edges: DataFrame) -> DataFrame:
+    """Each `node` at an end of the (node, neighbour) edges, with one node of its `component`.
 
     Every pass merges each node into the neighbour that comes first in a fresh pseudo-random order.
     That shrinks even a chain by half, so the passes grow with the logarithm of the size (Bögeholz
     et al., "In-database connected component analysis").
     """
-    leads = links.groupBy("group").agg(F.min("member").alias("neighbour"))
-    edges = join_summary(links, leads, "group").selectExpr("member AS node", "neighbour")
-    merges = []
-    for seed in count():
-        merges.append(materialize(_first_neighbours(edges, seed), "merges"))
-        edges = materialize(_merge_ends(edges, merges[-1]), "edges")
-        remaining = edges.count()
-        if remaining == 0 or is_tail(links.sparkSession, len(merges), remaining):
-            break
-    components = _label_directly(edges) if remaining else merges.pop()
+    passes, merges = Passes(edges.sparkSession, "edges"), []
+    while not merges or not edges.isEmpty():
+        merges.append(materialize(_first_neighbours(edges, seed=len(merges)), "merges"))
+        edges = passes.store(_merge_ends(edges, merges[-1]))
+    components = merges.pop()
     for earlier in reversed(merges):
         later = components.toDF("into", "finally")
         components = earlier.join(later, "into", "left").select(
             "node", F.coalesce("finally", "into").alias("into")
         )
-    return components.toDF("member", "component")
+    return components.toDF("node", "component")
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -107,81 +106,23 @@ def _merge_ends(edges: DataFrame, merges: DataFrame) -> DataFrame:
     )
 
 
-def _label_directly(edges: DataFrame) -> DataFrame:
-    """Finish the few edges that are left in one task, by union-find."""
-
-    def label(pairs: pd.DataFrame) -> pd.DataFrame:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for node, neighbour in pairs.itertuples(index=False):
-            parent[root(node)] = root(neighbour)
-        return pd.DataFrame({"node": list(parent), "into": [root(node) for node in parent]})
-
-    return edges.groupBy().applyInPandas(label, edges.toDF("node", "into").schema)
-
-
 def nearest_origins(links: DataFrame, origins: DataFrame) -> DataFrame:
     """Each reachable member's nearest `origin`, the smallest on a tie, and the `hops` to it.
 
-    `origins` has the column `member`. The search moves outwards from all of them at once, and
-    each hop drops the links of the members that it has passed.
+    `origins` has the column `member`. The search moves outwards from all of them at once and stores
+    only its front. A front's neighbours lie in the next front, itself or the one before, so two
+    fronts are all that a hop has to rule out.
     """
-    front = origins.selectExpr("member", "member AS origin")
-    ahead = materialize(links.join(front, "member", "left"), "links_ahead")
-    found = [_front(ahead, 0)]
-    for hops in count(1):
-        ahead = materialize(_hop(ahead), "links_ahead")
-        found.append(_front(ahead, hops))
-        remaining, at_front = ahead.agg(F.count("*"), F.count("origin")).first()
-        if at_front in (0, remaining):
-            return union_all(found)
-        if is_tail(links.sparkSession, hops, remaining):
-            return union_all([*found, _search_directly(ahead, hops)])
-
+    first = origins.join(links, "member", "left_semi").selectExpr("member", "member AS origin", "0 AS hops")
+    fronts = [materialize(first.distinct(), "front")]
+    while not fronts[-1].isEmpty():
+        passed = union_all(fronts[-2:]).select("member")
+        reached = _neighbours(links, fronts[-1]).join(passed, "member", "left_anti")
+        fronts.append(materialize(reached.withColumn("hops", F.lit(len(fronts))), "front"))
+    return union_all(fronts)
 
-def _front(ahead: DataFrame, hops: int) -> DataFrame:
-    reached = ahead.where("origin IS NOT NULL")
-    return reached.select("member", "origin", F.lit(hops).alias("hops")).distinct()
 
-
-def _hop(ahead: DataFrame) -> DataFrame:
+def _neighbours(links: DataFrame, front: DataFrame) -> DataFrame:
     nearest = F.min("origin").alias("origin")
-    groups = ahead.where("origin IS NOT NULL").groupBy("group").agg(nearest)
-    unreached = ahead.where("origin IS NULL").drop("origin")
-    members = join_summary(unreached, groups, "group").groupBy("member").agg(nearest)
-    return join_summary(unreached, members, "member", "left")
-
-
-def _search_directly(ahead: DataFrame, hops_so_far: int) -> DataFrame:
-    """Finish the search over the few links that are left in one task."""
-
-    def search(links: pd.DataFrame) -> pd.DataFrame:
-        groups_of, members_of, front = {}, {}, {}
-        for member, group, origin, at_front in links.itertuples(index=False):
-            groups_of.setdefault(member, []).append(group)
-            members_of.setdefault(group, []).append(member)
-            if at_front:
-                front[member] = origin
-        passed, found, hops = set(), [], hops_so_far
-        while front:
-            passed.update(front)
-            hops, reached = hops + 1, {}
-            for member in sorted(front, key=front.get):
-                for group in groups_of[member]:
-                    for neighbour in set(members_of.pop(group, ())) - passed:
-                        reached.setdefault(neighbour, front[member])
-            found += [(member, origin, hops) for member, origin in reached.items()]
-            front = reached
-        return pd.DataFrame(found, columns=["member", "origin", "hops"])
-
-    # Pandas would turn 64-bit ids into floats if their column held a null.
-    links = ahead.selectExpr(
-        "member", "group", "coalesce(origin, member) AS origin", "origin IS NOT NULL AS at_front"
-    )
-    return links.groupBy().applyInPandas(search, _front(ahead, 0).schema)
+    groups = links.join(front, "member").groupBy("group").agg(nearest)
+    return join_summary(links, groups, "group").groupBy("member").agg(nearest)

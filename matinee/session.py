@@ -14,10 +14,6 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 ROWS_PER_TASK = "spark.matinee.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
 
-TAIL_ROWS = "spark.matinee.tailRows"
-DEFAULT_TAIL_ROWS = 30_000
-BULK_PASSES = 3
-
 RECOMMENDED_SETTINGS = {
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -97,14 +93,6 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def is_tail(spark: SparkSession, passes: int, rows_left: int) -> bool:
-    """Whether an iteration has done its bulk and has so little left that one task may finish it.
-
-    Iterations shrink their input in a few passes and then trail off over many nearly empty ones.
-    """
-    return passes >= BULK_PASSES and rows_left <= int(spark.conf.get(TAIL_ROWS, str(DEFAULT_TAIL_ROWS)))
-
-
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, under the caller's job group; return results in order."""
     if len(actions) <= 1:

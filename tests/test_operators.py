@@ -12,7 +12,7 @@ from matinee.operators.allocation import allocate_by_priority
 from matinee.operators.merge import compare_groups, newer_rows, newest_rows
 from matinee.operators.ranking import running_counts, top_ranks
 from matinee.operators.recommend import recommend_unseen
-from matinee.session import ROWS_PER_TASK, TAIL_ROWS
+from matinee.session import ROWS_PER_TASK
 from matinee.sources.scratch import materialize
 from tests import brute_force
 from tests.compare import rows
@@ -112,9 +112,9 @@ def test_splitting_crowds_loses_few_similar_sets(stored, rng, monkeypatch):
     assert len(found) == len(set(found)) >= 0.95 * len(expected)
 
 
-@pytest.mark.parametrize("tail_rows, rows_per_task", [(0, 10_000), (150, 300)])
-def test_allocation_equals_serving_in_turn(stored, rng, configure, many_partitions, tail_rows, rows_per_task):
-    configure({TAIL_ROWS: tail_rows, ROWS_PER_TASK: rows_per_task})
+@pytest.mark.parametrize("rows_per_task", [10_000, 300])
+def test_allocation_equals_serving_in_turn(stored, rng, configure, many_partitions, rows_per_task):
+    configure({ROWS_PER_TASK: rows_per_task})
     stock = {BIG + item: rng.randrange(8) for item in range(30)} | {0: 25}
     wishes = []
     for person in range(BIG, BIG + 160):
@@ -142,9 +142,7 @@ def test_walk_scores_with_sharded_hubs(stored, rng, configure, steps):
     assert {group: score for group, _, score in rows(scores)} == pytest.approx(expected, rel=1e-12)
 
 
-@pytest.mark.parametrize("tail_rows", [0, 60])
-def test_components_join_long_chains(stored, rng, configure, tail_rows):
-    configure({TAIL_ROWS: tail_rows})
+def test_components_join_long_chains(stored, rng):
     links = tangle(rng, 200)
     labelled = rows(graph.connected_components(stored(links, "member", "group")))
     found = brute_force.sets_by_key((component, member) for member, component in labelled)
@@ -153,10 +151,8 @@ def test_components_join_long_chains(stored, rng, configure, tail_rows):
     assert len(labelled) == sum(map(len, expected))
 
 
-@pytest.mark.parametrize("tail_rows, chain_length", [(0, 8), (10_000, 300)])
-def test_nearest_origins_prefer_the_smallest(stored, rng, configure, tail_rows, chain_length):
-    configure({TAIL_ROWS: tail_rows})
-    links, origins = tangle(rng, chain_length), [7, 3, BIG + 1, BIG + 2]
+def test_nearest_origins_prefer_the_smallest(stored, rng):
+    links, origins = tangle(rng, 30), [7, 3, BIG + 1, BIG + 2]
     found = graph.nearest_origins(stored(links, "member", "group"), stored(zip(origins), "member"))
     expected = brute_force.nearest_origins(links, origins)
     assert rows(found) == sorted((member, *route) for member, route in expected.items())
