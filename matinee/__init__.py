@@ -1,3 +1,10 @@
 """Customer insights and film recommendations for a rental chain, as Spark jobs."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the library's code with them, so executors need only its dependencies.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
