@@ -1,8 +1 @@
 """Preparing text for language-model training: filtering, deduplication, search and tokenization."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this subpackage's code with them, so executors need only its dependencies.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

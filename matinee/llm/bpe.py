@@ -5,6 +5,9 @@ of a piece of text is its only division into tokens whose neighbours are all com
 Aho-Corasick scan finds the longest token at each byte; a backtracking search starts from those and
 falls back to shorter ones. As each prefix has only one such division, the search reaches every
 byte about once, so even a piece of a million bytes takes linear time.
+
+What the split pattern counts as a letter or digit depends on the Unicode version of the `regex`
+module. Characters newer than another library's version may be split differently there.
 """
 
 import base64
@@ -21,7 +24,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from matinee.llm.batches import Columns, derive, lists
+from matinee.operators.batches import Columns, derive, lists
 
 # The split pattern that goes with the 50k byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -24,7 +24,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.batches import Batches, Columns, map_batches
+from matinee.operators.batches import Batches, Columns, map_batches
 
 OPEN, BODY, CLOSE = "<turn>", "<text>", "</turn>\n"
 TRAINED_ROLE = "assistant"

@@ -17,8 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from matinee.llm.batches import offsets_of, run_heads
 from matinee.llm.words import Words
+from matinee.operators.batches import offsets_of, run_heads
 
 BUCKETS = 2**16
 STEM_BYTES = (4, 5)
@@ -26,14 +26,15 @@ DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 
-STEPS = 600
+STEPS = 300
 BATCH_TEXTS = 32
-LEARNING_RATE = 0.02
-EMBEDDING_RATE = 0.002
+LEARNING_RATE = 0.03
 # A hash gets a row once this many training texts hold it.
 MIN_TEXTS = 3
 # How many standard errors are taken off a hash's share of positive texts.
-CAUTION = 3.0
+CAUTION = 4.0
+# Near copies are recognised by this many of their smallest shingle hashes.
+SKETCH_SIZE = 16
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _SPAN = max(WIDTHS)
@@ -106,8 +107,7 @@ def fit(texts: pa.Array, labels: np.ndarray, *, seed: int = 0) -> ConvNet:
         chosen = random.integers(len(labels), size=BATCH_TEXTS)
         for name, gradient in net._gradients([encoded[text] for text in chosen], labels[chosen]).items():
             squares[name] = squares.get(name, 1e-6) + gradient**2
-            rate = EMBEDDING_RATE if name == "embeddings" else LEARNING_RATE
-            getattr(net, name)[:] -= rate * gradient / np.sqrt(squares[name])
+            getattr(net, name)[:] -= LEARNING_RATE * gradient / np.sqrt(squares[name])
     return net
 
 
@@ -130,6 +130,8 @@ def _initial_net(texts: pa.Array, labels: np.ndarray, random: np.random.Generato
 
 def _evidence(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes in enough texts, and the Wilson lower bound on their share of positive texts."""
+    original = _originals(texts)
+    texts, labels = texts.filter(original), labels[original]
     tallies = [(np.zeros(0, np.uint64), np.zeros(0), np.zeros(0))]
     for start, part in _parts(texts):
         hashes, counts = _word_hashes(part)
@@ -144,6 +146,18 @@ def _evidence(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return hashes[seen >= MIN_TEXTS], bound[seen >= MIN_TEXTS]
 
 
+def _originals(texts: pa.Array) -> np.ndarray:
+    """Which texts are no near copy of an earlier one, whose harmless words would count over again."""
+    known, original = set(), []
+    for _, part in _parts(texts):
+        shingles, counts = Words(part).grams(_SPAN, keep_short=True)
+        for own in np.split(shingles, np.cumsum(counts)[:-1]):
+            sketch = set(np.sort(own)[:SKETCH_SIZE].tolist())
+            original.append(2 * len(sketch & known) <= len(sketch))
+            known |= sketch
+    return np.array(original, bool)
+
+
 def _tally(hashes: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
     distinct, index = np.unique(hashes, return_inverse=True)
     return distinct, *(np.bincount(index, amount) for amount in amounts)

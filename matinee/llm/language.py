@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.llm.batches import Columns, derive, lists, map_groups
 from matinee.llm.words import spaced_bytes
+from matinee.operators.batches import Columns, derive, lists, map_groups
 
 UNDETERMINED = "und"
 # Language families by ISO 639-1 code. A language that is not listed is a family of its own.
@@ -146,7 +146,7 @@ def _fit_machines(sample: DataFrame, pairs: Sequence[tuple[list[str], list[str]]
     entries = sample.sparkSession.createDataFrame(pa.Table.from_pylist(entries))
     examples = derive(sample, ["text"], _training_features, "features binary")
     examples = examples.join(F.broadcast(entries), "lang").where("place <= quota")
-    fitted = map_groups(examples, "machine", _fit_batch, "machine bigint, weights array<float>").toArrow()
+    fitted = map_groups(examples, ["machine"], _fit_batch, "machine bigint, weights array<float>").toArrow()
     weights[fitted["machine"].to_numpy()] = pc.list_flatten(fitted["weights"]).to_numpy().reshape(-1, _WIDTH)
     return weights
 

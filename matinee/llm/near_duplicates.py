@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm import corpus, hyperminhash
-from matinee.llm.batches import Columns, derive, lists, map_groups, offsets_of, run_heads, slices, spread
 from matinee.llm.words import Words
+from matinee.operators.batches import Columns, derive, lists, map_groups, offsets_of, run_heads, slices, spread
 from matinee.operators.graph import edge_components
 from matinee.operators.joins import join_summary
 from matinee.sources.scratch import materialize, materialize_outcome
@@ -144,12 +144,12 @@ def _links(tiles: DataFrame, sketches: DataFrame, docs: DataFrame, similarity: S
     if "component" not in tiles.columns:
         tiles = tiles.withColumn("component", F.col("node"))
     tiles = tiles.join(sketches.select("node", "row_key", "n_shingles", "registers", "bands"), "node")
-    suspects = map_groups(tiles, "tile", lambda batch: _suspects(batch, similarity), tiles.schema)
+    suspects = map_groups(tiles, ["tile"], lambda batch: _suspects(batch, similarity), tiles.schema)
     suspects = materialize(suspects, "suspects")
     if suspects.isEmpty():
         return suspects.selectExpr("node", "node AS neighbour")
     suspects = corpus.with_texts(suspects, docs)
-    links = map_groups(suspects, "tile", lambda batch: _confirm(batch, similarity), "node bigint, neighbour bigint")
+    links = map_groups(suspects, ["tile"], lambda batch: _confirm(batch, similarity), "node bigint, neighbour bigint")
     return materialize(links, "links")
 
 

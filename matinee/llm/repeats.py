@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm import corpus
-from matinee.llm.batches import Batches, Columns, derive, lists, map_batches, map_groups, offsets_of, run_heads, spread
 from matinee.llm.words import Words, chain, mix
+from matinee.operators.batches import Batches, Columns, derive, lists, map_batches, map_groups, offsets_of, run_heads, spread
 from matinee.operators.joins import join_summary
 from matinee.sources.scratch import materialize, materialize_outcome
 
@@ -110,7 +110,7 @@ def _matches(seeded: DataFrame, repeat: Repeat) -> DataFrame:
         "block bigint, divided boolean, node bigint, position int, lead int, context string",
     )
     schema = "node bigint, start int, end int, anchor bigint, fingerprint bigint"
-    found = materialize(map_groups(contexts, "block", lambda seeds: _match(seeds, repeat), schema), "matches")
+    found = materialize(map_groups(contexts, ["block"], lambda seeds: _match(seeds, repeat), schema), "matches")
     windows = found.where("fingerprint IS NOT NULL").withColumn("key", F.struct("anchor", "fingerprint"))
     shared = windows.groupBy("key").count().where("count > 1")
     across_blocks = join_summary(windows, shared, "key", "left_semi").drop("key")

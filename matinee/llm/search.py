@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.llm.ball_tree import NO_SCORE, Ball, Search
-from matinee.llm.batches import spread
+from matinee.operators.batches import spread
 from matinee.sources.scratch import materialize, materialize_outcome
 
 WAVE_GROWTH = 8

@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.llm.batches import Columns, derive
 from matinee.llm.bpe import Tokenizer
+from matinee.operators.batches import Columns, derive
 from matinee.operators.reshape import union_all
 from matinee.sources.scratch import materialize, scratch_scope
 from matinee.sources.store import Table

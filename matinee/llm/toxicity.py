@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.llm import convnet
-from matinee.llm.batches import derive
+from matinee.operators.batches import derive
 from matinee.operators.ranking import top_ranks
 from matinee.sources.scratch import materialize, materialize_outcome
 

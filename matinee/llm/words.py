@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from matinee.llm.batches import spread
+from matinee.operators.batches import spread
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
