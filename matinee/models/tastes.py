@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.operators.factors import dot, factorize, nearest_neighbours, strongest_factors
+from matinee.operators.factors import dot, factorize
+from matinee.operators.neighbours import nearest_neighbours
 from matinee.operators.ranking import top_ranks
 from matinee.operators.recommend import recommend_unseen
 from matinee.operators.reshape import tagged, union_all
@@ -17,8 +18,6 @@ from matinee.sources.tables import Sources
 __all__ = ["learned_recommendations", "learned_similar_films"]
 
 LIST_LENGTH = 10
-TASTES_PER_CUSTOMER = 3
-TASTES_PER_FILM = 2
 # The popularity chart is treated as one more taste, under this factor number.
 POPULARITY = -1
 
@@ -74,12 +73,13 @@ def _shortlists(viewed: DataFrame, customers: DataFrame, films: DataFrame) -> Da
     """The films worth scoring for a customer, in place of the whole catalogue.
 
     Factors are not negative, so each is a taste with a chart of its own. A customer gets the
-    best unseen films of their strongest tastes, and of the popularity chart, which lists every
+    best unseen films of every taste they have, and of the popularity chart, which lists every
     film and so fills the list whenever enough unseen films are left.
     """
     popular = tagged(films.selectExpr("film_id", "audience AS strength"), factor=POPULARITY)
-    charts = films.select("film_id", strongest_factors(TASTES_PER_FILM)).unionByName(popular)
-    tastes = customers.select("customer_id", strongest_factors(TASTES_PER_CUSTOMER)).drop("strength")
+    each_taste = F.posexplode("factors").alias("factor", "strength")
+    charts = films.select("film_id", each_taste).where("strength > 0").unionByName(popular)
+    tastes = customers.select("customer_id", each_taste).where("strength > 0").drop("strength")
     return recommend_unseen(
         tastes.unionByName(tagged(customers.select("customer_id"), factor=POPULARITY)),
         materialize(charts, "taste_charts"),
@@ -114,7 +114,7 @@ def learned_similar_films(spark: SparkSession, source: str, output: str | None =
     viewed = materialize(facts.viewed_pairs(Campaign(sources).rented()), "viewed")
     _, films = _train(viewed, nonnegative=False)
     eligible = films.where(F.col("audience") >= MIN_CUSTOMERS).selectExpr("film_id AS item", "factors")
-    neighbours = nearest_neighbours(materialize(eligible, "eligible_films"), SIMILAR_FILMS)
+    neighbours = nearest_neighbours(eligible, SIMILAR_FILMS)
     pairs = store["similar_films"].replace(
         neighbours.withColumnsRenamed({"item": "film_id", "other_item": "other_film_id"})
     )

@@ -1,133 +1,106 @@
-"""Learning a short vector for each node of a two-sided graph, and comparing such vectors."""
+"""Learning a short vector for each node of a two-sided graph, by alternating least squares.
 
+The dot product of two vectors says how well a member and a group suit each other (Hu et al.,
+"Collaborative Filtering for Implicit Feedback Datasets"). A node's vector solves equations that are
+sums over its links. A hub's sums are taken in shards, by several tasks, and added up before it is
+solved, so the model is the same however the work is divided.
+"""
+
+from collections.abc import Callable, Iterator
 from functools import partial
-from math import ceil
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.recommendation import ALS
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.operators.batches import Batches, Columns, lists, map_batches, map_groups, run_heads
 from matinee.operators.graph import shard_hubs
-from matinee.operators.ranking import running_counts, top_ranks
-from matinee.session import in_parallel, rows_per_task, task_count
-from matinee.sources.scratch import materialize
+from matinee.session import rows_per_task
+from matinee.sources.scratch import Passes
 
 RANK = 16
-SEED = 7
+PASSES = 6
+CONFIDENCE = 5.0
+REGULARIZATION = 1.0
+NONNEGATIVE_SWEEPS = 20
 
-SORT_ORDERS = 4
-SIGNATURE_BITS = 24
-BLOCK_SIZE = 512
+_VECTORS = "node bigint, factors array<double>"
+_SHARDS = f"{_VECTORS}, sums array<double>"
 
+Solver = Callable[[np.ndarray], np.ndarray]
 
-def factorize(links: DataFrame, *, nonnegative: bool) -> tuple[DataFrame, DataFrame]:
-    """Vectors of `factors` for the members and for the groups of stored, distinct links.
-
-    The dot product of two vectors says how well a member and a group suit each other (Hu et al.,
-    "Collaborative Filtering for Implicit Feedback Datasets"). ALS holds all links of a node in
-    one task, so a hub is trained as several shards whose vectors are added up. It also numbers
-    nodes with 32 bits, which allows about two billion on each side, whatever their ids.
-    """
-    spark, sides = links.sparkSession, ("member", "group")
-    if links.isEmpty():
-        no_factors = F.lit(None).cast("array<double>").alias("factors")
-        return links.select("member", no_factors), links.select("group", no_factors)
 
+def factorize(links: DataFrame, *, nonnegative: bool) -> tuple[DataFrame, DataFrame]:
+    """Vectors of `factors` for the members and for the groups of stored, distinct links."""
+    spark = links.sparkSession
     edges = shard_hubs(links, rows_per_task(spark))
-    members, groups = in_parallel(spark, *(partial(_number_shards, edges, side) for side in sides))
-    ratings = (
-        edges.join(members.withColumnRenamed("id", "user"), ["member", "member_shard"])
-        .join(groups.withColumnRenamed("id", "item"), ["group", "group_shard"])
-        .select("user", "item", F.lit(1.0).alias("rating"))
-    )
-    model = ALS(
-        rank=RANK,
-        maxIter=6,
-        regParam=1.0,
-        alpha=5.0,
-        implicitPrefs=True,
-        nonnegative=nonnegative,
-        numUserBlocks=task_count(spark),
-        numItemBlocks=task_count(spark),
-        seed=SEED,
-    ).fit(ratings)
-
-    total = F.array(*(F.expr(f"sum(features[{k}])") for k in range(RANK))).alias("factors")
-    return (
-        members.join(model.userFactors, "id").groupBy("member").agg(total),
-        groups.join(model.itemFactors, "id").groupBy("group").agg(total),
-    )
-
-
-def _number_shards(edges: DataFrame, side: str) -> DataFrame:
-    shards = edges.select(side, f"{side}_shard").distinct()
-    return materialize(running_counts(shards, [], shards.columns, id=F.row_number()), "node_numbers")
+    passes = {side: Passes(spark, f"{side}_factors") for side in ("member", "group")}
+    noise = [F.xxhash64(F.lit(factor), "group") / (2.0**63 * RANK**0.5) for factor in range(RANK)]
+    start = F.array(*(map(F.abs, noise) if nonnegative else noise))
+    vectors = {"group": links.select("group").distinct().withColumn("factors", start)}
+    for side, other in [("member", "group"), ("group", "member")] * PASSES:
+        solve = partial(_solve, gram=_gram_matrix(vectors[other]), nonnegative=nonnegative)
+        neighbours = edges.join(vectors[other], other).selectExpr(
+            f"`{side}` AS node", f"{side}_shard AS shard", f"{side}_degree AS degree", "factors"
+        )
+        shards = map_groups(neighbours, ["node", "shard"], partial(_sum_shards, solve=solve), _SHARDS)
+        solved = map_groups(shards, ["node"], partial(_finish_hubs, solve=solve), _VECTORS)
+        vectors[side] = passes[side].store(solved.withColumnRenamed("node", side))
+    return vectors["member"], vectors["group"]
 
 
 def dot(left: str, right: str) -> Column:
     return F.expr(" + ".join(f"{left}[{k}] * {right}[{k}]" for k in range(RANK)))
 
 
-def strongest_factors(count: int) -> Column:
-    """Generator: the `factor` number and `strength` of a row's `count` largest factors."""
-    numbered = "transform(factors, (strength, factor) -> struct(strength, factor))"
-    return F.expr(f"inline(slice(sort_array({numbered}, false), 1, {count}))")
-
-
-def nearest_neighbours(vectors: DataFrame, limit: int) -> DataFrame:
-    """For each `item` of a stored table, `limit` others whose `factors` point a similar way.
-
-    Items are sorted by the sides they take of random hyperplanes, which brings small angles
-    together (Charikar, "Similarity Estimation Techniques from Rounding Algorithms"), and compared
-    within even blocks of that order. Blocks have a fixed size even where all vectors are equal,
-    so the work is linear. Several orders make up for neighbours that one of them separates.
-
-    Returns:
-        item, neighbour_rank, other_item and their cosine as similarity.
-    """
-    item_count = vectors.count()
-    blocks = max(1, ceil(item_count / BLOCK_SIZE))
-    planes = np.random.default_rng(SEED).normal(size=(min(SORT_ORDERS, blocks), RANK, SIGNATURE_BITS))
-    # Centred planes also divide vectors that have no negative part.
-    planes -= planes.mean(axis=1, keepdims=True)
-
-    @F.pandas_udf("array<bigint>")
-    def signatures(factors: pd.Series) -> pd.Series:
-        sides = np.stack(factors) @ planes > 0
-        return pd.Series(list((sides @ (1 << np.arange(SIGNATURE_BITS))).T))
-
-    def closest(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("item")
-        items, directions = block["item"].to_numpy(), np.stack(block["factors"])
-        directions /= np.maximum(np.linalg.norm(directions, axis=1, keepdims=True), 1e-12)
-        cosines = directions @ directions.T
-        np.fill_diagonal(cosines, -np.inf)
-        best = np.argsort(-cosines, axis=1, kind="stable")[:, : min(limit, len(items) - 1)]
-        return pd.DataFrame(
-            {
-                "item": np.repeat(items, best.shape[1]),
-                "other_item": items[best].ravel(),
-                "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
-            }
-        )
-
-    signed = vectors.select("*", F.posexplode(signatures("factors")).alias("order_no", "signature"))
-    placed = running_counts(
-        signed,
-        ["order_no"],
-        ["signature", "item"],
-        row_count=item_count * len(planes),
-        position=F.row_number(),
-    )
-    block_no = F.floor((F.col("position") - 0.5) * (blocks / max(item_count, 1)))
-    pairs = (
-        placed.select("order_no", block_no.alias("block_no"), "item", "factors")
-        .groupBy("order_no", "block_no")
-        .applyInPandas(closest, "item bigint, other_item bigint, similarity double")
-        .groupBy("item", "other_item")
-        .agg(F.max("similarity").alias("similarity"))
-    )
-    best = top_ranks(pairs, ["item"], [F.desc("similarity"), "other_item"], limit, "neighbour_rank")
-    return best.select("item", "neighbour_rank", "other_item", "similarity")
+def as_matrix(vectors: pa.ListArray, width: int = RANK) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(-1, width)
+
+
+def _gram_matrix(vectors: DataFrame) -> np.ndarray:
+    """The sum of each vector's outer product, which stands for all the links that do not exist."""
+
+    def add_up(batches: Batches) -> Iterator[Columns]:
+        total = np.zeros((RANK, RANK))
+        for batch in batches:
+            matrix = as_matrix(batch["factors"])
+            total += matrix.T @ matrix
+        yield np.arange(RANK**2), total.ravel()
+
+    cells = map_batches(vectors.select("factors"), add_up, "cell bigint, value double")
+    totals = dict(cells.groupBy("cell").sum("value").collect())
+    return np.reshape([totals.get(cell, 0.0) for cell in range(RANK**2)], (RANK, RANK))
+
+
+def _sum_shards(links: pa.RecordBatch, solve: Solver) -> Columns:
+    """For each shard the node's `factors` if it has all the node's links, or else its `sums`."""
+    node = links["node"].to_numpy()
+    first = np.flatnonzero(run_heads(node, links["shard"].to_numpy()))
+    # With a 1 appended, the outer products also hold the sum of the vectors and their number.
+    neighbours = np.split(np.pad(as_matrix(links["factors"]), [(0, 0), (0, 1)], constant_values=1), first[1:])
+    sums = np.array([vectors.T @ vectors for vectors in neighbours])
+    whole = sums[:, RANK, RANK] == links["degree"].to_numpy()[first]
+    factors = lists(solve(sums[whole]).ravel(), whole * RANK)
+    return node[first], factors, lists(sums[~whole].ravel(), ~whole * (RANK + 1) ** 2)
+
+
+def _finish_hubs(shards: pa.RecordBatch, solve: Solver) -> Columns:
+    node, whole = shards["node"].to_numpy(), shards["sums"].value_lengths().to_numpy() == 0
+    hubs, first = np.unique(node[~whole], return_index=True)
+    sums = np.add.reduceat(as_matrix(shards["sums"], (RANK + 1) ** 2), first).reshape(-1, RANK + 1, RANK + 1)
+    factors = np.concatenate([as_matrix(shards["factors"]), solve(sums)])
+    return np.concatenate([node[whole], hubs]), lists(factors.ravel(), [RANK] * len(factors))
+
+
+def _solve(sums: np.ndarray, gram: np.ndarray, nonnegative: bool) -> np.ndarray:
+    """Each node's vector from its summed equations; one that may not be negative by coordinate descent."""
+    ridge = REGULARIZATION * sums[:, RANK:, RANK:] * np.eye(RANK)
+    left, right = gram + CONFIDENCE * sums[:, :RANK, :RANK] + ridge, (1 + CONFIDENCE) * sums[:, RANK, :RANK]
+    if not nonnegative or not len(sums):
+        return np.linalg.solve(left, right[..., None])[..., 0]
+    factors = np.zeros_like(right)
+    for factor in [*range(RANK)] * NONNEGATIVE_SWEEPS:
+        shortfall = right[:, factor] - np.einsum("nk,nk->n", left[:, factor], factors)
+        factors[:, factor] = np.maximum(factors[:, factor] + shortfall / left[:, factor, factor], 0)
+    return factors

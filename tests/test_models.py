@@ -69,7 +69,14 @@ def test_learned_lists_beat_the_popularity_chart(spark, medium, output):
     assert reported == [("baseline", *quality(baseline)), ("model", *quality(lists))]
     assert quality(lists)[1] >= quality(baseline)[1]
     assert quality(lists)[2] >= 2 * quality(baseline)[2]
-    assert store["customer_factors"].read().count() == len(past)
+
+    tastes = dict(rows(store["customer_factors"].read()))
+    films, appeal, audiences = map(np.array, zip(*rows(store["film_factors"].read())))
+    recalled = 0
+    for customer, seen in past.items():
+        best_first = films[np.argsort(-(appeal @ tastes[customer] + audiences / len(past)), kind="stable")]
+        recalled += len(set(islice((f for f in best_first if f not in seen), 10)) & set(lists[customer]))
+    assert len(tastes) == len(past) and recalled >= 0.99 * sum(map(len, lists.values()))
 
 
 def test_learned_lists_are_whole_when_hubs_are_sharded(spark, untidy, configure):
