@@ -10,6 +10,7 @@ from matinee.jobs import (
     audits,
     campaign,
     estimates,
+    exports,
     ingest,
     mailing,
     merges,
@@ -28,7 +29,7 @@ from matinee.streaming import insights, intake
 from matinee.streaming.feed import Feed
 
 _MODULES = (
-    *(ingest, profiling, campaign, stages, questions, mailing, merges, audits, reports),
+    *(ingest, profiling, campaign, stages, questions, mailing, merges, audits, reports, exports),
     *(recommendations, network, estimates, tastes, segments, lapse, categorizer, intake, insights),
 )
 JOBS: dict[str, Callable[..., DataFrame]] = {

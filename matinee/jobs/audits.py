@@ -49,14 +49,9 @@ def dropouts(build: Campaign) -> DataFrame:
 def dialect_differences(spark: SparkSession, source: str) -> DataFrame:
     """For each campaign column, how many customers would read something else in the other dialect."""
     postgres = Campaign(Sources(spark, source))
-    shared = postgres.share([postgres.rented, *postgres.catalogue_stages()])
-    shared |= postgres.share(
-        [
-            postgres.category_counts,
-            postgres.film_counts,
-            postgres.actor_counts,
-            postgres.actor_film_counts,
-        ]
+    postgres.keep_inputs()
+    shared = postgres.share(
+        [*postgres.input_stages(), postgres.category_counts, postgres.film_counts, postgres.actor_film_counts]
     )
     tsql = Campaign(postgres.sources, TSQL, kept=shared)
     tables = in_parallel(spark, postgres.final_data_asset, tsql.final_data_asset)

@@ -66,6 +66,8 @@ BUILD_STEPS = (
     ),
 )
 BUILD_STAGES = tuple(name for step in BUILD_STEPS for name in step)
+# What a resumable build also stores, so that a later run does not go back to the rentals.
+BUILD_SUPPORT = ("rented", "viewings", "film_categories", "category_ranks")
 
 
 def category_insights(
@@ -118,7 +120,7 @@ def final_data_asset(
     sources = Sources(spark, source)
     write = _publisher(Store(spark, output), CAMPAIGN_TABLES, build=uuid4().hex, dialect=dialect.name)
     build = Campaign(sources, dialect, brand, write)
-    _prepare_inputs(build)
+    in_parallel(spark, partial(sources.check_required, CAMPAIGN_SOURCES.values()), build.keep_inputs)
     build.keep(*(getattr(build, name) for name in CAMPAIGN_TABLES))
     return build.final_data_asset()
 
@@ -159,11 +161,17 @@ def campaign_build(
     sources, store = Sources(spark, source), Store(spark, output)
     inputs = _fingerprint(sources, dialect, brand)
     wanted = BUILD_STAGES[:stop_after]
-    reused = {name: store[name].read() for name in wanted if store[name].tags() == {"inputs": inputs}}
-
-    build = Campaign(sources, dialect, brand, _publisher(store, wanted, inputs=inputs), reused)
-    if len(reused) < len(wanted):
-        _prepare_inputs(build)
+    stored = (*wanted, *BUILD_SUPPORT)
+    reused = {name: store[name].read() for name in stored if store[name].tags() == {"inputs": inputs}}
+
+    build = Campaign(sources, dialect, brand, _publisher(store, stored, inputs=inputs), reused)
+    missing = set(wanted) - set(reused)
+    if missing and not reused:
+        sources.check_required(CAMPAIGN_SOURCES.values())
+    if missing & set(BUILD_STEPS[-1]):
+        build.keep_inputs()
+    elif missing:
+        build.keep_inputs(build.film_categories)
     for step in BUILD_STEPS:
         build.keep(*(getattr(build, name) for name in step if name in wanted))
 
@@ -182,14 +190,6 @@ def campaign_build_restart(spark: SparkSession, source: str, output: str | None
     return campaign_build(spark, source, output)
 
 
-def _prepare_inputs(build: Campaign) -> None:
-    in_parallel(
-        build.sources.spark,
-        partial(build.sources.check_required, CAMPAIGN_SOURCES.values()),
-        build.keep_inputs,
-    )
-
-
 def _publisher(store: Store, tables: Collection[str], **tags: str) -> StageWriter:
     """Publish the stages named in `tables`; other kept stages go to scratch space."""
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.parsing import parse_utc_time
-from matinee.plans.facts import category_facts
+from matinee.plans.campaign import Campaign
 from matinee.sources import layouts
 from matinee.sources.csv_delivery import Delivery, check_files, check_lines
 from matinee.sources.json_delivery import parse_objects, read_json_files, value_of_kind
@@ -78,7 +78,7 @@ def staff_json_import(spark: SparkSession, source: str, output: str | None = Non
     A value of the wrong kind becomes null. Passwords are never decoded, and no body is kept.
     """
     sources = Sources(spark, source)
-    files = sources.spread("staff_json") if "staff_json" in sources else read_json_files(spark, source)
+    files = sources["staff_json"] if "staff_json" in sources else read_json_files(spark, source)
     people = parse_objects(F.col("body"), [*_STAFF_VALUES, "last_update", "picture"])
     typed = F.transform(
         people,
@@ -103,7 +103,7 @@ def typed_stage_insert(spark: SparkSession, source: str, output: str | None = No
     A fact with a longer text is quarantined, never cut. Returns a row per refused film and title.
     """
     layout = layouts.NARROW_RENTAL_FACTS
-    facts = layout.conform(category_facts(Sources(spark, source)))
+    facts = layout.conform(Campaign(Sources(spark, source)).complete_joint_dataset())
     _, refused = Store(spark, output).publish(
         narrow_rental_facts=facts.where(~exceeds_width(layout)),
         narrow_rental_facts_quarantine=facts.where(exceeds_width(layout)),
@@ -115,7 +115,7 @@ def typed_stage_insert(spark: SparkSession, source: str, output: str | None = No
 def read_delivery(sources: Sources, tables: Collection[Layout]) -> Delivery:
     """Check the CSV records for `tables`, from the line archive if there is one."""
     if "csv_line" in sources:
-        return check_lines(sources.spread("csv_line"), tables)
+        return check_lines(sources["csv_line"], tables)
     return check_files(sources.spark, sources.location.path, tables)
 
 

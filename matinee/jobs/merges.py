@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.jobs.ingest import read_delivery
-from matinee.operators.joins import rows_with_keys
 from matinee.operators.merge import compare_groups, newer_rows, newest_rows
 from matinee.operators.reshape import tagged
 from matinee.plans import facts
@@ -31,6 +30,10 @@ __all__ = ["rental_delivery_upsert", "category_counts_incremental", "campaign_re
 DEFAULT_BATCH_STARTS = ("2024-07-01", "2024-10-01")
 
 
+class ChangedHistoryError(ValueError):
+    """Rentals were added, changed or removed in a period that has been merged already."""
+
+
 def rental_delivery_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge delivered rental records into `current_rental`, which has one row per rental.
 
@@ -69,36 +72,46 @@ def category_counts_incremental(
 ) -> DataFrame:
     """Keep the counts per customer and category current by merging rentals batch by batch.
 
-    Batches that the stored table already holds are skipped, so a stopped run simply continues.
+    Each commit records the latest `last_update` that it holds, and only later rows are merged. So a
+    run may be stopped, repeated, or given new rentals and other `batch_starts`. If the rows up to
+    that mark are no longer those that were merged, the job raises ChangedHistoryError.
     """
     build, table = Campaign(Sources(spark, source)), Store(spark, output)["running_category_counts"]
+    rental = build.sources["rental"]
+    if table.exists() and _progress(rental.where(_is_merged(table))) != table.tags():
+        raise ChangedHistoryError(
+            f"the rentals up to {table.tags()['merged_until']} have changed; build into a new output"
+        )
     copies, links = build.keep(build.copies, build.film_categories)
     for number, belongs in enumerate(_batch_conditions(batch_starts), start=1):
-        rented = facts.rented_films(build.sources["rental"].where(belongs), copies)
-        merge_category_counts(table, rented, links, number)
+        batch, before = rental.where(belongs & ~_is_merged(table)), table.tags()
+        after = _progress(batch, **before)
+        if after != before:
+            _merge_category_counts(table, facts.rented_films(batch, copies), links, number, after)
     return table.read()
 
 
-def merge_category_counts(table: Table, rented: DataFrame, links: DataFrame, batch: int) -> None:
-    """Add one numbered batch of rented films to `table`, unless it was added before."""
-    merged = table.tags().get("batches", [])
-    if batch in merged:
-        return
+def _is_merged(table: Table) -> Column:
+    if not table.exists():
+        return F.lit(False)
+    updated, mark = F.col("last_update"), table.tags()["merged_until"]
+    return updated.isNull() | (updated <= moment(mark)) if mark else updated.isNull()
+
+
+def _progress(rentals: DataFrame, merged_until: str | None = None, checksum: int = 0) -> dict:
+    """The given progress after these later rentals too. The checksum adds up over any division."""
+    hashed = F.xxhash64("customer_id", "inventory_id", "rental_date").cast("decimal(28, 0)")
+    latest, added = rentals.agg(F.max("last_update").cast("string"), F.sum(hashed)).first()
+    return {"merged_until": latest or merged_until, "checksum": checksum + int(added or 0)}
+
+
+def _merge_category_counts(table: Table, rented: DataFrame, links: DataFrame, batch: int, tags: dict) -> None:
     key = ["customer_id", "category_name"]
-    counts = facts.count_facts(rented, links, key).withColumn("last_batch", F.lit(batch))
-    if merged:
+    counts = facts.count_facts(rented, links, key)
+    if table.exists():
         added = materialize(counts, "batch_counts")
-        counts = (
-            rows_with_keys(table.read(), added, key)
-            .unionByName(added)
-            .groupBy(*key)
-            .agg(
-                F.sum("rental_count").alias("rental_count"),
-                F.max("recent_rental_date").alias("recent_rental_date"),
-                F.max("last_batch").alias("last_batch"),
-            )
-        )
-    table.upsert(counts, key, tags={"batches": [*merged, batch]})
+        counts = facts.total_facts(added.unionByName(table.matching(added, key).drop("last_batch")), key)
+    table.upsert(counts.withColumn("last_batch", F.lit(batch)), key, tags=tags)
 
 
 def _batch_conditions(starts: Sequence[str]) -> list[Column]:

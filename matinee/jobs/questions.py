@@ -1,4 +1,8 @@
-"""The business questions as jobs: each on its own, or all from one published build."""
+"""The business questions as jobs: each on its own, or all from one published build.
+
+A single question reads the build that `final_data_asset` published at `source`, if there is one, and
+otherwise computes what it needs from the source tables there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,75 +57,89 @@ def answer_questions(spark: SparkSession, source: str, output: str | None = None
     return Store(spark, output)["campaign_answers"].replace(in_order)
 
 
-def most_recommended_title(spark: SparkSession, source: str) -> DataFrame:
+def most_recommended_title(spark: SparkSession, source: str, *, dialect: Dialect | None = None) -> DataFrame:
     """Which title is recommended most often, by category and by actor together?"""
-    return questions.most_recommended_title(_build(spark, source))
+    return questions.most_recommended_title(_build(spark, source, dialect))
 
 
-def campaign_customers(spark: SparkSession, source: str) -> DataFrame:
+def campaign_customers(spark: SparkSession, source: str, *, dialect: Dialect | None = None) -> DataFrame:
     """How many customers get an email?"""
-    return questions.campaign_customers(_build(spark, source))
+    return questions.campaign_customers(_build(spark, source, dialect))
 
 
-def catalogue_coverage(spark: SparkSession, source: str) -> DataFrame:
+def catalogue_coverage(spark: SparkSession, source: str, *, dialect: Dialect | None = None) -> DataFrame:
     """What percentage of the catalogue do the recommended titles cover?"""
-    return questions.catalogue_coverage(_build(spark, source))
+    return questions.catalogue_coverage(_build(spark, source, dialect))
 
 
-def most_common_first_category(spark: SparkSession, source: str) -> DataFrame:
+def most_common_first_category(
+    spark: SparkSession, source: str, *, dialect: Dialect | None = None
+) -> DataFrame:
     """Which category comes first for the most customers?"""
-    return questions.most_common_first_category(_build(spark, source))
+    return questions.most_common_first_category(_build(spark, source, dialect))
 
 
-def fourth_first_category(spark: SparkSession, source: str) -> DataFrame:
+def fourth_first_category(spark: SparkSession, source: str, *, dialect: Dialect | None = None) -> DataFrame:
     """Which first category is the fourth most common? Ties can give several or none."""
-    return questions.fourth_first_category(_build(spark, source))
+    return questions.fourth_first_category(_build(spark, source, dialect))
 
 
-def average_percentile(spark: SparkSession, source: str) -> DataFrame:
+def average_percentile(spark: SparkSession, source: str, *, dialect: Dialect | None = None) -> DataFrame:
     """What is the customers' mean percentile in their first category?"""
-    return questions.average_percentile(_build(spark, source))
+    return questions.average_percentile(_build(spark, source, dialect))
 
 
-def best_percentiles(spark: SparkSession, source: str) -> DataFrame:
+def best_percentiles(spark: SparkSession, source: str, *, dialect: Dialect | None = None) -> DataFrame:
     """How often do the five best percentiles occur, and how far along the scale do they lie?"""
-    return questions.best_percentiles(_build(spark, source))
+    return questions.best_percentiles(_build(spark, source, dialect))
 
 
-def median_second_share(spark: SparkSession, source: str) -> DataFrame:
+def median_second_share(spark: SparkSession, source: str, *, dialect: Dialect | None = None) -> DataFrame:
     """What is the median share of a history that the second category makes up?"""
-    return questions.median_second_share(_build(spark, source))
+    return questions.median_second_share(_build(spark, source, dialect))
 
 
-def favourite_actor_p80(spark: SparkSession, source: str) -> DataFrame:
+def favourite_actor_p80(spark: SparkSession, source: str, *, dialect: Dialect | None = None) -> DataFrame:
     """What is the 80th percentile of the customers' rentals of their favourite actor?"""
-    return questions.favourite_actor_p80(_build(spark, source))
+    return questions.favourite_actor_p80(_build(spark, source, dialect))
 
 
-def average_films_watched(spark: SparkSession, source: str) -> DataFrame:
+def average_films_watched(spark: SparkSession, source: str, *, dialect: Dialect | None = None) -> DataFrame:
     """How many films has a customer watched on average?"""
-    return questions.average_films_watched(_build(spark, source))
+    return questions.average_films_watched(_build(spark, source, dialect))
 
 
-def most_common_category_pair(spark: SparkSession, source: str) -> DataFrame:
+def most_common_category_pair(
+    spark: SparkSession, source: str, *, dialect: Dialect | None = None
+) -> DataFrame:
     """Which first and second category, in that order, do the most campaign rows have?"""
-    return questions.most_common_category_pair(_build(spark, source))
+    return questions.most_common_category_pair(_build(spark, source, dialect))
 
 
-def most_watched_favourite(spark: SparkSession, source: str) -> DataFrame:
+def most_watched_favourite(spark: SparkSession, source: str, *, dialect: Dialect | None = None) -> DataFrame:
     """Which actor name has the most rentals as somebody's favourite? Namesakes add up."""
-    return questions.most_watched_favourite(_build(spark, source))
+    return questions.most_watched_favourite(_build(spark, source, dialect))
 
 
-def average_favourite_rentals(spark: SparkSession, source: str) -> DataFrame:
+def average_favourite_rentals(
+    spark: SparkSession, source: str, *, dialect: Dialect | None = None
+) -> DataFrame:
     """How many rentals of their favourite actor do customers have on average?"""
-    return questions.average_favourite_rentals(_build(spark, source))
+    return questions.average_favourite_rentals(_build(spark, source, dialect))
 
 
-def most_common_mirrored_pair(spark: SparkSession, source: str) -> DataFrame:
+def most_common_mirrored_pair(
+    spark: SparkSession, source: str, *, dialect: Dialect | None = None
+) -> DataFrame:
     """Which two top categories, in either order, do the most campaign rows have?"""
-    return questions.most_common_mirrored_pair(_build(spark, source))
+    return questions.most_common_mirrored_pair(_build(spark, source, dialect))
 
 
-def _build(spark: SparkSession, source: str) -> Campaign:
-    return Campaign(Sources(spark, source))
+def _build(spark: SparkSession, source: str, dialect: Dialect | None) -> Campaign:
+    store = Store(spark, source)
+    if not store["final_data_asset"].exists():
+        return Campaign(Sources(spark, source), dialect or POSTGRES)
+    build = published_campaign(store)
+    if dialect not in (None, build.dialect):
+        raise ValueError(f"the campaign at {source} was built in the {build.dialect.name} dialect")
+    return build

@@ -12,7 +12,7 @@ from matinee.operators.joins import join_summary, star_join
 from matinee.operators.ranking import top_ranks
 from matinee.operators.recommend import recommend_unseen
 from matinee.operators.reshape import tagged
-from matinee.operators.skew import aggregate_together, hot_keys
+from matinee.operators.skew import large_keys, leading_totals, with_shares
 from matinee.plans import facts
 from matinee.plans.campaign import Campaign
 from matinee.plans.categories import RECOMMENDATIONS, TOP_CATEGORIES, most_rented_films_first
@@ -39,7 +39,7 @@ def fallback_recommendations(spark: SparkSession, source: str) -> DataFrame:
     return recommend_unseen(
         dropouts(build).select("customer_id"),
         materialize(build.film_counts().drop("category_name").distinct(), "film_chart"),
-        build.rented().select("customer_id", "film_id"),
+        build.viewings().select("customer_id", "film_id"),
         list_key=[],
         order=most_rented_films_first(),
         rank_within=["customer_id"],
@@ -61,9 +61,9 @@ def home_store_recommendations(spark: SparkSession, source: str) -> DataFrame:
     homes = top_ranks(visits, ["customer_id"], [F.desc("rental_count"), "store_id"], 1, "store_rank")
     firsts = top.where("category_rank = 1").withColumnRenamed("rental_count", "max_skipped")
     offers = recommend_unseen(
-        firsts.join(homes.select("customer_id", "store_id"), "customer_id"),
+        materialize(firsts.join(homes.select("customer_id", "store_id"), "customer_id"), "home_shelves"),
         shelves,
-        rented.select("customer_id", "film_id"),
+        facts.viewed_pairs(rented),
         list_key=["store_id", "category_name"],
         order=most_rented_films_first(),
         rank_within=["customer_id"],
@@ -87,18 +87,19 @@ def also_rented_recommendations(spark: SparkSession, source: str) -> DataFrame:
     (rented,) = build.keep(build.rented)
     partners = _partner_films(rented).select("film_id", "other_film_id", "pair_visits")
     viewed = materialize(facts.viewed_pairs(rented), "viewed")
-    suggested = viewed.join(materialize(partners, "partner_films"), "film_id").selectExpr(
-        "customer_id", "other_film_id AS film_id", "pair_visits", "false AS seen"
+    dealt = with_shares(viewed, large_keys(viewed, "customer_id"), "customer_id", by="film_id")
+    suggested = dealt.join(materialize(partners, "partner_films"), "film_id").selectExpr(
+        "customer_id", "share", "other_film_id AS film_id", "pair_visits AS score", "false AS seen"
     )
-    scores = aggregate_together(
-        suggested.unionByName(tagged(viewed, pair_visits=0, seen=True)),
-        viewed.columns,
-        hot_keys(rented, "customer_id"),
-        F.sum("pair_visits").alias("score"),
-        F.bool_or("seen").alias("seen"),
+    best = leading_totals(
+        suggested.unionByName(tagged(dealt, score=0, seen=True)),
+        "customer_id",
+        "film_id",
+        {"score": F.sum, "seen": F.bool_or},
+        ["seen", F.desc("score"), "film_id"],
+        RECOMMENDATIONS,
     )
-    unseen = scores.where("NOT seen").drop("seen")
-    return top_ranks(unseen, ["customer_id"], [F.desc("score"), "film_id"], RECOMMENDATIONS, "reco_rank")
+    return best.where("NOT seen").drop("seen").withColumnRenamed("rank", "reco_rank")
 
 
 def _partner_films(rented: DataFrame) -> DataFrame:
@@ -149,9 +150,9 @@ def retail_brand_recommendations(spark: SparkSession, source: str) -> DataFrame:
     top = top_ranks(brands, ["o_custkey"], most_bought_first, TOP_CATEGORIES, "brand_rank")
     popularity = purchases.groupBy("p_partkey").agg(F.count("*").alias("purchase_count"))
     return recommend_unseen(
-        top.selectExpr("o_custkey", "p_brand", "brand_rank", "bought AS max_skipped"),
+        materialize(top.selectExpr("o_custkey", "p_brand", "brand_rank", "bought AS max_skipped"), "brands"),
         materialize(parts.join(popularity, "p_partkey"), "part_chart"),
-        purchases.select("o_custkey", "p_partkey"),
+        purchases.select("o_custkey", "p_partkey").distinct(),
         list_key=["p_brand"],
         order=[F.desc("purchase_count"), F.asc_nulls_last("p_name"), "p_partkey"],
         rank_within=["o_custkey", "brand_rank"],

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.sets import set_fingerprint
-from matinee.operators.joins import join_summary
+from matinee.operators.joins import join_summary, pairs_in_blocks
 from matinee.operators.ranking import top_ranks
 from matinee.operators.reshape import prefixed
 from matinee.sources.scratch import materialize
 
 SMALL_BASKET = 32
-KINDS_PER_SALT = 16
+KINDS_PER_BLOCK = 64
 
 
 def frequent_partners(
@@ -31,17 +31,20 @@ def frequent_partners(
         item, other_item, pair_rank, shared, confidence and lift. Ties go to the smaller item.
     """
     sizes = members.groupBy(*basket).agg(F.count("*").alias("size"))
+    support = members.groupBy("item").agg(F.count("*").alias("baskets"))
     basket_count, largest = sizes.agg(F.count("*"), F.max("size")).first()
     if (largest or 0) <= SMALL_BASKET:
         pairs = _small_basket_pairs(members, basket)
     else:
         large = materialize(sizes.where(F.col("size") > SMALL_BASKET), "large_baskets")
         pairs = _small_basket_pairs(members.join(large, list(basket), "left_anti"), basket)
-        pairs = _add_large_baskets(pairs, members.join(large, list(basket), "left_semi"), basket, limit)
+        # An item in too few baskets is in no frequent pair, which often empties most of a large basket.
+        in_large = members.join(large, list(basket), "left_semi")
+        in_large = join_summary(in_large, support.where(F.col("baskets") >= min_shared), "item", "left_semi")
+        pairs = _add_large_baskets(pairs, in_large, basket, limit)
 
     frequent = pairs.where(F.col("shared") >= min_shared)
     best = top_ranks(frequent, ["item"], [F.desc("shared"), "other_item"], limit, "pair_rank")
-    support = members.groupBy("item").agg(F.count("*").alias("baskets"))
     confidence = F.col("shared") / F.col("baskets")
     return join_summary(best.join(support, "item"), prefixed(support, "other"), "other_item").select(
         "item",
@@ -75,8 +78,8 @@ def _add_large_baskets(
     a kind tie wherever no small basket speaks for them, so only its smallest few can win there.
     """
     kinds = materialize(members.groupBy("item").agg(set_fingerprint(*basket).alias("kind")), "kinds")
-    present = members.join(kinds, "item").select(*basket, "kind").distinct()
-    overlaps = materialize(_kind_overlaps(present, basket), "kind_overlaps")
+    present = members.join(kinds, "item").select(F.struct(*basket).alias("basket"), "kind").distinct()
+    overlaps = materialize(_kind_overlaps(materialize(present, "present_kinds")), "kind_overlaps")
 
     topped_up = (
         pairs.join(kinds, "item", "left")
@@ -95,10 +98,9 @@ def _add_large_baskets(
     return both.groupBy("item", "other_item").agg(F.max("shared").alias("shared"))
 
 
-def _kind_overlaps(present: DataFrame, basket: Sequence[str]) -> DataFrame:
-    """The `count` of baskets that two kinds share. A basket of many kinds takes many tasks."""
-    salts = present.groupBy(*basket).agg(F.ceil(F.count("*") / KINDS_PER_SALT).alias("salts"))
-    sized = present.join(salts, list(basket))
-    dealt = sized.selectExpr(*basket, "kind", "pmod(hash(kind), salts) AS salt")
-    copied = sized.selectExpr(*basket, "kind AS other_kind", "explode(sequence(0, salts - 1)) AS salt")
-    return dealt.join(copied, [*basket, "salt"]).groupBy("kind", "other_kind").count()
+def _kind_overlaps(present: DataFrame) -> DataFrame:
+    """The `count` of baskets that two kinds share. Each pair is counted one way and then mirrored."""
+    one_way = pairs_in_blocks(present, "basket", "kind", KINDS_PER_BLOCK).groupBy("kind", "other_kind").count()
+    mirrored = "inline(array((kind, other_kind), (other_kind AS kind, kind AS other_kind)))"
+    own = present.selectExpr("kind", "kind AS other_kind", "kind.size AS count").distinct()
+    return one_way.selectExpr(mirrored, "count").union(own)

@@ -3,16 +3,19 @@
 No join here forces a broadcast: Spark broadcasts a side when its measured size allows, and
 otherwise shuffles. In a shuffled join, adaptive execution splits a hot key over many tasks, as
 long as the join does not share its partitioning with an aggregate before or after it.
-`detached` and `join_summary` see to that. `salted_join` splits hot keys by hand, for stateful
-streams, where adaptive execution is off.
+`detached` and `join_summary` see to that.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.session import task_count
+from matinee.operators.reshape import prefixed
+
+KEY_RANGES = 32
 
 
 def star_join(facts: DataFrame, *dimensions: tuple[DataFrame, str]) -> DataFrame:
@@ -32,17 +35,38 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     return rows.join(detached(summary, key), key, how)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, *key: str, hot: Sequence = ()) -> DataFrame:
-    """Inner-join, dealing the rows of the `hot` values of the first key column over all tasks.
+def pairs_in_blocks(rows: DataFrame, group: str, member: str, block_size: int) -> DataFrame:
+    """Every two rows of one `group`, once and in either order; the second's columns begin `other_`.
+
+    A group is dealt into blocks of about `block_size` rows and every two blocks meet under a key
+    of their own, so no task makes more than the square of that from one key. `rows` is a stored
+    table in which `member` differs within a group.
+    """
+    sizes = rows.groupBy(group).count().where("count > 1")
+    blocks = sizes.select(group, F.ceil(F.col("count") / block_size).alias("blocks"))
+    dealt = join_summary(rows, blocks, group).withColumn("block", F.pmod(F.xxhash64(member), "blocks"))
+    lower = dealt.withColumn("partner", F.expr("explode(sequence(block, blocks - 1))"))
+    upper = prefixed(dealt.withColumn("partner", F.expr("explode(sequence(0, block))")), "other")
+    meet = f"{group} = other_{group} AND block = other_partner AND partner = other_block"
+    pairs = lower.join(upper, F.expr(f"{meet} AND (block < other_block OR {member} < other_{member})"))
+    return pairs.select(*rows.columns, *prefixed(rows, "other").columns)
+
+
+def in_key_order(rows: DataFrame, *key: str) -> DataFrame:
+    """The rows as they should be stored for `key_ranges` to skip most of them."""
+    return rows.repartitionByRange(*key).sortWithinPartitions(*key)
+
+
+def key_ranges(rows: DataFrame, key: str) -> Column:
+    """A condition of at most KEY_RANGES ranges that every value of `key` in the rows meets.
 
-    Only the lookup rows of those values are copied. The result does not depend on `hot`.
+    It reaches a Parquet scan, which skips the row groups and pages that lie outside the ranges.
     """
-    if not hot:
-        return rows.join(lookup, list(key))
-    salts = F.when(F.col(key[0]).isin(*hot), task_count(lookup.sparkSession)).otherwise(1)
-    dealt = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
-    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*key, "salt"]).drop("salt")
+    ranges = rows.select(key).distinct().repartitionByRange(KEY_RANGES, key).groupBy(F.spark_partition_id())
+    bounds = ranges.agg(F.min(key), F.max(key), F.bool_or(F.isnull(key))).collect()
+    conditions = [F.col(key).between(low, high) for _, low, high, _ in bounds if low is not None]
+    conditions += [F.isnull(key) for *_, has_null in bounds if has_null]
+    return reduce(or_, conditions, F.lit(False))
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.ranking import Order, running_counts, top_ranks
-from matinee.session import task_count
+from matinee.session import SHUFFLE_PARTITIONS
+from matinee.sources.scratch import materialize
 
 FIRST_PAGE_SIZE = 16
+LANES_PER_TASK = 8
 
 
 def recommend_unseen(
@@ -32,8 +34,8 @@ def recommend_unseen(
             many items of that list the customer can have excluded at most, which saves more work.
         lists: a stored table with a row per entry, with the item and the columns of `order`.
             An item may have several entries, such as a film under two titles.
-        excluded: two columns, customer and item, named as in `interests` and `lists`. Pairs may
-            repeat. A null customer excludes nothing.
+        excluded: two columns, customer and item, named as in `interests` and `lists`. Pairs should
+            rarely repeat. A null customer excludes nothing.
         list_key: the columns that name a list; none if everybody follows the same one.
         order: the order of a list, best first.
         rank_within: the columns that the result is ranked within; lists sharing them are pooled.
@@ -43,30 +45,41 @@ def recommend_unseen(
         The columns of `interests` and `lists`, and `reco_rank`.
     """
     customer, item = excluded.columns
-    requests = _page_requests(interests, excluded, customer, limit)
-    unseen = (
-        requests.join(_paged_entries(lists, list_key, item, order, limit), [*list_key, "page"])
-        .where("position <= depth")
-        .drop("page", "position", "depth")
-        .join(excluded.distinct(), [customer, item], "left_anti")
-    )
-    return top_ranks(unseen, rank_within, order, limit, "reco_rank")
+    if "max_skipped" not in interests.columns:
+        histories = excluded.groupBy(customer).agg(F.count("*").alias("max_skipped"))
+        interests = materialize(interests.join(histories, customer, "left"), "interests")
+    offered = candidates(interests, lists, customer, item, list_key, order, limit)
+    return top_ranks(offered.join(excluded, [customer, item], "left_anti"), rank_within, order, limit, "reco_rank")
+
 
+def candidates(
+    interests: DataFrame,
+    lists: DataFrame,
+    customer: str,
+    item: str,
+    list_key: Sequence[str],
+    order: Order,
+    limit: int,
+) -> DataFrame:
+    """Each interest with the first `max_skipped` + `limit` positions of its list.
 
-def _page_requests(interests: DataFrame, excluded: DataFrame, customer: str, limit: int) -> DataFrame:
-    """Each interest with the `depth` to read its list to, once for every `page` on the way."""
-    histories = excluded.groupBy(customer).agg(F.count("*").alias("history"))
-    skipped = F.zeroifnull("history")
-    if "max_skipped" in interests.columns:
-        skipped = F.least(skipped, "max_skipped")
+    Nearly everybody reads the first page of a few lists. So the readers of a page are dealt into a
+    few lanes for every task, and each lane gets its own copy of the entries that it asks for.
+    """
+    lanes = LANES_PER_TASK * int(interests.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     requests = (
-        interests.join(histories, customer, "left")
-        .withColumn("depth", skipped + limit)
-        .drop("history", "max_skipped")
+        interests.withColumn("depth", F.zeroifnull("max_skipped") + limit)
+        .withColumn("lane", F.pmod(F.xxhash64(customer), F.lit(lanes)))
         .withColumn("page", F.explode(F.sequence(F.lit(0), _page_of("depth"))))
     )
-    # Requests are few bytes but much work, so their size alone would give them too few tasks.
-    return requests.repartition(task_count(interests.sparkSession), customer, "page")
+    page = [*list_key, "page"]
+    demand = requests.groupBy(*page, "lane").agg(F.max("depth").alias("deepest"))
+    copies = _paged_entries(lists, list_key, item, order, limit).join(demand, page).where("position <= deepest")
+    return (
+        requests.join(copies, [*page, "lane"])
+        .where("position <= depth")
+        .drop("max_skipped", "depth", "lane", "page", "position", "deepest")
+    )
 
 
 def _paged_entries(

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.sets import differing_bits, minhash_bands, parity_bits, set_fingerprint
-from matinee.operators.joins import detached, join_summary
+from matinee.operators.joins import join_summary, pairs_in_blocks
 from matinee.operators.ranking import running_counts
 from matinee.operators.reshape import prefixed
 from matinee.sources.scratch import materialize
 
-CROWDED_ITEM = 500
-BANDS = 32
-HASHES_PER_BAND = 4
+BANDS = 24
+HASHES_PER_BAND = 3
+SETS_PER_BLOCK = 256
 BITMAP_WORDS = 4
 
 
@@ -22,9 +22,9 @@ def similar_sets(members: DataFrame, *, threshold: Fraction, min_size: int) -> D
 
     Similar sets must share one of their rarest items (Xiao et al., "Efficient Similarity Joins
     for Near Duplicate Detection"), so sets meet only there, and items that everybody has bring
-    nobody together. Where even a set's rarest items are in more than CROWDED_ITEM sets, the crowd
-    is split by MinHash bands. Only that step can miss a pair: about one in a hundred at a
-    similarity of 3/5, fewer above. Equal sets are searched for once, and no set is ever collected.
+    nobody together. To meet they must also agree in a MinHash band. Only that step can miss a pair:
+    about one in three hundred at a similarity of 3/5, fewer above. A crowd that still agrees is
+    compared in blocks. Equal sets are searched for once, and no set is ever collected.
 
     Args:
         members: a stored table of distinct (owner, item) rows.
@@ -71,36 +71,30 @@ def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
     part, whole = threshold.as_integer_ratio()
     ordered = running_counts(items, ["set_id"], ["frequency", "item"], position=F.row_number())
     rarest = ordered.withColumn("rest", F.expr("size - position + 1"))
-    keys = _meeting_points(rarest.where(f"rest * {whole} >= size * {part}"), items)
+    points = _meeting_points(rarest.where(f"rest * {whole} >= size * {part}"), items)
 
     # Whichever shared item comes first, all the shared items lie in the `rest` from there on.
     both_sizes = F.col("size") + F.col("other_size")
     unshared = differing_bits(F.col("bits"), F.col("other_bits"), BITMAP_WORDS)
-    conditions = [
-        F.expr("item = other_item AND band = other_band"),
-        F.expr("size < other_size OR (size = other_size AND set_id < other_set_id)"),
-        F.least("rest", "other_rest") * (whole + part) >= both_sizes * part,
-        unshared * (whole + part) <= both_sizes * (whole - part),
-    ]
-    smaller = keys.where(f"rest * {whole + part} >= size * {2 * part}")
-    pairs = smaller.join(prefixed(keys, "other"), conditions)
-    return pairs.select("set_id", "other_set_id", both_sizes.alias("both_sizes")).distinct()
+    pairs = (
+        pairs_in_blocks(points, "point", "set_id", SETS_PER_BLOCK)
+        .where(F.least("rest", "other_rest") * (whole + part) >= both_sizes * part)
+        .where(unshared * (whole + part) <= both_sizes * (whole - part))
+    )
+    sets = F.expr("(size, set_id)"), F.expr("(other_size AS size, other_set_id AS set_id)")
+    return pairs.select(
+        F.least(*sets)["set_id"].alias("set_id"),
+        F.greatest(*sets)["set_id"].alias("other_set_id"),
+        both_sizes.alias("both_sizes"),
+    ).distinct()
 
 
 def _meeting_points(rarest: DataFrame, items: DataFrame) -> DataFrame:
-    """Give each row a `band`: 0 for an uncrowded item, else each of its set's MinHash bands."""
-    rarest = materialize(rarest, "rarest_items")
-    crowded = rarest.where(F.col("frequency") > CROWDED_ITEM)
-    quiet = rarest.where(F.col("frequency") <= CROWDED_ITEM).withColumn("band", F.lit(0))
-    if crowded.isEmpty():
-        return quiet
-    signatures = (
-        detached(items.join(crowded, "set_id", "left_semi"), "set_id")
-        .groupBy("set_id")
-        .agg(minhash_bands("item", BANDS, HASHES_PER_BAND).alias("band"))
-    )
-    banded = join_summary(crowded, signatures, "set_id").withColumn("band", F.explode("band"))
-    return quiet.unionByName(banded)
+    """Each row once for each of its set's MinHash bands, with item and band as one `point`."""
+    signatures = items.groupBy("set_id").agg(minhash_bands("item", BANDS, HASHES_PER_BAND).alias("bands"))
+    banded = join_summary(rarest, signatures, "set_id").drop("frequency", "position")
+    banded = materialize(banded, "rarest_items").withColumn("band", F.explode("bands"))
+    return banded.select(F.xxhash64("item", "band").alias("point"), "set_id", "size", "rest", "bits")
 
 
 def _verify(candidates: DataFrame, items: DataFrame, threshold: Fraction) -> DataFrame:

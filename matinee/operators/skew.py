@@ -1,10 +1,13 @@
-"""Finding the keys that hold a large share of the rows, and aggregating around them."""
+"""Finding the keys that hold many rows, and aggregating around them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from matinee.operators.ranking import Order, top_ranks
+from matinee.session import rows_per_task
+
 SKETCH_COUNTERS = 10_000
 LEADING_KEYS = 2_000
 MERGING_TASKS = 512
@@ -34,18 +37,35 @@ def frequent_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     )
 
 
-def hot_keys(rows: DataFrame, key: str, share: float = 0.001) -> list:
-    """The values of `frequent_keys`, of which there are about 1 / `share` at most."""
-    return sorted(row.key_value for row in frequent_keys(rows, key, share).collect())
+def large_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Each `large_key` with more rows than one task may take, and into how many `shares` to cut it."""
+    shares = F.ceil(F.count("*") / rows_per_task(rows.sparkSession)).alias("shares")
+    return rows.groupBy(F.col(key).alias("large_key")).agg(shares).where("shares > 1")
+
+
+def with_shares(rows: DataFrame, large: DataFrame, key: str, by: str) -> DataFrame:
+    """Add a `share` that deals the rows of the `large_keys` by column `by`; null for all others."""
+    sized = rows.join(large, F.col(key).eqNullSafe(F.col("large_key")), "left")
+    return sized.select(*rows.columns, F.pmod(F.xxhash64(by), "shares").alias("share"))
 
 
-def aggregate_together(rows: DataFrame, key: Sequence[str], hot: Sequence, *totals: Column) -> DataFrame:
-    """Aggregate by `key`, leaving all results for one value of its first column in one task.
+def leading_totals(
+    rows: DataFrame,
+    owner: str,
+    item: str,
+    totals: Mapping[str, Callable[[str], Column]],
+    order: Order,
+    limit: int,
+) -> DataFrame:
+    """Total the rows by owner and item, and keep each owner's items of `rank` 1 to `limit`.
 
-    A ranking within that column can then discard the losers on the spot, where an ordinary
-    aggregate would scatter them and have them all shuffled a second time. Null and the `hot`
-    values are too large for one task and take the ordinary way. The result does not depend on `hot`.
+    `rows` have a `share` from `with_shares`. An ordinary owner's totals are made in one task, which
+    discards the losers on the spot; a plain aggregate would scatter them all for a second shuffle.
+    Only the shares of large owners go on whole, to be combined. So each function in `totals` must
+    also apply to its own results, as a sum or a maximum does.
     """
-    is_hot = F.isnull(key[0]) | F.col(key[0]).isin(*hot)
-    together = rows.where(~is_hot).repartition(key[0]).groupBy(*key).agg(*totals)
-    return together.unionByName(rows.where(is_hot).groupBy(*key).agg(*totals))
+    aggregates = [function(name).alias(name) for name, function in totals.items()]
+    by_share = rows.repartition(owner, "share").groupBy(owner, "share", item).agg(*aggregates)
+    rank = F.dense_rank().over(Window.partitionBy(owner, "share").orderBy(*order))
+    contenders = by_share.withColumn("rank", rank).where(f"rank <= {limit} OR share IS NOT NULL")
+    return top_ranks(contenders.groupBy(owner, item).agg(*aggregates), [owner], order, limit, "rank")

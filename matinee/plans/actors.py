@@ -1,32 +1,30 @@
 """Each customer's favourite actor, and which of that actor's films to watch next."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import join_summary
 from matinee.operators.ranking import top_ranks
 from matinee.operators.recommend import recommend_unseen
-from matinee.operators.skew import aggregate_together
+from matinee.operators.skew import leading_totals, with_shares
 from matinee.plans.categories import RECOMMENDATIONS, most_rented_films_first
 from matinee.plans.dialects import Dialect
-from matinee.plans.facts import distinct_rentals, fact_totals
+from matinee.plans.facts import FACT_TOTALS, distinct_rentals, linked_facts
 
 
-def actor_counts(rented: DataFrame, credits: DataFrame, hot_customers: Sequence[int]) -> DataFrame:
-    """Facts and latest rental date per customer and actor: several rows for every rental."""
-    facts = rented.join(credits, "film_id")
-    return aggregate_together(facts, ["customer_id", "actor_id"], hot_customers, *fact_totals())
+def leading_actors(
+    viewings: DataFrame, large_accounts: DataFrame, credits: DataFrame, dialect: Dialect
+) -> DataFrame:
+    """The actors with a customer's most facts, then the latest rental."""
+    facts = linked_facts(with_shares(viewings, large_accounts, "customer_id", by="film_id"), credits)
+    return leading_totals(facts, "customer_id", "actor_id", FACT_TOTALS, dialect.most_rented_first(), 1)
 
 
-def favourite_actors(counts: DataFrame, names: DataFrame, dialect: Dialect) -> DataFrame:
-    """The actors with a customer's most facts, then the latest rental, then the smallest name.
+def favourite_actors(leaders: DataFrame, names: DataFrame) -> DataFrame:
+    """Of a customer's leading actors, those with the smallest name. Namesakes all stay.
 
-    Namesakes who tie all stay. Names are fetched only for those who lead on count and date,
-    which keeps text out of the largest shuffle of the build.
+    Fetching names only for the leaders keeps text out of the largest shuffle of the build.
     """
-    leaders = top_ranks(counts, ["customer_id"], dialect.most_rented_first(), 1, "count_rank")
     named = leaders.join(names, "actor_id")
     return top_ranks(named, ["customer_id"], ["first_name", "last_name"], 1, "name_rank").select(
         "customer_id", "actor_id", "first_name", "last_name", "rental_count", "recent_rental_date"

@@ -9,7 +9,7 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.skew import hot_keys
+from matinee.operators.skew import large_keys
 from matinee.plans import actors, categories, facts, wording
 from matinee.plans.dialects import POSTGRES, Dialect
 from matinee.session import in_parallel
@@ -52,7 +52,6 @@ class Campaign:
         self.kept = dict(kept or {})
         self._write = write
         self._locks: dict[str, Lock] = {}
-        self._hot_customers: list[int] | None = None
 
     def keep(self, *stages: Stage) -> list[DataFrame]:
         """Store the stages side by side, each at most once, and return them as stored."""
@@ -79,7 +78,16 @@ class Campaign:
 
     @stage
     def rented(self) -> DataFrame:
-        return facts.rented_films(self.sources.spread("rental"), self.copies())
+        return facts.rented_films(self.sources["rental"], self.copies())
+
+    @stage
+    def viewings(self) -> DataFrame:
+        return facts.viewings(self.rented())
+
+    @stage
+    def large_accounts(self) -> DataFrame:
+        """The few accounts, such as a shared walk-in card, with too many rentals for one task."""
+        return large_keys(self.sources["rental"], "customer_id")
 
     @stage
     def titles(self) -> DataFrame:
@@ -107,27 +115,34 @@ class Campaign:
         """The inputs that depend on neither the rentals nor the dialect."""
         return [self.titles, self.film_categories, self.actor_names, self.film_credits]
 
-    def hot_customers(self) -> list[int]:
-        """The few accounts, such as a shared walk-in card, with too many rentals for one task."""
-        if self._hot_customers is None:
-            self._hot_customers = hot_keys(self.sources["rental"], "customer_id")
-        return self._hot_customers
+    def input_stages(self) -> list[Stage]:
+        """The shared inputs of a build that goes on to both categories and actors."""
+        return [self.rented, self.viewings, self.large_accounts, *self.catalogue_stages()]
+
+    def keep_inputs(self, *stages: Stage) -> None:
+        """Keep the rented films and then their viewings, beside the other inputs or the `stages` named."""
+
+        def keep_rentals() -> None:
+            self.keep(self.rented)
+            self.keep(self.viewings)
+
+        others = stages or (self.large_accounts, *self.catalogue_stages())
+        in_parallel(self.sources.spark, keep_rentals, partial(self.keep, *others))
 
-    def keep_inputs(self) -> None:
-        """Prepare the shared inputs at once, for a build that goes on to both categories and actors."""
-        keep_all = partial(self.keep, self.rented, *self.catalogue_stages())
-        in_parallel(self.sources.spark, keep_all, self.hot_customers)
+    def _fewest_rented_rows(self) -> DataFrame:
+        """Viewings give the same totals as rented films, but are not worth making for one total."""
+        return self.viewings() if "viewings" in self.kept else self.rented()
 
     # Category insights
 
     @stage
     def complete_joint_dataset(self) -> DataFrame:
-        return facts.category_facts(self.sources)
+        return facts.category_facts(self.sources, self.rented())
 
     @stage
     def category_counts(self) -> DataFrame:
         (links,) = self.keep(self.film_categories)
-        return facts.count_facts(self.rented(), links, ["customer_id", "category_name"])
+        return facts.count_facts(self._fewest_rented_rows(), links, ["customer_id", "category_name"])
 
     @stage
     def category_ranks(self) -> DataFrame:
@@ -182,44 +197,30 @@ class Campaign:
 
     @stage
     def film_counts(self) -> DataFrame:
-        return categories.film_counts(self.rented(), self.film_categories(), self.titles())
-
-    @stage
-    def seen_films(self) -> DataFrame:
-        (links,) = self.keep(self.film_categories)
-        return categories.seen_films(self.rented(), links)
+        return categories.film_counts(self._fewest_rented_rows(), self.film_categories(), self.titles())
 
     @stage
     def category_film_exclusions(self) -> DataFrame:
-        return self.seen_films().distinct()
+        (links,) = self.keep(self.film_categories)
+        return categories.seen_films(self.viewings(), links)
 
     @stage
     def category_recommendations(self) -> DataFrame:
-        self.keep(self.rented, self.film_categories)
+        self.keep(self.viewings, self.film_categories)
         self.keep(self.category_ranks, self.film_counts)
-        return categories.recommend_by_category(
-            self.top_categories(), self.film_counts(), self.rented()
-        )
+        return categories.recommend_by_category(self.top_categories(), self.film_counts(), self.viewings())
 
     # Favourite actors and their films
 
     @stage
     def actor_joint_dataset(self) -> DataFrame:
-        return facts.actor_facts(self.sources)
-
-    @stage
-    def actor_counts(self) -> DataFrame:
-        (credits, _), hot_customers = in_parallel(
-            self.sources.spark,
-            partial(self.keep, self.film_credits, self.actor_names),
-            self.hot_customers,
-        )
-        return actors.actor_counts(self.rented(), credits, hot_customers)
+        return facts.actor_facts(self.sources, self.rented())
 
     @stage
     def top_actor_counts(self) -> DataFrame:
-        favourites = actors.favourite_actors(self.actor_counts(), self.actor_names(), self.dialect)
-        return favourites.drop("recent_rental_date")
+        large, credits, names = self.keep(self.large_accounts, self.film_credits, self.actor_names)
+        leaders = actors.leading_actors(self.viewings(), large, credits, self.dialect)
+        return actors.favourite_actors(leaders, names).drop("recent_rental_date")
 
     @stage
     def actor_film_counts(self) -> DataFrame:
@@ -236,7 +237,7 @@ class Campaign:
         favourites, films, offered = self.keep(
             self.top_actor_counts, self.actor_film_counts, self.category_recommendations
         )
-        return actors.recommend_by_actor(favourites, films, self.seen_films(), offered)
+        return actors.recommend_by_actor(favourites, films, self.category_film_exclusions(), offered)
 
     # The campaign as a whole
 

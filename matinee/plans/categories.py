@@ -127,21 +127,21 @@ def film_counts(rented: DataFrame, film_categories: DataFrame, titles: DataFrame
     )
 
 
-def seen_films(rented: DataFrame, film_categories: DataFrame) -> DataFrame:
-    """A (customer_id, film_id) row for each rental of a film with a known category."""
-    return rented.join(film_categories, "film_id", "left_semi").select("customer_id", "film_id")
+def seen_films(viewings: DataFrame, film_categories: DataFrame) -> DataFrame:
+    """The pairs of a customer and a film with a known category that they have rented."""
+    return viewings.join(film_categories, "film_id", "left_semi").select("customer_id", "film_id")
 
 
 def most_rented_films_first() -> Order:
     return [F.desc("rental_count"), "title"]
 
 
-def recommend_by_category(top: DataFrame, films: DataFrame, rented: DataFrame) -> DataFrame:
+def recommend_by_category(top: DataFrame, films: DataFrame, viewings: DataFrame) -> DataFrame:
     """The most rented unseen films of each top category; tied categories share their ranks."""
     return recommend_unseen(
         top.withColumnRenamed("rental_count", "max_skipped"),
         films,
-        rented.select("customer_id", "film_id"),
+        viewings.select("customer_id", "film_id"),
         list_key=["category_name"],
         order=most_rented_films_first(),
         rank_within=["customer_id", "category_rank"],

@@ -10,13 +10,16 @@ repeats have been folded into a `weight`, so that joins multiply numbers rather
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import join_summary, salted_join, star_join
+from matinee.operators.joins import join_summary, star_join
 from matinee.operators.ranking import top_ranks
 from matinee.sources.tables import Sources
 
+# How the facts of two sets of rentals combine.
+FACT_TOTALS = {"rental_count": F.sum, "recent_rental_date": F.max}
+
 
 def copies(inventory: DataFrame, *details: str) -> DataFrame:
     """Each copy's film, weighted by the inventory rows that say so."""
@@ -24,12 +27,16 @@ def copies(inventory: DataFrame, *details: str) -> DataFrame:
     return listed.groupBy("inventory_id", "film_id", *details).agg(F.count("*").alias("weight"))
 
 
-def rented_films(
-    rental: DataFrame, film_copies: DataFrame, hot_copies: Sequence[int] = ()
-) -> DataFrame:
+def rented_films(rental: DataFrame, film_copies: DataFrame) -> DataFrame:
     """Rentals with the `film_id` and `weight` of their copy."""
     rentals = rental.select("customer_id", "rental_id", "rental_date", "inventory_id")
-    return salted_join(rentals, film_copies, "inventory_id", hot=hot_copies).drop("inventory_id")
+    return rentals.join(film_copies, "inventory_id").drop("inventory_id")
+
+
+def viewings(rented: DataFrame) -> DataFrame:
+    """One rented row per customer and film, with the whole `weight` and the latest `rental_date`."""
+    totals = F.sum("weight").alias("weight"), F.max("rental_date").alias("rental_date")
+    return rented.groupBy("customer_id", "film_id").agg(*totals)
 
 
 def viewed_pairs(rented: DataFrame) -> DataFrame:
@@ -78,46 +85,47 @@ def _times_film_rows(links: DataFrame, film: DataFrame) -> DataFrame:
     return linked.withColumn("facts_each", F.expr("facts_each * film_rows")).drop("film_rows")
 
 
-def count_facts(
-    rented: DataFrame, links: DataFrame, key: Sequence[str], hot_films: Sequence[int] = ()
-) -> DataFrame:
+def count_facts(rented: DataFrame, links: DataFrame, key: Sequence[str]) -> DataFrame:
     """Facts and latest rental date per key, over `film_categories` or `film_credits`."""
-    return salted_join(rented, links, "film_id", hot=hot_films).groupBy(*key).agg(*fact_totals())
+    return total_facts(linked_facts(rented, links), key)
+
+
+def linked_facts(rented: DataFrame, links: DataFrame) -> DataFrame:
+    """Each rented row with each link of its film, and the facts that the two stand for."""
+    return rented.join(links, "film_id").withColumns(
+        {"rental_count": F.expr("weight * facts_each"), "recent_rental_date": F.col("rental_date")}
+    )
 
 
-def fact_totals() -> list[Column]:
-    """The aggregates over rented films joined with their categories or credits."""
-    return [
-        F.expr("sum(weight * facts_each)").alias("rental_count"),
-        F.max("rental_date").alias("recent_rental_date"),
-    ]
+def total_facts(counts: DataFrame, key: Sequence[str]) -> DataFrame:
+    return counts.groupBy(*key).agg(*(function(name).alias(name) for name, function in FACT_TOTALS.items()))
 
 
-def category_facts(sources: Sources) -> DataFrame:
+def category_facts(sources: Sources, rented: DataFrame) -> DataFrame:
     """One row per fact on the category side."""
     catalogue = star_join(
         sources["film_category"],
         (sources["film"], "film_id"),
         (sources["category"], "category_id"),
     ).select("film_id", "title", F.col("name").alias("category_name"))
-    return _spell_out(sources, catalogue).select(
+    return _spell_out(rented, catalogue).select(
         "customer_id", "film_id", "title", "rental_date", "category_name"
     )
 
 
-def actor_facts(sources: Sources) -> DataFrame:
+def actor_facts(sources: Sources, rented: DataFrame) -> DataFrame:
     """One row per fact on the actor side."""
     catalogue = star_join(
         sources["film_actor"],
         (sources["film"], "film_id"),
         (sources["actor"], "actor_id"),
     ).select("film_id", "title", "actor_id", "first_name", "last_name")
-    return _spell_out(sources, catalogue).select(
+    return _spell_out(rented, catalogue).select(
         "customer_id", "rental_id", "rental_date", *catalogue.columns
     )
 
 
-def _spell_out(sources: Sources, catalogue: DataFrame) -> DataFrame:
+def _spell_out(rented: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Rentals meet the finished catalogue last, so the multiplied rows are never shuffled."""
-    rented = sources.spread("rental").join(sources["inventory"], "inventory_id")
-    return join_summary(rented, catalogue, "film_id")
+    repeated = rented.withColumn("copy_row", F.expr("explode(sequence(1, weight))"))
+    return join_summary(repeated, catalogue, "film_id")

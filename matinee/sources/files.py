@@ -69,14 +69,25 @@ class Location:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
-class TemporaryFolder(Location):
-    """A folder that this object makes under a new name. It goes when the application ends."""
+class NewFolder(Location):
+    """A folder under a name that this object makes up, so that all it can remove is its own."""
 
     def __init__(self, parent: Location, prefix: str):
-        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid4().hex}")
+        self.name = f"{prefix}-{uuid4().hex}"
+        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+
+    def remove(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that goes when the application ends, at the latest."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent, prefix)
         self._file_system.mkdirs(self._hadoop_path)
         self._file_system.deleteOnExit(self._hadoop_path)
 
     def remove(self) -> None:
-        self._file_system.delete(self._hadoop_path, True)
+        super().remove()
         self._file_system.cancelDeleteOnExit(self._hadoop_path)

@@ -5,31 +5,38 @@
 
 A write goes to a new folder and counts only once its version file exists. So readers never see
 half a table, a stopped job leaves the earlier table in place, and a rerun replaces the content
-without deleting anything. Each table takes one writer at a time.
+without deleting anything. A job that writes a table again and again, as a stream does, frees the
+folders that it wrote itself once they are a few versions out of date. Each table takes one writer
+at a time.
 """
 
 from __future__ import annotations
 
 import json
+from collections import deque
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matinee.operators.joins import rows_without_keys
-from matinee.operators.reshape import union_all
+from matinee.operators.joins import in_key_order, key_ranges, rows_with_keys, rows_without_keys
+from matinee.operators.reshape import prefixed, tagged, union_all
 from matinee.session import in_parallel
-from matinee.sources.files import Location
+from matinee.sources.files import Location, NewFolder
 from matinee.sources.scratch import scratch_path
 
 # An upsert writes only its changes, as a patch. When more than MAX_PATCHES have piled up they are
 # folded into one, or into the table itself once they have grown to REWRITE_SHARE of its size.
 MAX_PATCHES = 6
 REWRITE_SHARE = 0.25
+# Beyond this many appended folders, the latest are merged.
+MAX_FOLDERS = 16
+# How many versions a reader may fall behind a running job.
+KEPT_VERSIONS = 3
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -65,6 +72,8 @@ class Table:
 
     def __init__(self, location: Location):
         self.location = location
+        self._written: list[NewFolder] = []
+        self._committed: deque[_Version] = deque(maxlen=KEPT_VERSIONS)
 
     def exists(self) -> bool:
         return self._latest_number() > 0
@@ -73,9 +82,21 @@ class Table:
         return self._current().tags if self.exists() else {}
 
     def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned DataFrame."""
+        """The table as it is now; later writes do not change what the returned DataFrame holds."""
         return self._read(self._current())
 
+    def matching(self, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose key occurs in the stored table `keys`, where null equals null.
+
+        Upserts store rows in key order, so only the parts near those keys are read.
+        """
+        return rows_with_keys(self._read(self._current(), key_ranges(keys, key[0])), keys, key)
+
+    def export(self, path: str) -> None:
+        """Write the current rows to the new folder `path`, as a plain dataset that any tool can read."""
+        version = self._current()
+        _save(self._read(version), path, version)
+
     def replace(
         self,
         rows: DataFrame,
@@ -95,8 +116,8 @@ class Table:
         version = self._current() if self.exists() else _Version(rows.schema.jsonValue(), "parquet", [])
         if version.patches or version.partition_by:
             raise ValueError(f"{self.location.path} takes upserts, not appends")
-        folders = [*version.folders, self._write(rows, version)]
-        self._commit(replace(version, folders=folders), tags)
+        version = replace(version, folders=[*version.folders, self._write(rows, version)])
+        self._commit(self._merge_folders(version) if len(version.folders) > MAX_FOLDERS else version, tags)
 
     def upsert(
         self,
@@ -113,11 +134,12 @@ class Table:
         `partition_by` applies when this call creates the table.
         """
         if not self.exists():
+            rows = rows if partition_by else in_key_order(rows, *key)
             return self.replace(rows, partition_by=partition_by, tags=tags)
         version = self._current()
         if version.patches and version.key != list(key):
             raise ValueError(f"{self.location.path} is upserted by {version.key}")
-        written = replaced = self._write(rows, version)
+        written = replaced = self._write(rows, version, key)
         if also_remove is not None:
             replaced = self._write_keys([self._scan(version, written), also_remove], key, version)
         patches = [*version.patches, {"rows": written, "keys": replaced}]
@@ -128,7 +150,7 @@ class Table:
         return self._read(version)
 
     def folders(self) -> list[str]:
-        """The folders that the current version reads."""
+        """The folders that the current version reads. After an upsert some hold outdated rows."""
         return [(self.location / name).path for name in sorted(self._current().all_folders())]
 
     def stale_folders(self) -> list[str]:
@@ -140,13 +162,27 @@ class Table:
         live = self._current().all_folders() if self.exists() else set()
         return [(self.location / name).path for name in written if name not in live]
 
-    def _read(self, version: _Version) -> DataFrame:
-        rows = self._scan(version, *version.folders)
-        for patch in version.patches:
-            replaced = self._scan(version, patch["keys"])
-            rows = rows_without_keys(rows, replaced, version.key)
-            rows = rows.unionByName(self._scan(version, patch["rows"]))
-        return rows
+    def _read(self, version: _Version, within: Column | str = "true") -> DataFrame:
+        """The rows whose key meets the condition, with two joins however many patches there are."""
+        rows = self._scan(version, *version.folders).where(within)
+        if not version.patches:
+            return rows
+        replaced = self._scan(version, *(patch["keys"] for patch in version.patches)).where(within)
+        return rows_without_keys(rows, replaced, version.key).unionByName(self._patch_rows(version, within))
+
+    def _patch_rows(self, version: _Version, within: Column | str = "true") -> DataFrame:
+        """The rows of each key from the last patch that names it."""
+        rows, keys = (
+            union_all(
+                tagged(self._scan(version, patch[part]).where(within), patch_no=number)
+                for number, patch in enumerate(version.patches)
+            )
+            for part in ("rows", "keys")
+        )
+        latest = keys.groupBy(*version.key).agg(F.max("patch_no").alias("patch_no"))
+        # An inner join, because Spark would repeat a semi join for each part of the union.
+        same = [F.col(name).eqNullSafe(F.col(f"latest_{name}")) for name in latest.columns]
+        return rows.join(prefixed(latest, "latest"), same).select(*rows.columns[1:])
 
     def _scan(self, version: _Version, *folders: str) -> DataFrame:
         schema = StructType.fromJson(version.schema)
@@ -158,17 +194,11 @@ class Table:
         )
         return rows.select(*schema.names) if version.partition_by else rows
 
-    def _write(self, rows: DataFrame, version: _Version) -> str:
-        folder = f"rows-{uuid4().hex}"
-        if version.partition_by:
-            rows = rows.hint("rebalance", *version.partition_by)
-        rows.write.save(
-            (self.location / folder).path,
-            format=version.file_format,
-            partitionBy=version.partition_by or None,
-            **_FORMAT_OPTIONS[version.file_format],
-        )
-        return folder
+    def _write(self, rows: DataFrame, version: _Version, key: Sequence[str] = ()) -> str:
+        folder = NewFolder(self.location, "rows")
+        self._written.append(folder)
+        _save(in_key_order(rows, *key) if key and not version.partition_by else rows, folder.path, version)
+        return folder.name
 
     def _write_keys(self, tables: list[DataFrame], key: Sequence[str], version: _Version) -> str:
         keys = union_all(table.select(*key) for table in tables).distinct()
@@ -177,15 +207,28 @@ class Table:
     def _fold_patches(self, version: _Version) -> _Version:
         patch_bytes = sum((self.location / patch["rows"]).size() for patch in version.patches)
         if patch_bytes >= REWRITE_SHARE * sum((self.location / name).size() for name in version.folders):
-            return replace(version, folders=[self._write(self._read(version), version)], patches=[])
-        rows = self._write(self._read(replace(version, folders=[])), version)
+            rewritten = self._write(self._read(version), version, version.key)
+            return replace(version, folders=[rewritten], patches=[])
+        rows = self._write(self._patch_rows(version), version, version.key)
         keys = [self._scan(version, patch["keys"]) for patch in version.patches]
         folded = {"rows": rows, "keys": self._write_keys(keys, version.key, version)}
         return replace(version, patches=[folded])
 
+    def _merge_folders(self, version: _Version) -> _Version:
+        """Merge from the first folder that the later ones outweigh, so a row is rewritten rarely."""
+        sizes = [(self.location / name).size() for name in version.folders]
+        first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
+        merged = self._write(self._scan(version, *version.folders[first:]), version)
+        return replace(version, folders=[*version.folders[:first], merged])
+
     def _commit(self, version: _Version, tags: Mapping[str, Any] | None) -> None:
         version = replace(version, tags={**version.tags, **(tags or {})})
         self._version_file(self._latest_number() + 1).create_text(json.dumps(asdict(version)))
+        self._committed.append(version)
+        in_use = set().union(*(recent.all_folders() for recent in self._committed))
+        for folder in [folder for folder in self._written if folder.name not in in_use]:
+            self._written.remove(folder)
+            folder.remove()
 
     def _current(self) -> _Version:
         number = self._latest_number()
@@ -207,6 +250,13 @@ class Table:
         return self.location / f"_versions/{number:08d}.json"
 
 
+def _save(rows: DataFrame, path: str, version: _Version) -> None:
+    if version.partition_by:
+        rows = rows.hint("rebalance", *version.partition_by)
+    options = _FORMAT_OPTIONS[version.file_format]
+    rows.write.save(path, format=version.file_format, partitionBy=version.partition_by or None, **options)
+
+
 class Store:
     """The tables under one output location, or in scratch space if none is given."""
 

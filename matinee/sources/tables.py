@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators.reshape import union_all
+from matinee.session import RECOMMENDED_SETTINGS, set_defaults
 from matinee.sources.files import Location
 from matinee.sources.layouts import READABLE, Layout
 from matinee.sources.store import Table
 
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-
 
 class MissingValueError(ValueError):
     """A source table holds a null in a column that its layout requires."""
@@ -26,10 +25,12 @@ class Sources:
 
     A table is either `<name>.parquet`, as a file or a folder, or a table published under its
     name, so the output of a load can be the input of any other job. DataFrames passed by name
-    stand in for the stored tables.
+    stand in for the stored tables. Every job starts here, so this is also where a session gets the
+    recommended settings that its owner has left open.
     """
 
     def __init__(self, spark: SparkSession, path: str, **given: DataFrame):
+        set_defaults(spark, RECOMMENDED_SETTINGS)
         self.spark = spark
         self.location = Location(spark, path)
         self._tables = given
@@ -46,16 +47,6 @@ class Sources:
         """Where the table lies if it is plain Parquet."""
         return self.location / f"{name}.parquet"
 
-    def spread(self, name: str) -> DataFrame:
-        """The table, dealt out over all cores if it is too small for Spark to split that far.
-
-        Worth it ahead of work that is heavy per row. A larger table is returned as it is.
-        """
-        parquet, cores = self.parquet(name), self.spark.sparkContext.defaultParallelism
-        if parquet.exists() and parquet.size() < cores * _SMALLEST_SPLIT_BYTES:
-            return self[name].repartition(cores)
-        return self[name]
-
     def replacing(self, **given: DataFrame) -> Sources:
         """The same sources with some tables swapped, such as the rentals before a date."""
         return Sources(self.spark, self.location.path, **(self._tables | given))

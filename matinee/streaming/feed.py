@@ -2,29 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.session import SHUFFLE_PARTITIONS, not_yet_set, task_count, using_settings
+from matinee.session import task_count
 from matinee.sources.layouts import RENTAL
 from matinee.sources.scratch import scratch_path, scratch_scope
 from matinee.sources.store import Store, Table
 from matinee.sources.tables import Sources
 
 REPLAY_BATCHES = 3
-HINT_FILES = 4
-
-# Totals are kept for good, so unless the deployment says otherwise the state stays off the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -59,51 +49,49 @@ class Feed:
             (folder,), files = history.folders(), history.read().inputFiles()
         return cls(folder, max(1, ceil(len(files) / REPLAY_BATCHES)))
 
-    def rentals(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(RENTAL.schema)
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
-
-    def last_files(self, spark: SparkSession) -> DataFrame:
-        """The rentals in the last few files by name, as a hint at what the stream will bring."""
-        reader = spark.read.schema(RENTAL.schema)
-        return reader.parquet(*sorted(reader.parquet(self.folder).inputFiles())[-HINT_FILES:])
-
-    def maintain(self, table: Table, changes: DataFrame, write: BatchWriter) -> DataFrame:
-        """Pass each batch of `changes` and its number to `write`, then return `table`.
+    def maintain(self, table: Table, write: BatchWriter) -> DataFrame:
+        """Pass each batch of rentals and its number to `write`, then return `table`.
 
         Progress is checkpointed inside the table's folder, so the job resumes where it stopped.
         The batch that was under way then is passed again, and `write` has to be safe for that.
         """
-        spark = changes.sparkSession
+        spark = table.location.spark
 
         def write_batch(batch: DataFrame, number: int) -> None:
-            # Stored first, the batch advances the stream's state exactly once, and the writer's
-            # joins run in the job's own session, where adaptive execution is on.
+            # Read back in the job's own session, the batch is joined under adaptive execution,
+            # which knows its size and splits whichever keys are hot in it.
             with scratch_scope(spark):
                 path = scratch_path(spark, "batch")
                 batch.write.parquet(path)
-                write(spark.read.schema(batch.schema).parquet(path), number)
+                write(spark.read.schema(RENTAL.schema).parquet(path), number)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = (
-            changes.writeStream.outputMode("update")
-            .option("checkpointLocation", (table.location / "_stream").path)
+        reader = spark.readStream.schema(RENTAL.schema).option("maxFilesPerTrigger", self.files_per_batch)
+        stream = (
+            reader.parquet(self.folder)
+            .writeStream.option("checkpointLocation", (table.location / "_stream").path)
             .foreachBatch(write_batch)
             .trigger(**trigger)
+            .start()
         )
-        # The first start fixes the number of state partitions, and each is committed every batch.
-        partitions = {SHUFFLE_PARTITIONS: task_count(spark)}
-        with using_settings(spark, not_yet_set(spark, STATE_SETTINGS) | partitions):
-            stream = writer.start()
         try:
             stream.awaitTermination()
         finally:
             stream.stop()
         if not table.exists():
-            write(spark.createDataFrame([], changes.schema), -1)
+            write(spark.createDataFrame([], RENTAL.schema), -1)
         return table.read()
 
 
 def is_new_batch(table: Table, number: int) -> bool:
     """Whether `table` still lacks the batch, for writes that tag it and must not be repeated."""
     return not table.exists() or table.tags()["batch"] < number
+
+
+def accumulate(
+    table: Table, arrived: DataFrame, key: Sequence[str], number: int, combine: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Replace the rows of the arrived keys by what `combine` makes of the old and new ones, once per batch."""
+    if is_new_batch(table, number):
+        rows = arrived.unionByName(table.matching(arrived, key)) if table.exists() else arrived
+        table.upsert(combine(rows), key, tags={"batch": number})

@@ -1,26 +1,27 @@
 """Streams that keep customers' insights and the film charts current.
 
-Running totals live in Spark's state store, and each batch hands on only the totals that changed.
-No watermark is set, because no rental is too late to count. The final tables therefore do not
-depend on batching, order of arrival or restarts. The other source tables are read when a job
-starts. Without a `feed`, a job replays the rental history.
+Running totals are published tables in key order, of which a batch reads and rewrites only the keys
+that it touches. No rental is too late to count, so the final tables do not depend on batching,
+order of arrival or restarts. The other source tables are read when a job starts. Without a `feed`,
+a job replays the rental history.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import rows_with_keys, rows_without_keys, salted_join
+from matinee.operators.joins import in_key_order, key_ranges, rows_without_keys
 from matinee.operators.ranking import top_ranks
-from matinee.operators.skew import hot_keys
 from matinee.plans import actors, facts
 from matinee.plans.campaign import Campaign
 from matinee.plans.categories import TOP_CATEGORIES
 from matinee.plans.history import DEFAULT_CUTOFF, as_of, dated_from
+from matinee.sources.scratch import materialize
 from matinee.sources.store import Store, Table
 from matinee.sources.tables import Sources
-from matinee.streaming.feed import Feed
+from matinee.streaming.feed import Feed, accumulate
 
 __all__ = [
     "stream_top_categories",
@@ -31,24 +32,6 @@ __all__ = [
 ]
 
 CHART_LENGTH = 3
-HOT_KEY_SHARE = 0.02
-
-
-class _Arrivals:
-    """The stream of rented films, and which keys its joins should salt."""
-
-    def __init__(self, feed: Feed, copies: DataFrame):
-        spark = copies.sparkSession
-        lately = feed.last_files(spark)
-        hot_copies = hot_keys(lately, "inventory_id", HOT_KEY_SHARE)
-        self.rented = facts.rented_films(feed.rentals(spark), copies, hot_copies)
-        self._rented_lately = facts.rented_films(lately, copies)
-
-    def hot(self, key: str) -> list[int]:
-        return hot_keys(self._rented_lately, key, HOT_KEY_SHARE)
-
-    def count_facts(self, links: DataFrame, key: Sequence[str]) -> DataFrame:
-        return facts.count_facts(self.rented, links, key, self.hot("film_id"))
 
 
 def stream_top_categories(
@@ -57,19 +40,17 @@ def stream_top_categories(
     """Keep each customer's top two categories current, re-ranking only those who rented."""
     build, store = Campaign(Sources(spark, source)), Store(spark, output)
     feed = feed or Feed.replay(build.sources, store)
-    copies, links = build.keep(build.copies, build.film_categories)
-    table, key = store["live_top_categories"], ["customer_id", "category_name"]
-
-    def write(changed: DataFrame, _: int) -> None:
-        # When two leaders come to tie, an unchanged third moves up, so all counts are kept.
-        all_counts = store["live_category_counts"].upsert(changed, key)
-        touched = rows_with_keys(all_counts, changed, ["customer_id"])
-        order = build.dialect.most_rented_first()
+    rented, (links,) = _film_lookup(build), build.keep(build.film_categories)
+    table, counts = store["live_top_categories"], store["live_category_counts"]
+
+    def write(batch: DataFrame, number: int) -> None:
+        changed = _add_facts(counts, rented(batch), links, ["customer_id", "category_name"], number)
+        # When two leaders come to tie, an unchanged third moves up, so all counts are ranked.
+        touched, order = counts.matching(changed, ["customer_id"]), build.dialect.most_rented_first()
         top = top_ranks(touched, ["customer_id"], order, TOP_CATEGORIES, "category_rank")
         table.upsert(top, ["customer_id"])
 
-    counts = _Arrivals(feed, copies).count_facts(links, key)
-    return feed.maintain(table, counts, write)
+    return feed.maintain(table, write)
 
 
 def stream_favourite_actors(
@@ -78,15 +59,17 @@ def stream_favourite_actors(
     """Keep each customer's favourite actor current."""
     build, store = Campaign(Sources(spark, source)), Store(spark, output)
     feed = feed or Feed.replay(build.sources, store)
-    copies, links, names = build.keep(build.copies, build.film_credits, build.actor_names)
-    table, key = store["live_favourite_actors"], ["customer_id", "actor_id"]
+    rented, (links, names) = _film_lookup(build), build.keep(build.film_credits, build.actor_names)
+    table, counts = store["live_favourite_actors"], store["live_actor_counts"]
+    key = ["customer_id", "actor_id"]
 
-    def write(changed: DataFrame, _: int) -> None:
+    def write(batch: DataFrame, number: int) -> None:
+        changed = counts.matching(_add_facts(counts, rented(batch), links, key, number), key)
         contenders = _contenders(table, changed, ["customer_id"], key)
-        table.upsert(actors.favourite_actors(contenders, names, build.dialect), ["customer_id"])
+        leaders = top_ranks(contenders, ["customer_id"], build.dialect.most_rented_first(), 1, "rank")
+        table.upsert(actors.favourite_actors(leaders, names), ["customer_id"])
 
-    counts = _Arrivals(feed, copies).count_facts(links, key)
-    return feed.maintain(table, counts, write).drop("recent_rental_date")
+    return feed.maintain(table, write).drop("recent_rental_date")
 
 
 def stream_category_recommendations(
@@ -99,17 +82,16 @@ def stream_category_recommendations(
     """
     build, store = Campaign(Sources(spark, source)), Store(spark, output)
     feed = feed or Feed.replay(build.sources, store)
-    catalogue = build.share([build.copies, build.film_categories, build.titles])
-    table, key = store["live_category_recommendations"], ["customer_id", "film_id"]
+    rented, catalogue = _film_lookup(build), build.share([build.film_categories, build.titles])
+    table, viewings = store["live_category_recommendations"], store["live_viewings"]
 
-    def write(changed: DataFrame, _: int) -> None:
-        viewings = store["live_viewings"].upsert(changed, key)
-        so_far = Campaign(build.sources, kept=catalogue | {"rented": viewings})
+    def write(batch: DataFrame, number: int) -> None:
+        arrived = materialize(facts.viewings(rented(batch)), "viewings")
+        accumulate(viewings, arrived, ["customer_id", "film_id"], number, facts.viewings)
+        so_far = Campaign(build.sources, kept=catalogue | {"viewings": viewings.read()})
         table.replace(so_far.category_recommendations())
 
-    viewed = _Arrivals(feed, build.copies()).rented.groupBy(*key)
-    totals = viewed.agg(F.sum("weight").alias("weight"), F.max("rental_date").alias("rental_date"))
-    return feed.maintain(table, totals, write)
+    return feed.maintain(table, write)
 
 
 def stream_weekly_top_films(
@@ -118,25 +100,20 @@ def stream_weekly_top_films(
     """Chart the three most rented films per category and week; late rows correct their own week."""
     build, store = Campaign(Sources(spark, source)), Store(spark, output)
     feed = feed or Feed.replay(build.sources, store)
-    copies, links = build.keep(build.copies, build.film_categories)
-    table, chart = store["weekly_top_films"], ["week_start", "category_name"]
-
-    def write(changed: DataFrame, _: int) -> None:
-        changed = changed.join(links, "film_id").select(*chart, "film_id", "rental_count")
+    rented, (links,) = _film_lookup(build), build.keep(build.film_categories)
+    table, charted = store["weekly_top_films"], store["charted_rentals"]
+    chart, entry = ["week_start", "category_name"], ["week_start", "film_id"]
+
+    def write(batch: DataFrame, _: int) -> None:
+        monday = F.trunc(F.col("rental_date").cast("date"), "week").alias("week_start")
+        known = _remember(charted, rented(batch).select(monday, "film_id", "rental_id").dropna(), entry)
+        counts = known.groupBy(*entry).agg(F.count("*").alias("rental_count"))
+        changed = counts.join(links, "film_id").select(*chart, "film_id", "rental_count")
         contenders = _contenders(table, changed, chart, [*chart, "film_id"])
         order = [F.desc("rental_count"), "film_id"]
         table.upsert(top_ranks(contenders, chart, order, CHART_LENGTH, "film_rank"), chart)
 
-    rented = _Arrivals(feed, copies).rented
-    monday = F.trunc(F.col("rental_date").cast("date"), "week").alias("week_start")
-    counts = (
-        rented.where("rental_id IS NOT NULL AND rental_date IS NOT NULL")
-        .select(monday, "film_id", "rental_id")
-        .dropDuplicates()
-        .groupBy("week_start", "film_id")
-        .agg(F.count("*").alias("rental_count"))
-    )
-    return feed.maintain(table, counts, write)
+    return feed.maintain(table, write)
 
 
 def stream_campaign_conversions(
@@ -154,33 +131,48 @@ def stream_campaign_conversions(
     sources, store = Sources(spark, source), Store(spark, output)
     feed = feed or Feed.replay(sources, store)
     sent = Campaign(as_of(sources, cutoff))
-    (copies,) = sent.keep(sent.copies)
-    table, offers, key = store["conversions"], store["sent_offers"], ["customer_id", "film_id"]
+    rented, key = _film_lookup(sent), ["customer_id", "film_id"]
+    table, offers, converting = store["conversions"], store["sent_offers"], store["converting_rentals"]
     if not offers.exists():
         origin = "if(category_rank IS NULL, 'actor', 'category') AS offer_source"
-        offers.replace(sent.offers().selectExpr(*key, origin).distinct())
-
-    # A resent rental may carry an earlier date, so its id and its date are deduplicated apart.
-    evidence = """inline(array(
-        named_struct('rental_id', rental_id, 'rental_date', NULL),
-        named_struct('rental_id', NULL, 'rental_date', rental_date)))"""
-    arrivals = _Arrivals(feed, copies)
-    rented = dated_from(arrivals.rented, cutoff)
-    conversions = (
-        salted_join(rented, offers.read(), *key, hot=arrivals.hot("customer_id"))
-        .selectExpr(*key, "offer_source", evidence)
-        .dropDuplicates()
-        .groupBy(*key, "offer_source")
-        .agg(F.min("rental_date").alias("first_rental_date"), F.count("rental_id").alias("rental_count"))
-    )
-    return feed.maintain(table, conversions, lambda changed, _: table.upsert(changed, key))
-
-
-def _contenders(
-    leaders: Table, changed: DataFrame, group: Sequence[str], key: Sequence[str]
-) -> DataFrame:
+        offers.upsert(sent.offers().selectExpr(*key, origin).distinct(), key)
+
+    def write(batch: DataFrame, _: int) -> None:
+        later = materialize(rented(dated_from(batch, cutoff)).drop("weight"), "later_rentals")
+        known = _remember(converting, later.join(offers.matching(later, key), key), key)
+        conversions = known.groupBy(*key, "offer_source").agg(
+            F.min("rental_date").alias("first_rental_date"),
+            F.count_distinct("rental_id").alias("rental_count"),
+        )
+        table.upsert(conversions, key)
+
+    return feed.maintain(table, write)
+
+
+def _film_lookup(build: Campaign) -> Callable[[DataFrame], DataFrame]:
+    """A function from a batch to its rented films, which reads only the copies near the batch's."""
+    copies = materialize(in_key_order(build.copies(), "inventory_id"), "copies")
+    return lambda batch: facts.rented_films(batch, copies.where(key_ranges(batch, "inventory_id")))
+
+
+def _add_facts(counts: Table, rented: DataFrame, links: DataFrame, key: Sequence[str], number: int) -> DataFrame:
+    """Add a batch's facts to the running `counts`, and return them."""
+    arrived = materialize(facts.count_facts(rented, links, key), "batch_counts")
+    accumulate(counts, arrived, key, number, partial(facts.total_facts, key=key))
+    return arrived
+
+
+def _remember(known: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add to a table of distinct rows, which is safe to repeat, and return all it has for their keys."""
+    rows = materialize(rows.distinct(), "distinct_rows")
+    known.upsert(rows, rows.columns)
+    return known.matching(rows, key)
+
+
+def _contenders(leaders: Table, changed: DataFrame, group: Sequence[str], key: Sequence[str]) -> DataFrame:
     """Who can lead the changed groups now. Counts only grow, so: the changed and the old leaders."""
     if not leaders.exists():
         return changed
-    standing = rows_without_keys(rows_with_keys(leaders.read(), changed, group), changed, key)
+    changed = materialize(changed, "changed")
+    standing = rows_without_keys(leaders.matching(changed, group), changed, key)
     return changed.unionByName(standing.select(*changed.columns))

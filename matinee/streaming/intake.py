@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import join_summary, rows_with_keys
+from matinee.operators.joins import in_key_order, join_summary, key_ranges
 from matinee.operators.merge import newest_rows
 from matinee.plans.campaign import Campaign
 from matinee.plans.history import RENTAL_RECENCY
@@ -19,10 +19,18 @@ from matinee.sources.layouts import RENTAL
 from matinee.sources.scratch import materialize
 from matinee.sources.store import Store, Table
 from matinee.sources.tables import Sources
-from matinee.streaming.feed import Feed, is_new_batch
+from matinee.streaming.feed import Feed, accumulate, is_new_batch
 
 __all__ = ["stream_rental_upsert", "stream_key_check"]
 
+_KEY_STATUS = """CASE
+    WHEN inventory_id IS NULL THEN 'no_copy'
+    WHEN has_film IS NULL THEN 'unknown_copy'
+    WHEN NOT has_film THEN 'unknown_film'
+    WHEN NOT has_category THEN 'no_category'
+    WHEN customer_id IS NULL THEN 'no_customer'
+    ELSE 'ok' END AS status"""
+
 
 def stream_rental_upsert(
     spark: SparkSession, source: str, output: str | None = None, *, feed: Feed | None = None
@@ -30,25 +38,20 @@ def stream_rental_upsert(
     """Reduce repeated and out-of-order rental states to the newest row of each rental."""
     store = Store(spark, output)
     feed = feed or Feed.replay(Sources(spark, source), store)
-    table = store["live_rentals"]
+    table, without_id = store["live_rentals"], store["live_rentals_without_id"]
 
-    def upsert(batch: DataFrame, number: int) -> None:
-        if is_new_batch(table, number):
-            arrived = batch.where("rental_id IS NOT NULL").withColumn("rows_seen", F.lit(1))
-            states = _with_stored(table, arrived, ["rental_id"])
-            seen = F.sum("rows_seen").alias("rows_seen")
-            newest = newest_rows(states, "rental_id", RENTAL_RECENCY, seen)
-            table.upsert(newest, ["rental_id"], tags={"batch": number})
+    def newest(states: DataFrame) -> DataFrame:
+        return newest_rows(states, "rental_id", RENTAL_RECENCY, F.sum("rows_seen").alias("rows_seen"))
 
     def write(batch: DataFrame, number: int) -> None:
-        without_id = batch.where("rental_id IS NULL")
+        arrived = batch.where("rental_id IS NOT NULL").withColumn("rows_seen", F.lit(1))
         in_parallel(
             spark,
-            partial(upsert, batch, number),
-            partial(_append_once, store["live_rentals_without_id"], without_id, number),
+            partial(accumulate, table, arrived, ["rental_id"], number, newest),
+            partial(_append_once, without_id, batch.where("rental_id IS NULL"), number),
         )
 
-    return feed.maintain(table, feed.rentals(spark), write)
+    return feed.maintain(table, write)
 
 
 def stream_key_check(
@@ -61,31 +64,24 @@ def stream_key_check(
     sources, store = Sources(spark, source), Store(spark, output)
     feed = feed or Feed.replay(sources, store)
     table, key = store["daily_key_check"], ["rental_day", "status"]
+    clean, suspect = store["clean_rentals"], store["suspect_rentals"]
+    links = materialize(in_key_order(_copy_links(sources), "inventory_id"), "copy_links")
 
-    def add_counts(batch: DataFrame, number: int) -> None:
-        if is_new_batch(table, number):
-            arrived = batch.selectExpr("date(rental_date) AS rental_day", "status", "1 AS row_count")
-            counts = _with_stored(table, arrived, key).groupBy(*key)
-            table.upsert(counts.agg(F.sum("row_count").alias("row_count")), key, tags={"batch": number})
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*key).agg(F.sum("row_count").alias("row_count"))
 
     def write(batch: DataFrame, number: int) -> None:
-        clean, suspect = batch.where("status = 'ok'").drop("status"), batch.where("status != 'ok'")
+        linked = batch.join(links.where(key_ranges(batch, "inventory_id")), "inventory_id", "left")
+        checked = materialize(linked.selectExpr(*RENTAL.columns, _KEY_STATUS), "checked")
+        arrived = checked.selectExpr("date(rental_date) AS rental_day", "status", "1 AS row_count")
         in_parallel(
             spark,
-            partial(add_counts, batch, number),
-            partial(_append_once, store["clean_rentals"], clean, number),
-            partial(_append_once, store["suspect_rentals"], suspect, number),
+            partial(accumulate, table, arrived, key, number, add_up),
+            partial(_append_once, clean, checked.where("status = 'ok'").drop("status"), number),
+            partial(_append_once, suspect, checked.where("status != 'ok'"), number),
         )
 
-    status = """CASE
-        WHEN inventory_id IS NULL THEN 'no_copy'
-        WHEN has_film IS NULL THEN 'unknown_copy'
-        WHEN NOT has_film THEN 'unknown_film'
-        WHEN NOT has_category THEN 'no_category'
-        WHEN customer_id IS NULL THEN 'no_customer'
-        ELSE 'ok' END AS status"""
-    linked = feed.rentals(spark).join(materialize(_copy_links(sources), "copy_links"), "inventory_id", "left")
-    return feed.maintain(table, linked.selectExpr(*RENTAL.columns, status), write)
+    return feed.maintain(table, write)
 
 
 def _copy_links(sources: Sources) -> DataFrame:
@@ -103,13 +99,6 @@ def _copy_links(sources: Sources) -> DataFrame:
     )
 
 
-def _with_stored(table: Table, arrived: DataFrame, key: list[str]) -> DataFrame:
-    """The arrived rows together with the stored rows that have the same keys."""
-    if not table.exists():
-        return arrived
-    return arrived.unionByName(rows_with_keys(table.read(), arrived, key))
-
-
 def _append_once(table: Table, rows: DataFrame, number: int) -> None:
     if is_new_batch(table, number):
         table.append(rows, tags={"batch": number})

@@ -103,4 +103,5 @@ def test_hot_keys(spark, source):
 def test_similar_customers(spark, size, request):
     source = request.getfixturevalue(size)
     expected = brute_force.similar_sets(sql_rows(source, f"FROM {VIEWED}"))
-    assert rows(estimates.approx_similar_customers(spark, source)) == expected
+    found = rows(estimates.approx_similar_customers(spark, source))
+    assert set(found) <= set(expected) and len(found) == len(set(found)) >= 0.98 * len(expected)

@@ -3,11 +3,13 @@
 import random
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from matinee.operators import baskets, graph, similarity
+from matinee.operators import baskets, factors, graph, neighbours, similarity
 from matinee.operators.allocation import allocate_by_priority
 from matinee.operators.merge import compare_groups, newer_rows, newest_rows
 from matinee.operators.ranking import running_counts, top_ranks
@@ -78,7 +80,7 @@ def test_pruned_candidates_give_the_unpruned_result(
     assert rows(pruned.select(*shown)) == rows(expected.select(*shown))
 
 
-@pytest.mark.parametrize("large_baskets", [0, 1, 4])
+@pytest.mark.parametrize("large_baskets", [0, 1, 4, 20])
 def test_partners_count_large_baskets_in_full(stored, rng, large_baskets):
     members = {(basket, int(90 * rng.random() ** 2)) for basket in range(150) for _ in range(3)}
     for basket in range(large_baskets):
@@ -96,20 +98,15 @@ def households(rng: random.Random) -> set[tuple]:
     return {(BIG - owner, item) for owner, items in enumerate(sets) for item in items | {0}}
 
 
-def test_similar_sets_are_all_found_without_crowds(stored, rng, configure):
+@pytest.mark.parametrize("sets_per_block", [1, similarity.SETS_PER_BLOCK])
+def test_nearly_all_similar_sets_are_found(stored, rng, configure, monkeypatch, sets_per_block):
     configure({ROWS_PER_TASK: 100})
-    members = households(rng)
-    found = similarity.similar_sets(stored(members, "owner", "item"), threshold=Fraction(3, 5), min_size=5)
-    assert rows(found) == brute_force.similar_sets(members)
-
-
-def test_splitting_crowds_loses_few_similar_sets(stored, rng, monkeypatch):
-    monkeypatch.setattr(similarity, "CROWDED_ITEM", 0)
+    monkeypatch.setattr(similarity, "SETS_PER_BLOCK", sets_per_block)
     members = households(rng)
     found = similarity.similar_sets(stored(members, "owner", "item"), threshold=Fraction(3, 5), min_size=5)
     found, expected = rows(found), brute_force.similar_sets(members)
     assert set(found) <= set(expected)
-    assert len(found) == len(set(found)) >= 0.95 * len(expected)
+    assert len(found) == len(set(found)) >= 0.98 * len(expected)
 
 
 @pytest.mark.parametrize("rows_per_task", [10_000, 300])
@@ -158,6 +155,29 @@ def test_nearest_origins_prefer_the_smallest(stored, rng):
     assert rows(found) == sorted((member, *route) for member, route in expected.items())
 
 
+def test_dividing_hubs_over_tasks_does_not_change_the_factors(stored, rng, configure, monkeypatch):
+    monkeypatch.setattr(factors, "PASSES", 2)
+    links = stored(tangle(rng, 5), "member", "group")
+
+    def learned(rows_per_task: int) -> np.ndarray:
+        configure({ROWS_PER_TASK: rows_per_task})
+        sides = factors.factorize(links, nonnegative=True)
+        return np.array([vector for side in sides for _, vector in rows(side)])
+
+    whole = learned(10_000)
+    assert whole.min() >= 0 and whole.max(axis=1).min() > 0
+    assert learned(3) == pytest.approx(whole, abs=1e-9)
+
+
+def test_nearly_all_nearest_neighbours_are_found(spark):
+    vectors = np.random.default_rng(0).normal(size=(6000, factors.RANK))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(pa.table({"item": range(len(vectors)), "factors": list(vectors)}))
+    found = set(rows(neighbours.nearest_neighbours(table, 5).select("item", "other_item")))
+    exact = {(item, other) for item, row in enumerate(vectors) for other in np.argsort(-vectors @ row)[1:6]}
+    assert len(found) == len(exact) and len(found & exact) >= 0.95 * len(exact)
+
+
 def test_the_newest_row_is_never_a_mix(stored):
     states = stored([(1, 9, None), (1, None, 2), (1, 3, 1), (2, None, None)], "key", "value", "time")
     assert rows(newest_rows(states, "key", ["time", "value"])) == [(1, None, 2), (2, None, None)]

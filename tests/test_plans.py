@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import join_summary, salted_join
-from matinee.operators.skew import aggregate_together, hot_keys
+from matinee.operators import recommend
+from matinee.operators.joins import join_summary, pairs_in_blocks
+from matinee.operators.ranking import top_ranks
+from matinee.operators.skew import large_keys, leading_totals, with_shares
 from matinee.plans.campaign import Campaign
 from matinee.plans.history import as_of
+from matinee.session import ROWS_PER_TASK
 from matinee.sources.scratch import materialize
 from matinee.sources.tables import Sources
 from tests.brute_force import sets_by_key
@@ -56,6 +59,7 @@ def test_no_stage_of_a_build_needs_anything_to_be_small(spark, small, configure,
         assert not re.search("Broadcast|Cartesian|SinglePartition|Python|collect_list", plan), name
     for name in ("top_actor_counts", "category_recommendations", "actor_recommendations"):
         assert re.search(r"dense_rank\(.*, Partial", plans[name]), name
+    assert len(re.findall(r"ReadSchema: .*facts_each", plans["top_actor_counts"])) == 1
 
 
 def test_scans_read_only_the_columns_and_dates_in_use(spark, small, plan_of):
@@ -82,26 +86,36 @@ def test_a_star_in_a_third_of_all_credits_is_split(spark, lopsided, configure, p
     assert "skew=true" in plan_of(credits)
 
 
-def test_salting_evens_out_a_join_without_adaptive_execution(spark, lopsided, configure):
-    configure(NOTHING_IS_SMALL | KILOBYTES_ARE_SKEW | {"spark.sql.adaptive.enabled": "false"})
-    lookup = spark.range(-1, 50_000).selectExpr("greatest(id, 0) AS key", "id AS detail")
-    plain, salted = lopsided.join(lookup, "key"), salted_join(lopsided, lookup, "key", hot=[0, 7])
-
-    def busiest_task(joined: DataFrame) -> int:
-        return max(count for _, count in rows(joined.groupBy(F.spark_partition_id()).count()))
+def assert_even_tasks(result: DataFrame) -> None:
+    sizes = [count for _, count in rows(result.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) == 16 and max(sizes) < 2 * sum(sizes) / len(sizes)
 
-    assert rows(salted) == rows(plain)
-    assert busiest_task(salted) < 0.6 * busiest_task(plain)
 
+@pytest.mark.parametrize("list_key", [["shelf"], []])
+def test_the_readers_of_one_list_are_spread_evenly(spark, configure, list_key):
+    configure(NOTHING_IS_SMALL | KILOBYTES_ARE_SKEW | {"spark.sql.adaptive.enabled": "false"})
+    interests = spark.range(30_000).selectExpr("id AS customer", "id % 3 AS shelf", "2 AS max_skipped")
+    lists = materialize(spark.range(3000).selectExpr("id AS item", *["id % 3 AS shelf"] * len(list_key)), "lists")
+    assert_even_tasks(recommend.candidates(interests, lists, "customer", "item", list_key, ["item"], limit=3))
 
-def test_ordinary_keys_stay_together_and_hot_ones_are_spread(spark, configure):
-    configure(KILOBYTES_ARE_SKEW)
-    owner = "CASE id % 4 WHEN 0 THEN -1 WHEN 1 THEN NULL ELSE id DIV 20 END AS owner"
-    table, total = spark.range(80_000).selectExpr(owner, "id % 101 AS item"), F.count("*").alias("rows")
-    hot = hot_keys(table, "owner")
-    assert hot == [-1]
 
-    counts = aggregate_together(table, ["owner", "item"], hot, total)
-    assert rows(counts) == rows(table.groupBy("owner", "item").agg(total))
-    tasks = sets_by_key(rows(counts.select("owner", F.spark_partition_id())))
+def test_the_pairs_of_large_groups_are_spread_evenly(spark, configure):
+    configure(NOTHING_IS_SMALL | KILOBYTES_ARE_SKEW | {"spark.sql.adaptive.enabled": "false"})
+    members = spark.range(1000).selectExpr("if(id < 900, 0, id DIV 2) AS visit", "id AS film")
+    pairs = pairs_in_blocks(members, "visit", "film", block_size=32)
+    assert_even_tasks(pairs)
+    unordered = pairs.selectExpr("least(film, other_film)", "greatest(film, other_film)")
+    assert pairs.count() == unordered.distinct().count() == 900 * 899 // 2 + 50
+
+
+def test_an_owner_is_spread_once_it_outgrows_a_task_however_small_its_share(spark, configure):
+    configure(KILOBYTES_ARE_SKEW | {ROWS_PER_TASK: 25})
+    owner = "CASE WHEN id < 180 THEN -1 WHEN id % 4 = 1 THEN NULL ELSE id DIV 20 END AS owner"
+    table = spark.range(200_000).selectExpr(owner, "id AS film", "id * id % 13 AS item", "id % 3 AS points")
+    dealt = with_shares(table, large_keys(table, "owner"), "owner", by="film")
+    tasks = sets_by_key(rows(dealt.repartition("owner", "share").select("owner", F.spark_partition_id())))
     assert {owner for owner, used in tasks.items() if len(used) > 1} == {-1, None}
+
+    totals, order = table.groupBy("owner", "item").agg(F.sum("points").alias("points")), [F.desc("points")]
+    leaders = leading_totals(dealt, "owner", "item", {"points": F.sum}, order, 2)
+    assert rows(leaders) == rows(top_ranks(totals, ["owner"], order, 2, "rank"))

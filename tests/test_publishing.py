@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from matinee import cli
-from matinee.jobs import campaign, campaign_sql, mailing, merges, merges_sql, questions, reports
+from matinee.jobs import campaign, campaign_sql, exports, mailing, merges, merges_sql, questions, reports
 from matinee.plans.dialects import TSQL
 from matinee.sources.layouts import CAMPAIGN
 from matinee.sources.store import Store
@@ -49,7 +49,7 @@ def test_a_build_resumes_after_a_crash_but_not_on_other_rules(spark, untidy, out
     store = Store(spark, output)
     with stop_before_commit("actor_recommendations"):
         campaign.campaign_build(spark, untidy, output)
-    finished = {name: store[name].folders() for name in campaign.BUILD_STAGES[:15]}
+    finished = {name: store[name].folders() for name in campaign.BUILD_STAGES[:15] + campaign.BUILD_SUPPORT}
 
     report = rows(campaign.campaign_build(spark, untidy, output))
     assert [reused for *_, reused in report] == [True] * 15 + [False] * 2
@@ -91,12 +91,28 @@ def test_a_delivery_can_be_merged_again_after_a_stop_or_a_success(spark, untidy,
 def test_each_batch_counts_once(spark, untidy, output, stop_before_commit):
     with stop_before_commit("running_category_counts", version=3):
         merges.category_counts_incremental(spark, untidy, output)
-    assert Store(spark, output)["running_category_counts"].tags()["batches"] == [1, 2]
+    assert Store(spark, output)["running_category_counts"].read().agg({"last_batch": "max"}).first() == (2,)
     for _ in range(2):
         counts = merges.category_counts_incremental(spark, untidy, output)
         assert_matches(counts, untidy, merges_sql.CATEGORY_COUNTS_INCREMENTAL)
 
 
+def test_later_runs_merge_only_what_is_new_or_refuse(spark, tmp_path, output):
+    shop = Shop()
+    shop.film(1, categories=["Noir"])
+
+    def total_after_renting(month: int, **options) -> int:
+        shop.rent(7, 1, at=datetime(2024, month, 2))
+        counts = merges.category_counts_incremental(spark, shop.write(tmp_path / f"{month}"), output, **options)
+        return counts.first().rental_count
+
+    assert total_after_renting(10) == 1
+    assert total_after_renting(11) == 2
+    assert total_after_renting(12, batch_starts=[*merges.DEFAULT_BATCH_STARTS, "2024-11-01"]) == 3
+    with pytest.raises(merges.ChangedHistoryError, match="up to 2024-12-02"):
+        total_after_renting(3)
+
+
 def test_a_refresh_leaves_the_new_campaign(spark, untidy, output):
     changes = merges.campaign_refresh_merge(spark, untidy, output)
     assert {action for _, action, *_ in rows(changes)} >= {"inserted", "updated", "deleted"}
@@ -137,6 +153,16 @@ def test_sales_are_exported_with_a_header_and_two_decimals(spark, untidy, output
     assert records[-1] == ["8", "", "0", "0.00"]
 
 
+def test_an_export_holds_each_current_row_once(spark, untidy, output, tmp_path):
+    for _ in range(2):
+        summary = reports.sales_by_store(spark, untidy, output)
+    exports.export_table(spark, f"{output}/sales_by_store", str(tmp_path / "plain"))
+    plain = spark.read.csv(str(tmp_path / "plain"), summary.schema, header=True, escape='"')
+    assert rows(plain) == rows(summary)
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        exports.export_table(spark, f"{output}/sales_by_store", str(tmp_path / "plain"))
+
+
 def test_every_campaign_row_becomes_an_email_in_the_outbox(spark, untidy, output):
     emails = mailing.campaign_email_render(spark, untidy, output)
     numbered = """SELECT customer_id, row_number() OVER (PARTITION BY customer_id)::INT AS variant_no

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from matinee.session import in_parallel
 from matinee.sources.files import Location
-from matinee.sources.scratch import materialize, scratch_path, scratch_scope
-from matinee.sources.store import MAX_PATCHES, Store
+from matinee.sources.scratch import Passes, materialize, scratch_path, scratch_scope
+from matinee.sources.store import KEPT_VERSIONS, MAX_FOLDERS, MAX_PATCHES, Store
 from tests.compare import rows
 
 
@@ -77,6 +77,38 @@ def test_small_upserts_never_rewrite_a_large_table(spark, table, scores):
         table.upsert(scores((1, 1)), ["score"])
 
 
+def test_patches_add_no_joins_and_export_as_plain_rows(spark, table, scores, tmp_path):
+    for number in range(MAX_PATCHES + 1):
+        current = table.upsert(scores((number % 2, number)), ["key"])
+    assert current._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2
+    table.export(str(tmp_path / "plain"))
+    assert rows(spark.read.parquet(str(tmp_path / "plain"))) == [(0, MAX_PATCHES), (1, MAX_PATCHES - 1)]
+
+
+def test_a_few_keys_read_a_small_part_of_the_table(spark, table, scores, configure):
+    table.upsert(spark.range(1_000_000).selectExpr("nullif(id * 7 % 1000003, 0) AS key", "id AS score"), ["key"])
+    configure({"spark.sql.adaptive.enabled": "false"})
+    found = table.matching(scores((7, 0), (700_000, 0), (None, 0), (-5, 0)), ["key"])
+    assert rows(found) == [(None, 0), (7, 1), (700_000, 100_000)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 100_000
+
+
+def test_appended_folders_are_merged(table, scores):
+    for number in range(MAX_FOLDERS + 2):
+        table.append(scores((number, 0)))
+    assert len(table.folders()) == 2
+    assert rows(table.read()) == [(number, 0) for number in range(MAX_FOLDERS + 2)]
+
+
+def test_a_running_job_frees_only_the_old_folders_that_it_wrote(spark, output, table, scores):
+    Store(spark, output)["scores"].replace(scores((0, 0)))
+    (from_an_earlier_run,) = table.folders()
+    for number in range(KEPT_VERSIONS + 2):
+        table.replace(scores((number, 0)))
+    assert from_an_earlier_run in table.stale_folders() and len(table.stale_folders()) == KEPT_VERSIONS
+
+
 def test_appends_keep_repeats_and_do_not_mix_with_upserts(table, scores):
     table.append(scores((1, 1)))
     table.append(scores((1, 1)))
@@ -117,6 +149,13 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
     assert outside.exists() and not any(path.exists() for path in inside)
 
 
+def test_each_pass_frees_the_one_before(spark):
+    passes = Passes(spark, "numbers")
+    first = passes.store(spark.range(3))
+    second = passes.store(first.selectExpr("id + 1 AS id"))
+    assert rows(second) == [(1,), (2,), (3,)] and not Path(urlparse(first.inputFiles()[0]).path).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
