@@ -33,6 +33,11 @@ def row_key() -> Column:
     return _digest(F.concat_ws(":", doc_id, "text"))
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """The `doc_id` and `text` of each document, with its `row_key` and `text_key`."""
+    return docs.select("doc_id", row_key().alias("row_key"), text_key().alias("text_key"), "text")
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """Each document as one struct `doc` beside its `row_key`, so that no column name can clash."""
     return docs.select(row_key().alias("row_key"), F.struct("*").alias("doc"))

@@ -13,6 +13,7 @@ time. Only the members that this leaves outside the bucket's largest group then
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +23,24 @@ from pyspark.sql import functions as F
 
 from matinee.llm import corpus, hyperminhash
 from matinee.llm.words import Words
-from matinee.operators.batches import Columns, derive, lists, map_groups, offsets_of, run_heads, slices, spread
+from matinee.operators.batches import (
+    Columns,
+    derive,
+    lists,
+    map_groups,
+    offsets_of,
+    run_heads,
+    slices,
+    spread,
+)
 from matinee.operators.graph import edge_components
 from matinee.operators.joins import join_summary
 from matinee.sources.scratch import materialize, materialize_outcome
 
 PAIRS_AT_ONCE = 2**14
 
-# Two members of a tile are compared if one has the first of these sides and the other the second.
-_ROW, _COLUMN = 1, 2
+# Bits for the sides of a tile that a member lies on. Two are compared if together they have both.
+_ROW, _COLUMN, _BOTH = 1, 2, 3
 
 
 @dataclass(frozen=True)
@@ -52,28 +62,25 @@ class Similarity:
 
 
 def find_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """A row per input row: doc_id, n_shingles, component_id, kept and the `row_key` to join on.
+    """A row per input row: doc_id, n_shingles, component_id, kept, and two keys to join on.
 
     Words are runs of anything but ASCII white space, with A to Z lowered. A text of fewer words
     than a shingle is one shingle; a null or blank text has none and is linked with nothing.
     `component_id` is the smallest id that links lead to, and the row that has it is `kept`. A null
     id is the smallest only where a group has no other. Rows that repeat an id are judged each by
     its own text, and further columns are ignored. Shingles are compared as 64-bit hashes.
+    `row_key` stands for the document and `component` for its group, even where ids are null.
     """
 
     def steps() -> DataFrame:
-        keyed = docs.select(
-            "doc_id", corpus.row_key().alias("row_key"), corpus.text_key().alias("text_key"), "text"
-        )
         sketch = "n_shingles bigint, registers binary, bands array<bigint>"
-        rows = derive(keyed, ["text"], lambda texts: _sketch(texts, similarity), sketch)
+        rows = derive(corpus.keyed(docs), ["text"], partial(_sketch, similarity=similarity), sketch)
         rows = materialize(rows.withColumn("node", F.monotonically_increasing_id()), "sketches")
         texts = materialize(corpus.distinct_texts(rows.where("n_shingles > 0")), "texts")
-        components = _components(rows.join(texts.select("node"), "node", "left_semi"), rows, docs, similarity)
-        groups = texts.join(components, "node", "left").selectExpr(
-            "text_key", "coalesce(component, node) AS component"
-        )
-        placed = rows.join(groups, "text_key", "left").withColumn("component", F.coalesce("component", "node"))
+        members = _shared_buckets(rows.join(texts, "node", "left_semi"))
+        components = _components(materialize(members, "buckets"), rows, docs, similarity)
+        groups = _with_components(texts, components).select("text_key", "component")
+        placed = _with_components(rows, groups, "text_key")
         smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
         return join_summary(placed, smallest, "component").selectExpr(
             "doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept", "row_key", "component"
@@ -90,17 +97,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return survivors.select("doc.*")
 
 
-def _components(nodes: DataFrame, sketches: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    members = materialize(_shared_buckets(nodes), "buckets")
-    own_block = F.xxhash64("bucket", _block(F.col("size"), similarity)).alias("tile")
-    tiles = members.select(own_block, "band", "node", F.lit(_ROW | _COLUMN).alias("sides"))
-    components = materialize(edge_components(_links(tiles, sketches, docs, similarity)), "components")
-
-    crowded = members.where(F.col("size") > similarity.block_size)
-    if crowded.isEmpty():
-        return components
-    links = _links(_tiles_across_blocks(crowded, components, similarity), sketches, docs, similarity)
-    return components if links.isEmpty() else edge_components(links.union(components))
+def _with_components(rows: DataFrame, components: DataFrame, key: str = "node") -> DataFrame:
+    """Add each row's `component`, which is its own node if it is linked with nothing."""
+    return rows.join(components, key, "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -112,44 +111,66 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return members.join(firsts.drop("roster"), "bucket")
 
 
-def _tiles_across_blocks(crowded: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which each block of a bucket's strays meets each block of all its members."""
-    crowded = crowded.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    largest = F.max(F.struct("count", "component"))
-    cores = crowded.groupBy("bucket", "component").count().groupBy("bucket").agg(
+def _components(
+    members: DataFrame, sketches: DataFrame, docs: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Connect the nodes within blocks, and then the resulting groups across blocks."""
+    own_block = F.xxhash64("bucket", _block("size", similarity))
+    tiles = members.withColumns({"tile": own_block, "sides": F.lit(_BOTH), "component": F.col("node")})
+    components = materialize(edge_components(_links(tiles, sketches, docs, similarity)), "components")
+
+    crowded = members.where(F.col("size") > similarity.block_size)
+    if crowded.isEmpty():
+        return components
+    crowded = materialize(_with_strays(_with_components(crowded, components)), "crowded")
+    sketches = sketches.join(crowded, "node", "left_semi")
+    links = _links(_tiles_across_blocks(crowded, similarity), sketches, docs, similarity)
+    if links.isEmpty():
+        return components
+    merges = materialize(edge_components(links).toDF("component", "merged"), "merges")
+    regrouped = components.join(merges, "component", "left")
+    newly_linked = merges.join(components.selectExpr("node AS component"), "component", "left_anti")
+    return regrouped.selectExpr("node", "coalesce(merged, component) AS component").union(newly_linked)
+
+
+def _with_strays(members: DataFrame) -> DataFrame:
+    """The buckets that have `strays` outside their largest component, the `core`."""
+    sizes, largest = members.groupBy("bucket", "component").count(), F.max(F.struct("count", "component"))
+    cores = sizes.groupBy("bucket").agg(
         largest["component"].alias("core"), (F.sum("count") - largest["count"]).alias("strays")
     )
-    crowded = materialize(join_summary(crowded, cores.where("strays > 0"), "bucket"), "crowded")
+    return join_summary(members, cores.where("strays > 0"), "bucket")
 
-    def side(members: DataFrame, sides: int, stray_block: Column, block: Column) -> DataFrame:
-        dealt = members.withColumns({"stray_block": stray_block, "block": block, "sides": F.lit(sides)})
-        tile = F.xxhash64("bucket", "stray_block", "block").alias("tile")
-        return dealt.select(tile, "band", "node", "sides", "component")
 
-    strays, size = F.col("strays"), F.col("size")
-    rows = side(crowded.where("component != core"), _ROW, _block(strays, similarity), _each_block(size, similarity))
-    return rows.union(side(crowded, _COLUMN, _each_block(strays, similarity), _block(size, similarity)))
+def _tiles_across_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles in which each block of a bucket's strays meets each block of all its members."""
+    rows = members.where("component != core").withColumns(
+        {"sides": F.lit(_ROW), "row": _block("strays", similarity), "column": _blocks("size", similarity)}
+    )
+    columns = members.withColumns(
+        {"sides": F.lit(_COLUMN), "row": _blocks("strays", similarity), "column": _block("size", similarity)}
+    )
+    return rows.union(columns).withColumn("tile", F.xxhash64("bucket", "row", "column"))
 
 
-def _block(size: Column, similarity: Similarity) -> Column:
-    return F.pmod(F.xxhash64("bucket", "node"), F.ceil(size / similarity.block_size))
+def _block(size: str, similarity: Similarity) -> Column:
+    return F.pmod(F.xxhash64("bucket", "node"), F.ceil(F.col(size) / similarity.block_size))
 
 
-def _each_block(size: Column, similarity: Similarity) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.ceil(size / similarity.block_size) - 1))
+def _blocks(size: str, similarity: Similarity) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.ceil(F.col(size) / similarity.block_size) - 1))
 
 
 def _links(tiles: DataFrame, sketches: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Confirmed links that span what each tile connects, leaving out members of one `component`."""
-    if "component" not in tiles.columns:
-        tiles = tiles.withColumn("component", F.col("node"))
-    tiles = tiles.join(sketches.select("node", "row_key", "n_shingles", "registers", "bands"), "node")
-    suspects = map_groups(tiles, ["tile"], lambda batch: _suspects(batch, similarity), tiles.schema)
+    """Confirmed links between the members' components, just enough to span what each tile connects."""
+    tiles = tiles.select("node", "tile", "band", "sides", "component")
+    tiles = tiles.join(sketches.select("node", "row_key", "n_shingles", "registers"), "node")
+    suspects = map_groups(tiles, ["tile"], partial(_suspects, similarity=similarity), tiles.schema)
     suspects = materialize(suspects, "suspects")
     if suspects.isEmpty():
         return suspects.selectExpr("node", "node AS neighbour")
-    suspects = corpus.with_texts(suspects, docs)
-    links = map_groups(suspects, ["tile"], lambda batch: _confirm(batch, similarity), "node bigint, neighbour bigint")
+    confirm = partial(_confirm, similarity=similarity)
+    links = map_groups(corpus.with_texts(suspects, docs), ["tile"], confirm, "node bigint, neighbour bigint")
     return materialize(links, "links")
 
 
@@ -167,11 +188,12 @@ def _sketch(texts: pa.Array, similarity: Similarity) -> Columns:
     return sizes, [row.tobytes() for row in registers], lists(bands.ravel(), [bands.shape[1]] * len(sets))
 
 
-def _plausible_pairs(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _plausible_pairs(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[np.ndarray, ...]]:
     """The pairs of rows that sizes and sketches cannot rule out, each in its first common band only."""
-    sides, sizes, band, component = (tiles[name].to_numpy() for name in ("sides", "n_shingles", "band", "component"))
+    names = ("sides", "n_shingles", "band", "component")
+    sides, sizes, band, component = (tiles[name].to_numpy() for name in names)
     registers = np.frombuffer(b"".join(tiles["registers"].to_pylist()), np.uint16).reshape(len(tiles), -1)
-    bands = tiles["bands"].flatten().to_numpy().reshape(len(tiles), -1)
+    bands = hyperminhash.band_keys(registers, hyperminhash.band_width(similarity.threshold))
     tile = np.cumsum(run_heads(tiles["tile"].to_numpy()))
     later = np.searchsorted(tile, tile, "right") - np.arange(len(tile)) - 1
     chunks = np.flatnonzero(run_heads(offsets_of(later)[:-1] // PAIRS_AT_ONCE))
@@ -179,7 +201,7 @@ def _plausible_pairs(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[
         one, distance = spread(later[start:end])
         one, other = start + one, start + one + distance + 1
         smaller, larger = np.minimum(sizes[one], sizes[other]), np.maximum(sizes[one], sizes[other])
-        wanted = (sides[one] | sides[other] == _ROW | _COLUMN) & (component[one] != component[other])
+        wanted = (sides[one] | sides[other] == _BOTH) & (component[one] != component[other])
         wanted &= similarity.reached(smaller, larger)
         one, other, larger = one[wanted], other[wanted], larger[wanted]
         wanted = (bands[one] == bands[other]).argmax(1) == band[one]
@@ -213,4 +235,4 @@ def _confirm(tiles: pa.RecordBatch, similarity: Similarity) -> Columns:
                 if similarity.reached(common, len(sets[one]) + len(sets[other]) - common):
                     parent[root(one)] = root(other)
                     links.append((one, other))
-    return list(tiles["node"].to_numpy()[np.array(links, int).reshape(-1, 2).T])
+    return list(tiles["component"].to_numpy()[np.array(links, int).reshape(-1, 2).T])
