@@ -10,6 +10,8 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
     "embeddings": "vec_id bigint, embedding array<float>",
 }
+# Rows of a few numbers each, so this many are under 100 MB.
+BROADCAST_ROWS = 500_000
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -48,10 +50,15 @@ def distinct_texts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("text_key").agg(F.min("node").alias("node"), F.count("*").alias("copies"))
 
 
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """A stored table of narrow rows, to be broadcast if a count shows it small and else shuffled."""
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
 def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add the `text` to rows that have a `row_key`, once however often the document repeats."""
+    """Add the `text` to stored rows that have a `row_key`, once however often the document repeats."""
     texts = docs.select(row_key().alias("row_key"), "text")
-    texts = texts.join(wanted.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    texts = texts.join(broadcast_if_few(wanted.select("row_key")), "row_key", "left_semi").dropDuplicates(["row_key"])
     return wanted.join(texts, "row_key")
 
 

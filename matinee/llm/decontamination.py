@@ -40,12 +40,12 @@ def measure_indexed(index: PositionalIndex, benchmark: DataFrame, overlap: Overl
     size = overlap.window
     items = benchmark.select("item_id", words("text").alias("words"))
     items = items.withColumn("first", F.expr(f"explode(sequence(1, greatest(size(words) - {size} + 1, 1)))"))
-    windows = items.select("item_id", F.slice("words", "first", size).alias("phrase")).distinct()
+    windows = items.select("item_id", F.slice("words", "first", size).alias("phrase"))
     matches = materialize(index.search(windows, overlap.slop), "matches")
 
     hit = matches.where("exact").selectExpr("row_key", "explode(sequence(start, start + size(phrase) - 1)) AS word")
     hits = hit.groupBy("row_key").agg(F.count_distinct("word").alias("n_hit"))
-    quoted = matches.drop("start").distinct().join(windows, "phrase").groupBy("row_key").agg(
+    quoted = matches.drop("start").distinct().join(windows.distinct(), "phrase").groupBy("row_key").agg(
         F.expr("array_sort(collect_set(if(exact, item_id, NULL))) AS items"),
         F.expr("array_sort(collect_set(item_id)) AS near_items"),
     )
@@ -66,4 +66,4 @@ def measure_indexed(index: PositionalIndex, benchmark: DataFrame, overlap: Overl
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows that are not contaminated, with all their columns; repeated rows stay repeated."""
     contaminated = materialize(measure(docs, benchmark, overlap).where("contaminated").select("row_key"), "keys")
-    return corpus.packed(docs).join(contaminated, "row_key", "left_anti").select("doc.*")
+    return corpus.packed(docs).join(corpus.broadcast_if_few(contaminated), "row_key", "left_anti").select("doc.*")

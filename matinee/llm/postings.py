@@ -1,10 +1,11 @@
 """A positional inverted index over documents, with phrase and proximity search.
 
-The index is a Parquet table of (term, document, position). Each input partition becomes a segment
-sorted by term, so building it needs no shuffle and a very common term is spread over all segments.
-A search reads the lists of each phrase's rarest terms, moves every posting back by the term's
-offset in the phrase, and intersects the lists. The few starts that survive are checked against the
-document's words. Only DataFrame functions are used.
+The index is a Parquet table of (term, document, position), three numbers for each word. Each input
+partition becomes a segment sorted by term, so building it needs no shuffle and a very common term
+is spread over all segments. A search reads the lists of each phrase's rarest terms, moves every
+posting by the term's offset in the phrase, and intersects the lists. The few starts that survive
+are checked against the document's words, so a clash of hashes never changes a result. Only
+DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm import corpus
@@ -21,8 +22,9 @@ from matinee.sources.scratch import materialize, scratch_path, write_and_read
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # How many of a phrase's rarest terms have their lists intersected.
 PROBED_TERMS = 3
-# A probe is four numbers, so this many are well under 100 MB. More are joined by a shuffle.
-BROADCAST_PROBES = 1_000_000
+
+# What WORD leaves out, apart from the space.
+_SEPARATOR = r"[\x00-\x1F\x21-\x2F\x3A-\x60\x7B-\x7F]"
 
 
 def words(text: Column | str) -> Column:
@@ -33,7 +35,10 @@ def words(text: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """`postings` has a `term` hash, a `row_key` and a `position` from 0 for each word of `docs`."""
+    """`postings` has a `term` hash, a `doc` hash and a `position` from 0 for each word of `docs`.
+
+    One more posting, whose term is null, marks the end of each document and holds its `row_key`.
+    """
 
     docs: DataFrame
     postings: DataFrame
@@ -41,9 +46,17 @@ class PositionalIndex:
     @classmethod
     def build(cls, docs: DataFrame, path: str | None = None) -> PositionalIndex:
         """Index `doc_id` and `text` into a new folder, by default in scratch space."""
-        keyed = docs.select(corpus.row_key().alias("row_key"), "text")
-        postings = keyed.select("row_key", F.posexplode(words("text")).alias("position", "word"))
-        segments = postings.select(_term("word"), "row_key", "position").sortWithinPartitions("term")
+        keyed = docs.select(corpus.row_key().alias("row_key"), "text").withColumn("doc", F.xxhash64("row_key"))
+        # Splitting at one character takes half the time of matching each word.
+        spaced = F.regexp_replace(_folded(F.coalesce("text", F.lit(""))), _SEPARATOR, " ")
+        ended = F.concat(F.array_remove(F.split(spaced, " "), ""), F.array(F.lit(None).cast("string")))
+        postings = keyed.select("row_key", "doc", F.posexplode(ended).alias("position", "word")).select(
+            F.when(F.isnotnull("word"), F.hash("word")).alias("term"),
+            "doc",
+            "position",
+            F.when(F.isnull("word"), F.col("row_key")).alias("row_key"),
+        )
+        segments = postings.sortWithinPartitions("term")
         return cls(docs, write_and_read(segments, path or scratch_path(docs.sparkSession, "postings")))
 
     @classmethod
@@ -52,8 +65,9 @@ class PositionalIndex:
         return cls(docs, docs.sparkSession.read.parquet(path))
 
     def lengths(self) -> DataFrame:
-        """The `row_key` and `n_words` of each document that has words."""
-        return self.postings.groupBy("row_key").agg((F.max("position") + 1).cast("bigint").alias("n_words"))
+        """The `doc`, `row_key` and `n_words` of each distinct document."""
+        ends = self.postings.where("term IS NULL")
+        return ends.selectExpr("doc", "row_key", "bigint(position) AS n_words").distinct()
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Where each `phrase`, an array of words, occurs: row_key, phrase, start and exact.
@@ -64,53 +78,57 @@ class PositionalIndex:
         """
         phrases = phrases.select("phrase").where(F.size("phrase") > 0).distinct()
         phrases = materialize(phrases.withColumn("phrase_no", F.monotonically_increasing_id()), "phrases")
-        starts = materialize(self._intersect(self._probes(phrases), slop), "starts")
-        candidates = starts.join(phrases, "phrase_no").groupBy("row_key").agg(
+        starts = self._intersect(self._probes(phrases), slop)
+        candidates = starts.join(phrases, "phrase_no").groupBy("doc").agg(
             F.collect_set(F.struct("phrase", "start")).alias("candidates")
         )
+        candidates = materialize(candidates.join(self.lengths(), "doc"), "candidates")
         candidates = corpus.with_texts(candidates, self.docs).select(
             "row_key", words("text").alias("words"), "candidates"
         )
-        nearby = f"slice(words, greatest(start + i - {slop}, 0) + 1, greatest(least(start + i, {slop}) + {slop} + 1, 0))"
+        first, width = f"greatest(start + i - {slop}, 0) + 1", f"greatest(least(start + i, {slop}) + {slop} + 1, 0)"
+        nearby = f"transform(phrase, (word, i) -> array_contains(slice(words, {first}, {width}), word))"
         checked = candidates.selectExpr("row_key", "words", "inline(candidates)").selectExpr(
             "row_key",
             "phrase",
             "start",
             "start >= 0 AND slice(words, start + 1, size(phrase)) = phrase AS exact",
-            f"forall(transform(phrase, (word, i) -> array_contains({nearby}, word)), found -> found) AS near",
+            f"forall({nearby}, found -> found) AS near",
         )
         return checked.where("exact OR near").drop("near")
 
+    def _lists(self, terms: DataFrame) -> DataFrame:
+        """The postings of each `term` of a stored table."""
+        wanted = corpus.broadcast_if_few(terms.select("term"))
+        return self.postings.drop("row_key").join(wanted, "term", "left_semi")
+
     def _probes(self, phrases: DataFrame) -> DataFrame:
-        """Each phrase's rarest terms with their `offset` and `rarity` from 1; a short one repeats its last."""
-        terms = phrases.select(
-            "phrase_no", F.size("phrase").alias("size"), F.posexplode("phrase").alias("offset", "word")
-        ).select("phrase_no", "size", "offset", _term("word"))
-        tested = _broadcast_if_few(materialize(terms.select("term").distinct(), "terms"))
-        frequencies = self.postings.join(tested, "term", "left_semi").groupBy("term").count()
-        rarest_first = Window.partitionBy("phrase_no").orderBy(F.asc_nulls_first("count"), "offset")
-        ranked = terms.join(frequencies, "term", "left").withColumn("rank", F.row_number().over(rarest_first))
-        rarity = F.expr(f"explode(sequence(rank, if(rank = size, {PROBED_TERMS}, rank))) AS rarity")
-        probes = ranked.where(F.col("rank") <= PROBED_TERMS).select("phrase_no", "term", "offset", rarity)
+        """Each phrase's `rarest` terms with their offsets, the rarest first."""
+        terms = phrases.select("phrase_no", F.posexplode("phrase").alias("offset", "word"))
+        terms = terms.select("phrase_no", "offset", F.hash(_folded("word")).alias("term"))
+        counted = terms.join(self._lists(terms).groupBy("term").count(), "term", "left")
+        by_rarity = F.sort_array(F.collect_list(F.struct("count", "offset", "term")))
+        probes = counted.groupBy("phrase_no").agg(F.slice(by_rarity, 1, PROBED_TERMS).alias("rarest"))
         return materialize(probes, "probes")
 
     def _intersect(self, probes: DataFrame, slop: int) -> DataFrame:
-        def starts_by(rarity: int, name: str) -> DataFrame:
-            hits = self.postings.join(_broadcast_if_few(probes.where(F.col("rarity") == rarity)), "term")
-            return hits.select("row_key", "phrase_no", (F.col("position") - F.col("offset")).alias(name))
-
-        starts = starts_by(1, "start")
-        for rarity in range(2, PROBED_TERMS + 1):
-            tolerated = starts.withColumn("shifted", F.expr(f"explode(sequence(start - {slop}, start + {slop}))"))
-            agreed = tolerated.join(starts_by(rarity, "shifted"), ["row_key", "phrase_no", "shifted"], "left_semi")
-            starts = agreed.drop("shifted").distinct()
-        return starts
-
-
-def _term(word: str) -> Column:
-    """Two words with one hash only cost a candidate that the final check rejects."""
-    return F.xxhash64(word).alias("term")
-
-
-def _broadcast_if_few(stored: DataFrame) -> DataFrame:
-    return F.broadcast(stored) if stored.count() <= BROADCAST_PROBES else stored
+        """The doc, phrase_no and start at which all of a phrase's probed terms are about in place."""
+        lists = materialize(self._lists(probes.select(F.explode("rarest.term").alias("term"))), "lists")
+        leads = corpus.broadcast_if_few(probes.withColumn("term", F.expr("rarest[0].term")))
+        starts = lists.join(leads, "term").selectExpr(
+            "doc", "phrase_no", "rarest.term AS terms", "rarest.offset AS offsets", "position - offsets[0] AS start"
+        )
+        for rarity in range(1, PROBED_TERMS):
+            # A phrase of fewer words probes its last term again.
+            probe = f"least({rarity}, size(terms) - 1)"
+            place = f"start + offsets[{probe}]"
+            expected = starts.selectExpr(
+                "*", f"terms[{probe}] AS term", f"explode(sequence({place} - {slop}, {place} + {slop})) AS position"
+            )
+            starts = expected.join(lists, ["doc", "term", "position"], "left_semi").drop("term", "position")
+        return starts.select("doc", "phrase_no", "start")
+
+
+def _folded(text: Column | str) -> Column:
+    """Lower case in which no letter depends on its neighbours, as the final sigma otherwise would."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))

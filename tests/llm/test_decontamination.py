@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from matinee.llm import corpus
 from matinee.llm.decontamination import Overlap, drop_contaminated, measure
 from matinee.llm.postings import WORD, PositionalIndex
 from tests.compare import rows
@@ -58,6 +59,15 @@ def test_one_word_in_twenty_contaminates_whatever_the_ids(table):
     assert rows(kept.select("doc_id", "text")) == [(None, clean), (1, clean), (1, clean), (2, None)]
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, corpus.BROADCAST_ROWS])
+def test_only_a_to_z_match_in_either_case(table, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(corpus, "BROADCAST_ROWS", broadcast_rows)
+    items = [(1, "ΟΔΟΣ Alpha"), (2, "État İs"), (3, "kelvin")]
+    texts = ["ΟΔΟΣ.ALPHA", "οδος alpha", "ÉTAT İS", "état İs", "\N{KELVIN SIGN}elvin", "KELVIN_kelvin"]
+    found = measure(table(enumerate(texts)), table(items, ITEMS))
+    assert rows(found.select("doc_id", "n_words", "n_hit", "items", "contaminated")) == scanned(texts, items, 13)
+
+
 def test_empty_tables(table):
     assert measure(table([]), table([(0, "a b")], ITEMS)).isEmpty()
     assert rows(measure(table([(1, "a b")]), table([], ITEMS)).drop("row_key")) == [(1, 2, 0, [], [], False)]
