@@ -12,9 +12,12 @@ module. Characters newer than another library's version may be split differently
 
 import base64
 import os
+import re
 from array import array
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Hashable
+from functools import lru_cache
 from pathlib import Path
+from string import punctuation
 from typing import Any
 
 import ahocorasick
@@ -29,23 +32,29 @@ from matinee.operators.batches import Columns, derive, lists
 # The split pattern that goes with the 50k byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_VOCABULARY = "byte_bpe_50k"
+# An entry takes about 150 bytes.
 MEMO_ENTRIES = 300_000
+MEMOISED_WORDS = 1_000_000
 LONGEST_MEMOISED_PIECE = 64
 
+_DECODED = "token_ids array<int>, decoded binary"
+_find_pieces = regex.compile(SPLIT_PATTERN).findall
+# The split pattern starts a piece at every space before a word, so words are encoded on their own.
+split_words = re.compile(r" (?=\S)").split
+
 
 class Tokenizer:
     """A vocabulary of ranked tokens. Bytes are held as Latin-1, one character each.
 
-    It travels to the tasks as the bare ranks; each task builds its search tables on first use.
+    It travels to the tasks as the bare ranks; each worker builds its search tables on first use.
     """
 
-    def __init__(self, ranks: dict[bytes, int], name: str = "", pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int], name: str = ""):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self.name = name
-        self.splitter = regex.compile(pattern)
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
-        self._encoder: _PieceEncoder | None = None
+        self._encoder: _Encoder | None = None
         self._spellings: pa.Array | None = None
 
     @classmethod
@@ -55,13 +64,17 @@ class Tokenizer:
         entries = (line.split() for line in lines if line.strip())
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, name)
 
-    def encode_pieces(self, pieces: Iterable[str]) -> np.ndarray:
-        """The token ids of consecutive matches of the split pattern."""
-        self._encoder = self._encoder or _PieceEncoder(self._ranks)
-        return np.frombuffer(b"".join(map(self._encoder.packed_ids.__getitem__, pieces)), np.int32)
+    def ranks(self) -> dict[bytes, int]:
+        return {token.encode("latin-1"): rank for token, rank in self._ranks.items()}
 
     def encode(self, text: str | None) -> np.ndarray:
-        return self.encode_pieces(self.splitter.findall(text or ""))
+        """The token ids of a text; none for null."""
+        self._encoder = self._encoder or _encoder_for(tuple(self._ranks), tuple(self._ranks.values()))
+        return np.frombuffer(self._encoder.pack_text(text or ""), np.int32)
+
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        encoded = [self.encode(text) for text in texts.to_pylist()]
+        return lists(np.concatenate(encoded), [len(ids) for ids in encoded])
 
     def decode(self, token_ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids; null if the list is null or holds an unknown id."""
@@ -81,12 +94,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     A null or empty text has no tokens, and the strings of special tokens are ordinary text.
     Other columns pass through, except one named `token_ids`.
     """
-
-    def encode_texts(texts: pa.Array) -> Columns:
-        encoded = [tokenizer.encode(text) for text in texts.to_pylist()]
-        return [lists(np.concatenate(encoded), [len(ids) for ids in encoded])]
-
-    return derive(docs, ["text"], encode_texts, "token_ids array<int>")
+    return derive(docs, ["text"], lambda texts: [tokenizer.encode_all(texts)], "token_ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -95,32 +103,59 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     They are bytes because a cut list of ids may end inside a character. A null list, or one with a
     null or unknown id, gives null.
     """
-    outputs = "token_ids array<int>, decoded binary"
-    return derive(encoded, ["token_ids"], lambda ids: [ids, tokenizer.decode(ids)], outputs)
+    return derive(encoded, ["token_ids"], lambda ids: [ids, tokenizer.decode(ids)], _DECODED)
+
+
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """What `encode` and then `decode` give, with the ids crossing between Python and the JVM once."""
 
+    def there_and_back(texts: pa.Array) -> Columns:
+        token_ids = tokenizer.encode_all(texts)
+        return token_ids, tokenizer.decode(token_ids)
+
+    return derive(docs, ["text"], there_and_back, _DECODED)
+
+
+class _Encoder:
+    """Turns text into the bytes of its 32-bit token ids."""
 
-class _PieceEncoder:
     def __init__(self, ranks: dict[str, int]):
         self._ranks = ranks
         self._automaton = ahocorasick.Automaton()
         for token in ranks:
-            self._automaton.add_word(token, token)
+            self._automaton.add_word(token, (len(token) - 1, token))
         self._automaton.make_automaton()
-        self._shorter = _Memo(self._longest_prefix)
-        self._compatible = _Memo(self._stay_apart)
-        self.packed_ids = _Memo(self._pack_ids)
-
-    def _pack_ids(self, piece: str) -> bytes:
+        self._shorter = Memo(self._longest_prefix)
+        self._compatible = Memo(self._stay_apart)
+        self._words = Memo(self._pack_word, MEMOISED_WORDS, worth_keeping=str.isalpha)
+        self._pieces = Memo(self._pack_piece)
+
+    def pack_text(self, text: str) -> bytes:
+        first, *words = split_words(text)
+        return b"".join([*map(self._pieces.__getitem__, _find_pieces(first)), *map(self._words.__getitem__, words)])
+
+    def _pack_word(self, word: str) -> bytes:
+        """The ids of a space and the word after it, which may be several pieces."""
+        if word.isalpha():
+            return self._pack_piece(" " + word)
+        if word[-1] in punctuation and word[:-1].isalpha():
+            return self._words[word[:-1]] + self._pieces[word[-1]]
+        pieces = _find_pieces(" " + word)
+        spaced = self._words[pieces[0][1:]] if len(pieces) > 1 else self._pieces[pieces[0]]
+        return spaced + b"".join(map(self._pieces.__getitem__, pieces[1:]))
+
+    def _pack_piece(self, piece: str) -> bytes:
         data = piece.encode().decode("latin-1")
         tokens = [data] if data in self._ranks else self._divide(data)
         return array("i", [self._ranks[token] for token in tokens]).tobytes()
 
     def _divide(self, data: str) -> list[str]:
-        longest = [""] * (len(data) + 1)
-        for last, token in self._automaton.iter(data):
-            longest[last + 1 - len(token)] = token
+        size = len(data)
+        longest = [""] * (size + 1)
+        for last, (back, token) in self._automaton.iter(data):
+            longest[last - back] = token
         tokens, done, candidate = [], 0, longest[0]
-        while done < len(data):
+        while done < size:
             if not candidate:
                 undone = tokens.pop()
                 done, candidate = done - len(undone), self._shorter[undone]
@@ -148,16 +183,24 @@ class _PieceEncoder:
         return tuple(parts) == pair
 
 
-class _Memo(dict):
+@lru_cache(maxsize=2)
+def _encoder_for(tokens: tuple[str, ...], ranks: tuple[int, ...]) -> _Encoder:
+    """One encoder for all the tasks of a worker, so that they share what it has memoised."""
+    return _Encoder(dict(zip(tokens, ranks)))
+
+
+class Memo(dict):
     """The results of a function by its argument, bounded in both number and size of arguments."""
 
-    def __init__(self, function: Callable[[Any], Any]):
-        self._function = function
+    def __init__(
+        self, function: Callable[[Any], Any], entries: int = MEMO_ENTRIES, worth_keeping: Callable[[Any], bool] = bool
+    ):
+        self._function, self._entries, self._worth_keeping = function, entries, worth_keeping
 
     def __missing__(self, argument: Hashable) -> Any:
         result = self._function(argument)
-        if len(self) >= MEMO_ENTRIES:
-            self.clear()
-        if len(argument) <= LONGEST_MEMOISED_PIECE:
+        if len(argument) <= LONGEST_MEMOISED_PIECE and self._worth_keeping(argument):
+            if len(self) >= self._entries:
+                self.clear()
             self[argument] = result
         return result

@@ -131,9 +131,8 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Encode every document and decode the ids again, with a digest of both."""
-    tokenizer = bpe.Tokenizer.load()
-    encoded = bpe.encode(read_table(spark, source, "documents").select("doc_id", "text"), tokenizer)
-    return bpe.decode(encoded, tokenizer).select(
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    return bpe.round_trip(docs, bpe.Tokenizer.load()).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
