@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.bpe import Tokenizer
+from matinee.llm.token_counter import TokenCounter
 from matinee.operators.batches import Columns, derive
 from matinee.operators.reshape import union_all
 from matinee.sources.scratch import materialize, scratch_scope
@@ -27,13 +28,13 @@ def count_tokens(docs: DataFrame, tokenizers: Sequence[Tokenizer]) -> DataFrame:
 
     A null text is empty. Other columns pass through unless they have one of the three names.
     """
+    counter, versions = TokenCounter(tokenizers), [each.name for each in tokenizers]
 
     def count(texts: pa.Array) -> Columns:
         counts = []
         for text in texts.fill_null("").to_pylist():
-            pieces = {splitter: splitter.findall(text) for splitter in {each.splitter for each in tokenizers}}
             size = len(text.encode())
-            counts.append([(each.name, len(each.encode_pieces(pieces[each.splitter])), size) for each in tokenizers])
+            counts.append([(version, tokens, size) for version, tokens in zip(versions, counter.count(text))])
         return [counts]
 
     schema = "n_tokens array<struct<tokenizer_version: string, n_tokens: bigint, n_bytes: bigint>>"

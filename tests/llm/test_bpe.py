@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matinee.llm import bpe
+from matinee.llm.token_counter import TokenCounter
 from tests.compare import rows
 from tests.llm.texts import ODD_TEXTS, prose, with_clashes
 
@@ -35,6 +36,14 @@ def test_any_text_gets_the_ids_of_the_library(name, text):
     assert own.encode(text).tolist() == library.encode_ordinary(text)
 
 
+def test_counting_under_two_vocabularies_equals_encoding_with_each(rng):
+    tokenizers, libraries = zip(both(), both("byte_bpe_multi_50k"))
+    counter = TokenCounter(tokenizers)
+    jumbles = ["".join(rng.choices("'sdl  01-.\n\t\x1c\x85\xa0é霧", k=40)) for _ in range(500)]
+    for text in ["", " ", "x " + "ab" * 2000, prose(rng, 5000), *jumbles]:
+        assert counter.count(text) == [len(library.encode_ordinary(text)) for library in libraries]
+
+
 def test_every_assigned_character_is_split_as_the_library_splits_it():
     own, library = both()
     points = [point for point in range(0xF0000) if unicodedata.category(chr(point)) not in ("Cn", "Cs")]
@@ -57,6 +66,7 @@ def test_documents_come_back_byte_for_byte(table, tokenizer, rng):
     docs = with_clashes(table(enumerate(texts)), "token_ids", "decoded")
     found = rows(bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select("doc_id", "token_ids", "decoded"))
     assert found == [(i, both()[1].encode_ordinary(text or ""), (text or "").encode()) for i, text in enumerate(texts)]
+    assert rows(bpe.round_trip(docs, tokenizer).select("doc_id", "token_ids", "decoded")) == found
     assert bpe.decode(bpe.encode(table([]), tokenizer), tokenizer).isEmpty()
 
 
