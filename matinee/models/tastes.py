@@ -18,6 +18,8 @@ from matinee.sources.tables import Sources
 __all__ = ["learned_recommendations", "learned_similar_films"]
 
 LIST_LENGTH = 10
+# A film that suits several of a customer's tastes can make the list without leading any one chart.
+CHART_DEPTH = 3 * LIST_LENGTH
 # The popularity chart is treated as one more taste, under this factor number.
 POPULARITY = -1
 
@@ -87,7 +89,7 @@ def _shortlists(viewed: DataFrame, customers: DataFrame, films: DataFrame) -> Da
         list_key=["factor"],
         order=[F.desc("strength"), "film_id"],
         rank_within=["customer_id", "factor"],
-        limit=LIST_LENGTH,
+        limit=CHART_DEPTH,
     ).select("customer_id", "film_id", "factor")
 
 

@@ -13,9 +13,13 @@ from matinee.jobs.campaign_sql import LATER_RENTALS, PAST_RENTALS, over_campaign
 from matinee.models.categorizer import film_category_prediction
 from matinee.models.lapse import customer_lapse_scores
 from matinee.models.segments import customer_taste_segments
-from matinee.models.tastes import learned_recommendations, learned_similar_films
+from matinee.models.tastes import LIST_LENGTH, learned_recommendations, learned_similar_films
+from matinee.plans.campaign import Campaign
+from matinee.plans.facts import viewed_pairs
+from matinee.plans.history import DEFAULT_CUTOFF, dated_before
 from matinee.session import ROWS_PER_TASK
 from matinee.sources.store import Store
+from matinee.sources.tables import Sources
 from tests.brute_force import sets_by_key
 from tests.compare import rows, sql_rows
 from tests.shop import Shop, untidy_shop
@@ -79,6 +83,20 @@ def test_learned_lists_beat_the_popularity_chart(spark, medium, output):
     assert len(tastes) == len(past) and recalled >= 0.99 * sum(map(len, lists.values()))
 
 
+def test_shortlists_hold_nearly_all_of_the_models_own_best_films(spark, small, output):
+    offered = set(rows(learned_recommendations(spark, small, output).select("customer_id", "film_id")))
+    store = Store(spark, output)
+    customers = rows(store["customer_factors"].read().select("customer_id", "factors"))
+    films = rows(store["film_factors"].read().select("film_id", "factors", "audience"))
+    seen = set(rows(viewed_pairs(dated_before(Campaign(Sources(spark, small)).rented(), DEFAULT_CUTOFF))))
+    best = set()
+    for customer, taste in customers:
+        unseen = [film for film in films if (customer, film[0]) not in seen]
+        unseen.sort(key=lambda film: -np.dot(taste, film[1]) - film[2] / len(customers))
+        best |= {(customer, film[0]) for film in unseen[:LIST_LENGTH]}
+    assert len(best & offered) >= 0.98 * len(best) > 0
+
+
 def test_learned_lists_are_whole_when_hubs_are_sharded(spark, untidy, configure):
     configure({ROWS_PER_TASK: 10})
     lists = ranked_lists(learned_recommendations(spark, untidy))
