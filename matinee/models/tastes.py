@@ -56,7 +56,8 @@ def learned_recommendations(
         best.select("customer_id", "reco_rank", "film_id", "score")
     )
 
-    methods = {"model": lists, "baseline": shortlists.where(F.col("factor") == POPULARITY)}
+    popular = shortlists.where((F.col("factor") == POPULARITY) & (F.col("reco_rank") <= LIST_LENGTH))
+    methods = {"model": lists, "baseline": popular}
     offers = union_all(tagged(rows.select(*viewed.columns), method=name) for name, rows in methods.items())
     later = facts.viewed_pairs(dated_from(rented, cutoff))
     store["recommendation_quality"].replace(_count_hits(offers, later))
@@ -90,7 +91,7 @@ def _shortlists(viewed: DataFrame, customers: DataFrame, films: DataFrame) -> Da
         order=[F.desc("strength"), "film_id"],
         rank_within=["customer_id", "factor"],
         limit=CHART_DEPTH,
-    ).select("customer_id", "film_id", "factor")
+    ).select("customer_id", "film_id", "factor", "reco_rank")
 
 
 def _count_hits(lists: DataFrame, later: DataFrame) -> DataFrame:
