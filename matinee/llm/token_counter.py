@@ -1,35 +1,38 @@
-"""Counting the tokens of a text under several vocabularies in one pass over its words."""
+"""Counting the tokens of texts under several vocabularies in one pass over their bytes."""
 
+from array import array
 from collections.abc import Sequence
 from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
 import tiktoken
 
 from matinee.llm import bpe
-
-# A Spark string has fewer than 2**31 bytes, and so fewer tokens.
-_COUNT_BITS = 31
+from matinee.llm.fragments import Fragments
 
 
 class TokenCounter:
-    """A word's counts are the bit fields of one memoised integer, so one sum adds them all up.
+    """Each distinct fragment is counted once and memoised; a text's counts are sums of those.
 
-    New words go to the tiktoken library, which is fastest on short ones. Long ones go to the
+    New fragments go to the tiktoken library, which is fastest on short ones. Long ones go to the
     tokenizers themselves, whose time is linear. Both give the same ids.
     """
 
     def __init__(self, tokenizers: Sequence[bpe.Tokenizer]):
         self._tokenizers = tokenizers
-        self._shifts = [_COUNT_BITS * place for place in range(len(tokenizers))]
 
-    def count(self, text: str) -> list[int]:
-        first, *words = bpe.split_words(text)
-        packed = sum(map(self._words.__getitem__, words), self._pack(first))
-        return [(packed >> shift) % 2**_COUNT_BITS for shift in self._shifts]
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """A row per text and a column per tokenizer. A null text has no tokens."""
+        fragments = Fragments(texts)
+        packed = b"".join(map(self._fragments.__getitem__, fragments.distinct))
+        counts = np.frombuffer(packed, np.int32).reshape(len(fragments.distinct), len(self._tokenizers))
+        running = np.pad(counts.take(fragments.order, axis=0).cumsum(axis=0), [(1, 0), (0, 0)])
+        return np.diff(running[fragments.first], axis=0)
 
     @cached_property
-    def _words(self) -> bpe.Memo:
-        return bpe.Memo(lambda word: self._pack(" " + word), bpe.MEMOISED_WORDS)
+    def _fragments(self) -> bpe.Memo:
+        return bpe.Memo(self._pack, bpe.MEMOISED_WORDS)
 
     @cached_property
     def _libraries(self) -> list[tiktoken.Encoding]:
@@ -38,8 +41,9 @@ class TokenCounter:
             for each in self._tokenizers
         ]
 
-    def _pack(self, text: str) -> int:
-        packed, short = 0, len(text) <= bpe.LONGEST_MEMOISED_PIECE
-        for library, tokenizer, shift in zip(self._libraries, self._tokenizers, self._shifts):
-            packed |= len(library.encode_ordinary(text) if short else tokenizer.encode(text)) << shift
-        return packed
+    def _pack(self, fragment: str) -> bytes:
+        if len(fragment) <= bpe.LONGEST_MEMOISED_PIECE:
+            counts = [len(library.encode_ordinary(fragment)) for library in self._libraries]
+        else:
+            counts = [len(tokenizer.encode(fragment)) for tokenizer in self._tokenizers]
+        return array("i", counts).tobytes()

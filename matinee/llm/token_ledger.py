@@ -7,6 +7,7 @@ recount of the corpus. A batch's number is committed together with the totals th
 from collections.abc import Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +32,8 @@ def count_tokens(docs: DataFrame, tokenizers: Sequence[Tokenizer]) -> DataFrame:
     counter, versions = TokenCounter(tokenizers), [each.name for each in tokenizers]
 
     def count(texts: pa.Array) -> Columns:
-        counts = []
-        for text in texts.fill_null("").to_pylist():
-            size = len(text.encode())
-            counts.append([(version, tokens, size) for version, tokens in zip(versions, counter.count(text))])
-        return [counts]
+        sizes, counts = pc.binary_length(texts).fill_null(0).to_pylist(), counter.count(texts).tolist()
+        return [[[(*entry, size) for entry in zip(versions, row)] for row, size in zip(counts, sizes)]]
 
     schema = "n_tokens array<struct<tokenizer_version: string, n_tokens: bigint, n_bytes: bigint>>"
     counted = derive(docs.drop("tokenizer_version", "n_bytes"), ["text"], count, schema)

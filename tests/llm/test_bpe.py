@@ -7,6 +7,7 @@ import unicodedata
 from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -40,8 +41,10 @@ def test_counting_under_two_vocabularies_equals_encoding_with_each(rng):
     tokenizers, libraries = zip(both(), both("byte_bpe_multi_50k"))
     counter = TokenCounter(tokenizers)
     jumbles = ["".join(rng.choices("'sdl  01-.\n\t\x1c\x85\xa0é霧", k=40)) for _ in range(500)]
-    for text in ["", " ", "x " + "ab" * 2000, prose(rng, 5000), *jumbles]:
-        assert counter.count(text) == [len(library.encode_ordinary(text)) for library in libraries]
+    texts = ["", " ", None, "x " + "ab" * 2000, prose(rng, 5000), *jumbles]
+    expected = [[len(library.encode_ordinary(text or "")) for library in libraries] for text in texts]
+    assert counter.count(pa.array(texts)).tolist() == expected
+    assert counter.count(pa.array(["", None])).tolist() == [[0, 0], [0, 0]]
 
 
 def test_every_assigned_character_is_split_as_the_library_splits_it():
