@@ -12,12 +12,11 @@ module. Characters newer than another library's version may be split differently
 
 import base64
 import os
-import re
 from array import array
 from collections.abc import Callable, Hashable
 from functools import lru_cache
+from math import inf
 from pathlib import Path
-from string import punctuation
 from typing import Any
 
 import ahocorasick
@@ -27,6 +26,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
+from matinee.llm.fragments import Fragments
 from matinee.operators.batches import Columns, derive, lists
 
 # The split pattern that goes with the 50k byte-level rank files.
@@ -39,8 +39,6 @@ LONGEST_MEMOISED_PIECE = 64
 
 _DECODED = "token_ids array<int>, decoded binary"
 _find_pieces = regex.compile(SPLIT_PATTERN).findall
-# The split pattern starts a piece at every space before a word, so words are encoded on their own.
-split_words = re.compile(r" (?=\S)").split
 
 
 class Tokenizer:
@@ -69,12 +67,16 @@ class Tokenizer:
 
     def encode(self, text: str | None) -> np.ndarray:
         """The token ids of a text; none for null."""
-        self._encoder = self._encoder or _encoder_for(tuple(self._ranks), tuple(self._ranks.values()))
-        return np.frombuffer(self._encoder.pack_text(text or ""), np.int32)
+        return self.encode_all(pa.array([text], pa.string())).values.to_numpy()
 
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
-        encoded = [self.encode(text) for text in texts.to_pylist()]
-        return lists(np.concatenate(encoded), [len(ids) for ids in encoded])
+        """The token ids of each text. Python sees only the distinct fragments; Arrow lays them out."""
+        self._encoder = self._encoder or _encoder_for(tuple(self._ranks), tuple(self._ranks.values()))
+        fragments = Fragments(texts)
+        packed = pa.array(self._encoder.pack_all(fragments.distinct), pa.large_binary()).take(fragments.order)
+        _, offsets, ids = packed.buffers()
+        ends = np.frombuffer(offsets, np.int64, len(packed) + 1)[fragments.first] // np.int32().nbytes
+        return lists(np.frombuffer(ids or b"", np.int32, ends[-1]), np.diff(ends))
 
     def decode(self, token_ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids; null if the list is null or holds an unknown id."""
@@ -126,23 +128,18 @@ class _Encoder:
             self._automaton.add_word(token, (len(token) - 1, token))
         self._automaton.make_automaton()
         self._shorter = Memo(self._longest_prefix)
+        self._histories = Memo(self._merge_history)
         self._compatible = Memo(self._stay_apart)
-        self._words = Memo(self._pack_word, MEMOISED_WORDS, worth_keeping=str.isalpha)
+        self._fragments = Memo(self._pack_fragment, MEMOISED_WORDS)
         self._pieces = Memo(self._pack_piece)
 
-    def pack_text(self, text: str) -> bytes:
-        first, *words = split_words(text)
-        return b"".join([*map(self._pieces.__getitem__, _find_pieces(first)), *map(self._words.__getitem__, words)])
+    def pack_all(self, fragments: list[str]) -> list[bytes]:
+        return list(map(self._fragments.__getitem__, fragments))
 
-    def _pack_word(self, word: str) -> bytes:
-        """The ids of a space and the word after it, which may be several pieces."""
-        if word.isalpha():
-            return self._pack_piece(" " + word)
-        if word[-1] in punctuation and word[:-1].isalpha():
-            return self._words[word[:-1]] + self._pieces[word[-1]]
-        pieces = _find_pieces(" " + word)
-        spaced = self._words[pieces[0][1:]] if len(pieces) > 1 else self._pieces[pieces[0]]
-        return spaced + b"".join(map(self._pieces.__getitem__, pieces[1:]))
+    def _pack_fragment(self, fragment: str) -> bytes:
+        if fragment.removeprefix(" ").isalpha():
+            return self._pack_piece(fragment)
+        return b"".join(map(self._pieces.__getitem__, _find_pieces(fragment)))
 
     def _pack_piece(self, piece: str) -> bytes:
         data = piece.encode().decode("latin-1")
@@ -172,15 +169,31 @@ class _Encoder:
         return next((prefix for prefix in prefixes if prefix in self._ranks), "")
 
     def _stay_apart(self, pair: tuple[str, str]) -> bool:
-        parts, ranks = list("".join(pair)), self._ranks
-        while len(parts) > 1:
-            joined = enumerate(map(str.__add__, parts, parts[1:]))
-            merges = [(ranks[token], place, token) for place, token in joined if token in ranks]
-            if not merges:
-                break
-            _, place, token = min(merges)
-            parts[place : place + 2] = [token]
-        return tuple(parts) == pair
+        """Interleave the two tokens' own merges, and see that none across their border comes first."""
+        left, right = iter(self._histories[pair[0]]), iter(self._histories[pair[1]])
+        (left_rank, _, tail), (right_rank, head, _) = next(left), next(right)
+        while True:
+            across = self._ranks.get(tail + head, inf)
+            if across < left_rank and across <= right_rank:
+                return False
+            if left_rank == right_rank == inf:
+                return (tail, head) == pair
+            if left_rank <= right_rank:
+                left_rank, _, tail = next(left)
+            else:
+                right_rank, head, _ = next(right)
+
+    def _merge_history(self, token: str) -> list[tuple[float, str, str]]:
+        """At each step of merging the token's bytes: the next merge's rank, the first part and the last."""
+        parts, history = list(token), []
+        while True:
+            ranks = [self._ranks.get(joined, inf) for joined in map(str.__add__, parts, parts[1:])]
+            rank = min(ranks, default=inf)
+            history.append((rank, parts[0], parts[-1]))
+            if rank == inf:
+                return history
+            place = ranks.index(rank)
+            parts[place : place + 2] = [parts[place] + parts[place + 1]]
 
 
 @lru_cache(maxsize=2)
@@ -192,14 +205,12 @@ def _encoder_for(tokens: tuple[str, ...], ranks: tuple[int, ...]) -> _Encoder:
 class Memo(dict):
     """The results of a function by its argument, bounded in both number and size of arguments."""
 
-    def __init__(
-        self, function: Callable[[Any], Any], entries: int = MEMO_ENTRIES, worth_keeping: Callable[[Any], bool] = bool
-    ):
-        self._function, self._entries, self._worth_keeping = function, entries, worth_keeping
+    def __init__(self, function: Callable[[Any], Any], entries: int = MEMO_ENTRIES):
+        self._function, self._entries = function, entries
 
     def __missing__(self, argument: Hashable) -> Any:
         result = self._function(argument)
-        if len(argument) <= LONGEST_MEMOISED_PIECE and self._worth_keeping(argument):
+        if len(argument) <= LONGEST_MEMOISED_PIECE:
             if len(self) >= self._entries:
                 self.clear()
             self[argument] = result
