@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm import bpe, chat, decontamination, language, near_duplicates, repeats, search, sharding, toxicity
-from matinee.llm.corpus import in_fold, read_table
+from matinee.llm.corpus import broadcast_if_few, in_fold, read_table
 from matinee.llm.token_ledger import TokenLedger, count_tokens, inserted
+from matinee.sources.scratch import materialize
 from matinee.sources.store import Store
 
 __all__ = [
@@ -46,9 +47,9 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, source: str) -> toxicity.ToxicityModel:
     """Learn from three quarters of the labelled documents. One with both labels counts as toxic."""
     labels = read_table(spark, source, "labels").where(~in_fold(*TOXICITY_HOLD_OUT))
-    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labels = materialize(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
     docs = read_table(spark, source, "documents").select("doc_id", "text", "lang")
-    return toxicity.train(docs.join(labels, "doc_id"))
+    return toxicity.train(docs.join(broadcast_if_few(labels), "doc_id"))
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
