@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matinee.llm import convnet
 from matinee.operators.batches import derive
 from matinee.operators.ranking import top_ranks
-from matinee.sources.scratch import materialize, materialize_outcome
+from matinee.sources.scratch import materialize_outcome, scratch_path, scratch_scope, write_and_read
 
 DEFAULT_THRESHOLD = 0.3
 THRESHOLD_STEPS = 100
@@ -35,10 +35,13 @@ def train(labelled: DataFrame, *, sample_bytes: Sequence[int] = (12 * 2**20, 6 *
     labelled = labelled.where(F.col("toxic").isin(0, 1)).select(
         F.coalesce("text", F.lit("")).alias("text"), "lang", F.col("toxic").cast("int")
     )
-    labelled = materialize_outcome(labelled.sparkSession, "labelled", lambda: labelled)
-    sample = _sample(labelled, sample_bytes)
-    net = convnet.fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
-    return ToxicityModel(net, materialize(calibrate(score(labelled, net)), "thresholds"))
+    spark = labelled.sparkSession
+    thresholds_path = scratch_path(spark, "thresholds")
+    with scratch_scope(spark):
+        stored = materialize_outcome(spark, "labelled", lambda: labelled)
+        sample = _sample(stored, sample_bytes)
+        net = convnet.fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
+        return ToxicityModel(net, write_and_read(calibrate(score(stored, net)), thresholds_path))
 
 
 def score(docs: DataFrame, net: convnet.ConvNet) -> DataFrame:
