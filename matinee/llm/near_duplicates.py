@@ -77,8 +77,8 @@ def find_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
         rows = derive(corpus.keyed(docs), ["text"], partial(_sketch, similarity=similarity), sketch)
         rows = materialize(rows.withColumn("node", F.monotonically_increasing_id()), "sketches")
         texts = materialize(corpus.distinct_texts(rows.where("n_shingles > 0")), "texts")
-        members = _shared_buckets(rows.join(texts, "node", "left_semi"))
-        components = _components(materialize(members, "buckets"), rows, docs, similarity)
+        members = materialize(_shared_buckets(_only(rows, texts)), "buckets")
+        components = _components(members, _only(rows, members), docs, similarity)
         groups = _with_components(texts, components).select("text_key", "component")
         placed = _with_components(rows, groups, "text_key")
         smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -97,6 +97,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return survivors.select("doc.*")
 
 
+def _only(sketches: DataFrame, stored: DataFrame) -> DataFrame:
+    """The sketches of the nodes that a stored table names."""
+    return sketches.join(corpus.broadcast_if_few(stored.select("node")), "node", "left_semi")
+
+
 def _with_components(rows: DataFrame, components: DataFrame, key: str = "node") -> DataFrame:
     """Add each row's `component`, which is its own node if it is linked with nothing."""
     return rows.join(components, key, "left").withColumn("component", F.coalesce("component", "node"))
@@ -108,7 +113,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     roster = F.bit_xor(F.xxhash64("node")).alias("roster")
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("band").alias("band"), roster)
     firsts = buckets.where("size > 1").groupBy("roster", "size").agg(F.expr("min_by(bucket, band) AS bucket"))
-    return members.join(firsts.drop("roster"), "bucket")
+    return members.join(corpus.broadcast_if_few(materialize(firsts.drop("roster"), "shared")), "bucket")
 
 
 def _components(
