@@ -50,9 +50,13 @@ def distinct_texts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("text_key").agg(F.min("node").alias("node"), F.count("*").alias("copies"))
 
 
-def broadcast_if_few(stored: DataFrame) -> DataFrame:
-    """A stored table of narrow rows, to be broadcast if a count shows it small and else shuffled."""
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+def broadcast_if_few(stored: DataFrame, array: str | None = None) -> DataFrame:
+    """A stored table of narrow rows, to be broadcast if a count shows it small and else shuffled.
+
+    If the rows hold an `array` of any length, each of its elements counts as a row.
+    """
+    entries = stored.select(F.explode_outer(array)) if array else stored
+    return F.broadcast(stored) if entries.count() <= BROADCAST_ROWS else stored
 
 
 def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def find_repeats(docs: DataFrame, repeat: Repeat = Repeat()) -> DataFrame:
         rows = materialize(rows, "anchors")
         # One of several equal texts is enough for other texts to match against.
         texts = materialize(corpus.distinct_texts(rows), "texts")
-        seeds = _seeds(rows.join(texts.select("node"), "node", "left_semi"), repeat)
+        seeds = _seeds(rows.join(corpus.broadcast_if_few(texts.select("node")), "node", "left_semi"), repeat)
         seeds = materialize(seeds.join(rows.select("node", "row_key"), "node"), "seeds")
         matches = _matches(corpus.with_texts(seeds, docs), repeat)
         matches = matches.groupBy("node").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("matches"))
@@ -89,7 +89,8 @@ def remove_repeats(docs: DataFrame, repeat: Repeat = Repeat()) -> DataFrame:
     `n_words` and `n_removed` count the words before and the words cut. Repeats are judged on the
     input, so new ones may form where the ends meet.
     """
-    marked = corpus.packed(docs).join(find_repeats(docs, repeat), "row_key", "left")
+    found = corpus.broadcast_if_few(find_repeats(docs, repeat), "repeats")
+    marked = corpus.packed(docs).join(found, "row_key", "left")
     marked = marked.select("doc", F.coalesce("repeats", F.array().cast(_SPANS)).alias("repeats"), "doc.text")
     outputs = f"repeats {_SPANS}, kept_text string, n_words bigint, n_removed bigint"
     return derive(marked, ["text", "repeats"], _cut, outputs)

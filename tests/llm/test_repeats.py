@@ -5,6 +5,7 @@ from itertools import groupby
 
 import pytest
 
+from matinee.llm import corpus
 from matinee.llm.repeats import Repeat, remove_repeats
 from tests.compare import rows
 from tests.llm.texts import ODD_TEXTS, mutate, prose, split_words, with_clashes
@@ -43,7 +44,9 @@ def test_texts_of_two_words_where_every_anchor_is_crowded(table, rng, window, bl
     assert_equals_counting(table, [*texts, "c"], Repeat(window, block_size))
 
 
-def test_ids_may_be_null_or_repeated_and_the_layout_stays(table):
+@pytest.mark.parametrize("broadcast_rows", [0, corpus.BROADCAST_ROWS])
+def test_ids_may_be_null_or_repeated_and_the_layout_stays(table, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(corpus, "BROADCAST_ROWS", broadcast_rows)
     docs = [(None, "one\ttwo\n\na b c three"), (1, "x a b c"), (1, " a b "), (2, "d e f"), (2, "d e f"), (3, None)]
     cut = remove_repeats(with_clashes(table(docs), "repeats", "node", "n_words"), Repeat(window=3))
     assert rows(cut.select("doc.doc_id", "kept_text")) == [
