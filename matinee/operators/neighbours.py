@@ -8,10 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.batches import Columns, derive, lists, map_groups, run_heads
-from matinee.operators.factors import RANK, as_matrix, dot
+from matinee.operators.batches import Columns, derive, lists, map_groups, run_heads, spread
+from matinee.operators.factors import RANK, as_matrix
 from matinee.operators.ranking import running_counts, top_ranks
-from matinee.operators.reshape import prefixed
 from matinee.sources.scratch import Passes, materialize
 
 SORT_ORDERS = 4
@@ -20,6 +19,8 @@ BLOCK_SIZE = 512
 # While searching, an item keeps this many times the neighbours that are asked for.
 SEARCH_WIDTH = 3
 REFINEMENTS = 2
+# Two ways of adding up one cosine differ by less than this.
+ROUNDING = 1e-12
 
 
 def nearest_neighbours(vectors: DataFrame, limit: int) -> DataFrame:
@@ -39,7 +40,7 @@ def nearest_neighbours(vectors: DataFrame, limit: int) -> DataFrame:
     width, passes = SEARCH_WIDTH * limit, Passes(vectors.sparkSession, "neighbours")
     neighbours = passes.store(_best(_pairs_within_blocks(described, width), width))
     for _ in range(REFINEMENTS):
-        neighbours = passes.store(_best(_two_steps(neighbours, described.drop("signatures")), width))
+        neighbours = passes.store(_best(_two_steps(neighbours, described.drop("signatures"), width), width))
     return neighbours.where(F.col("neighbour_rank") <= limit)
 
 
@@ -81,20 +82,40 @@ def _closest(blocks: pa.RecordBatch, width: int) -> Columns:
     return [np.concatenate(column) for column in zip(*found)]
 
 
-def _two_steps(neighbours: DataFrame, directions: DataFrame) -> DataFrame:
-    """The pairs one step apart in either direction, or a further step forwards, with their cosine."""
-    forwards = neighbours.select("item", "other_item")
-    near = forwards.union(forwards.select("other_item", "item"))
-    further = near.toDF("item", "via").join(forwards.toDF("via", "other_item"), "via").drop("via")
-    return (
-        near.union(further.where("item != other_item"))
-        .distinct()
-        .join(directions, "item")
-        .join(prefixed(directions, "other"), "other_item")
-        .select("item", "other_item", dot("direction", "other_direction").alias("similarity"))
+def _two_steps(neighbours: DataFrame, directions: DataFrame, width: int) -> DataFrame:
+    """The pairs one step apart in either direction, or a further step forwards, with their cosine.
+
+    They are compared at the item `via` which they are linked, so a vector travels once per step and
+    not once per pair. A pair is left out if its item already has `width` closer neighbours.
+    """
+    bar = F.when(F.count("*") >= width, F.min("similarity") - ROUNDING).otherwise(-np.inf)
+    held = neighbours.groupBy("item").agg(F.collect_list("other_item").alias("held"), bar.alias("bar"))
+    ends = "stack(3, item, other_item, true, other_item, item, false, item, item, true) AS (via, item, ahead)"
+    steps = neighbours.selectExpr(ends).repartition("item").groupBy("item", "via")
+    return map_groups(
+        steps.agg(F.bool_or("ahead").alias("ahead")).join(directions, "item").join(held, "item"),
+        ["via"],
+        _compare_around,
+        "item bigint, other_item bigint, similarity double",
     )
 
 
+def _compare_around(steps: pa.RecordBatch) -> Columns:
+    """Around each `via`, every item with those `ahead`. A pair already held is given only at its far end."""
+    via, items, bar = (steps[name].to_numpy() for name in ("via", "item", "bar"))
+    ahead, directions, found = np.asarray(steps["ahead"]), as_matrix(steps["direction"]), []
+    for rows in np.split(np.arange(len(steps)), np.flatnonzero(run_heads(via))[1:]):
+        others, held = rows[ahead[rows]], steps["held"].slice(rows[0], len(rows))
+        # Adding up in a fixed order gives equal vectors equal cosines in whichever task they meet.
+        cosines = np.cumsum(directions[rows, None] * directions[others], axis=2)[..., -1]
+        wanted = (cosines >= bar[rows, None]) & (items[rows, None] != items[others])
+        entry, other = np.nonzero(held.flatten().to_numpy()[:, None] == items[others])
+        wanted[spread(held.value_lengths().to_numpy())[0][entry], other] = items[others[other]] == via[rows[0]]
+        row, other = np.nonzero(wanted)
+        found.append((items[rows[row]], items[others[other]], cosines[wanted]))
+    return [np.concatenate(column) for column in zip(*found)]
+
+
 def _best(pairs: DataFrame, width: int) -> DataFrame:
     once = pairs.groupBy("item", "other_item").agg(F.max("similarity").alias("similarity"))
     best = top_ranks(once, ["item"], [F.desc("similarity"), "other_item"], width, "neighbour_rank")

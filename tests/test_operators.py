@@ -200,3 +200,19 @@ def test_groups_are_compared_as_sets_with_nulls_in_place(stored):
         (4, "inserted", 0, 1),
         (5, "updated", 1, 2),
     ]
+
+
+def test_a_vector_travels_once_per_block_and_not_per_link(stored, monkeypatch):
+    shuffled, grouped = [], factors.map_groups
+    monkeypatch.setattr(factors, "PASSES", 1)
+    monkeypatch.setattr(factors, "map_groups", lambda sent, *how: shuffled.append(sent.count()) or grouped(sent, *how))
+    factors.factorize(stored(np.ndindex(60, 60), "member", "group"), nonnegative=False)
+    assert max(shuffled) == 60 * 4
+
+
+def test_refining_exact_neighbours_proposes_no_further_pairs(spark, monkeypatch):
+    proposed, best = [], neighbours._best
+    monkeypatch.setattr(neighbours, "_best", lambda pairs, width: proposed.append(pairs.count()) or best(pairs, width))
+    vectors = np.random.default_rng(0).normal(size=(200, factors.RANK))
+    neighbours.nearest_neighbours(spark.createDataFrame(pa.table({"item": range(200), "factors": list(vectors)})), 5)
+    assert proposed[1:] == [200 * 5 * neighbours.SEARCH_WIDTH] * neighbours.REFINEMENTS
