@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matinee.plans.campaign import Campaign
+from matinee.session import partitions_for
 from matinee.sources.scratch import materialize
 from matinee.sources.store import Store
 from matinee.sources.tables import Sources
@@ -71,6 +72,7 @@ def _predict(films: DataFrame, words: DataFrame, labels: DataFrame) -> DataFrame
 
     With smoothing towards the prior, a word adds the same amount to every category that it was
     never seen in. That cancels out, so only pairs of word and category that occur are joined.
+    A film's words are brought together before they are added up, so a task totals only its own films.
     """
     prior = F.col("films") / F.sum("films").over(Window.partitionBy("fold"))
     priors = _counts_of_other_folds(labels).select("fold", "category_name", prior.alias("prior"))
@@ -80,11 +82,18 @@ def _predict(films: DataFrame, words: DataFrame, labels: DataFrame) -> DataFrame
         .join(priors, ["fold", "category_name"])
         .withColumn("evidence", F.log1p(F.col("films") / (SMOOTHING * F.col("prior"))))
     )
-    from_words = _with_fold(words).join(weights, ["fold", "word"])
-    from_priors = _with_fold(films).join(priors, "fold")
+    packed = F.collect_list(F.struct("category_name", "evidence")).alias("by_category")
+    by_word = materialize(weights.groupBy("fold", "word").agg(packed), "word_evidence")
+    by_fold = priors.withColumn("evidence", F.ln("prior")).groupBy("fold").agg(packed)
+    # Merging leaves the copies of a word's evidence next to each other, where they compress well.
+    from_words = _with_fold(words).join(by_word.hint("merge"), ["fold", "word"])
+    from_priors = _with_fold(films).join(by_fold, "fold")
+    tasks = partitions_for(words.sparkSession, words.count() + films.count() * priors.count() / FOLDS)
     scores = (
-        from_words.select("film_id", "category_name", "evidence")
-        .union(from_priors.select("film_id", "category_name", F.ln("prior")))
+        from_words.select("film_id", "by_category")
+        .union(from_priors.select("film_id", "by_category"))
+        .repartition(tasks, "film_id")
+        .select("film_id", F.inline("by_category"))
         .groupBy("film_id", "category_name")
         .agg(F.sum("evidence").alias("score"))
     )

@@ -35,6 +35,20 @@ def configure(spark):
         yield lambda options: undo.enter_context(using_settings(spark, options))
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch, capsys):
+    """A function that gives the plans of all tables written since it was last called."""
+    frame = type(spark.range(0))
+    writer = frame.write.fget
+
+    def explained(rows):
+        rows.explain("formatted")
+        return writer(rows)
+
+    monkeypatch.setattr(frame, "write", property(explained))
+    return lambda: capsys.readouterr().out
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Expect a job to die after writing a version's rows and before publishing them."""

@@ -1,6 +1,7 @@
 """The learned models, judged on data that they were not trained on."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import combinations, islice
@@ -244,3 +245,12 @@ def test_own_labels_never_reach_a_prediction(spark, tmp_path):
     name, confidence = prediction()
     assert name == "Heist"
     assert prediction("Noir", "Puppetry") == (name, pytest.approx(confidence))
+
+
+def test_more_words_are_scored_in_more_tasks(spark, tmp_path, monkeypatch, written_plans):
+    monkeypatch.setattr("matinee.session.ROWS_PER_PARTITION", 20, raising=False)
+    shop = Shop()
+    for film in range(60):
+        shop.film(film, "SOME FILM", ["Noir"], description="the fog")
+    assert film_category_prediction(spark, shop.write(tmp_path)).count() == 60
+    assert re.search(r"hashpartitioning\(film_id#\w+, 15\)", written_plans())
