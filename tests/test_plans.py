@@ -119,3 +119,13 @@ def test_an_owner_is_spread_once_it_outgrows_a_task_however_small_its_share(spar
     totals, order = table.groupBy("owner", "item").agg(F.sum("points").alias("points")), [F.desc("points")]
     leaders = leading_totals(dealt, "owner", "item", {"points": F.sum}, order, 2)
     assert rows(leaders) == rows(top_ranks(totals, ["owner"], order, 2, "rank"))
+
+
+@pytest.mark.parametrize("rentals, tasks", [(200, 10), (2000, 100)])
+def test_more_rentals_are_totalled_by_actor_in_more_tasks(spark, monkeypatch, plan_of, rentals, tasks):
+    monkeypatch.setattr("matinee.session.ROWS_PER_PARTITION", 100, raising=False)
+    names = "'A' AS first_name", "'B' AS last_name"
+    cast = spark.range(5).selectExpr("0L AS film_id", "id AS actor_id", "id AS inventory_id", *names)
+    rental = spark.range(rentals).selectExpr("id customer_id", "id rental_id", "id rental_date", "id % 5 inventory_id")
+    sources = Sources(spark, "unused", rental=rental, inventory=cast, film=cast, film_actor=cast, actor=cast)
+    assert re.search(rf"share#\w+, {tasks}\), REPARTITION", plan_of(Campaign(sources).top_actor_counts()))
