@@ -99,6 +99,18 @@ def test_the_readers_of_one_list_are_spread_evenly(spark, configure, list_key):
     assert_even_tasks(recommend.candidates(interests, lists, "customer", "item", list_key, ["item"], limit=3))
 
 
+def test_candidates_stay_with_their_customer_and_short_lists_whole(spark, configure, plan_of):
+    configure(NOTHING_IS_SMALL | {ROWS_PER_TASK: 100})
+    interests = spark.range(50).selectExpr("id AS customer", "id AS shelf", "1 AS max_skipped")
+    lists = materialize(spark.range(500).selectExpr("id AS item", "id % 50 AS shelf"), "lists")
+    excluded = spark.range(50).selectExpr("id AS customer", "id AS item")
+    best = recommend.recommend_unseen(
+        interests, lists, excluded, list_key=["shelf"], order=["item"], rank_within=["customer"], limit=1
+    )
+    assert not re.search(r"hashpartitioning\((range_no|\w+#\w+, item)", plan_of(best))
+    assert rows(best.select("customer", "item")) == [(customer, customer + 50) for customer in range(50)]
+
+
 def test_the_pairs_of_large_groups_are_spread_evenly(spark, configure):
     configure(NOTHING_IS_SMALL | KILOBYTES_ARE_SKEW | {"spark.sql.adaptive.enabled": "false"})
     members = spark.range(1000).selectExpr("if(id < 900, 0, id DIV 2) AS visit", "id AS film")
