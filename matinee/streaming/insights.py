@@ -1,9 +1,9 @@
 """Streams that keep customers' insights and the film charts current.
 
 Running totals are published tables in key order, of which a batch reads and rewrites only the keys
-that it touches. No rental is too late to count, so the final tables do not depend on batching,
-order of arrival or restarts. The other source tables are read when a job starts. Without a `feed`,
-a job replays the rental history.
+that it touches; viewings are only appended to a log. No rental is too late to count, so the final
+tables do not depend on batching, order of arrival or restarts. The other source tables are read when
+a job starts. Without a `feed`, a job replays the rental history.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,8 +12,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.operators.joins import in_key_order, key_ranges, rows_without_keys
+from matinee.operators.joins import in_key_order, key_ranges, rows_with_keys, rows_without_keys
 from matinee.operators.ranking import top_ranks
+from matinee.operators.skew import large_keys
 from matinee.plans import actors, facts
 from matinee.plans.campaign import Campaign
 from matinee.plans.categories import TOP_CATEGORIES
@@ -21,7 +22,7 @@ from matinee.plans.history import DEFAULT_CUTOFF, as_of, dated_from
 from matinee.sources.scratch import materialize
 from matinee.sources.store import Store, Table
 from matinee.sources.tables import Sources
-from matinee.streaming.feed import Feed, accumulate
+from matinee.streaming.feed import Feed, accumulate, is_new_batch
 
 __all__ = [
     "stream_top_categories",
@@ -32,6 +33,8 @@ __all__ = [
 ]
 
 CHART_LENGTH = 3
+# A batch with this share of the logged rows touches so many of them that picking them out saves nothing.
+BROAD_BATCH_SHARE = 0.25
 
 
 def stream_top_categories(
@@ -56,17 +59,25 @@ def stream_top_categories(
 def stream_favourite_actors(
     spark: SparkSession, source: str, output: str | None = None, *, feed: Feed | None = None
 ) -> DataFrame:
-    """Keep each customer's favourite actor current."""
+    """Keep each customer's favourite actor current.
+
+    The state is a log of viewings, which is smaller than totals per actor by the size of a cast and
+    is only appended to. Those who rented in a batch are ranked anew from their own viewings.
+    """
     build, store = Campaign(Sources(spark, source)), Store(spark, output)
+    table, viewings = store["live_favourite_actors"], store["live_viewing_log"]
+    if table.exists() and not viewings.exists():
+        raise ValueError(f"{store.location.path} has no log of viewings to resume from; replay into a new output")
     feed = feed or Feed.replay(build.sources, store)
     rented, (links, names) = _film_lookup(build), build.keep(build.film_credits, build.actor_names)
-    table, counts = store["live_favourite_actors"], store["live_actor_counts"]
-    key = ["customer_id", "actor_id"]
+    cast = actors.mean_cast(links)
 
     def write(batch: DataFrame, number: int) -> None:
-        changed = counts.matching(_add_facts(counts, rented(batch), links, key, number), key)
-        contenders = _contenders(table, changed, ["customer_id"], key)
-        leaders = top_ranks(contenders, ["customer_id"], build.dialect.most_rented_first(), 1, "rank")
+        logged = _log_viewings(viewings, rented(batch), number).where(key_ranges(batch, "customer_id"))
+        large, row_count = materialize(large_keys(logged, "customer_id"), "large_accounts"), logged.count()
+        if batch.count() < BROAD_BATCH_SHARE * row_count:
+            logged = rows_with_keys(logged, batch, ["customer_id"])
+        leaders = actors.leading_actors(logged, large, links, build.dialect, row_count * cast)
         table.upsert(actors.favourite_actors(leaders, names), ["customer_id"])
 
     return feed.maintain(table, write).drop("recent_rental_date")
@@ -155,6 +166,13 @@ def _film_lookup(build: Campaign) -> Callable[[DataFrame], DataFrame]:
     return lambda batch: facts.rented_films(batch, copies.where(key_ranges(batch, "inventory_id")))
 
 
+def _log_viewings(log: Table, rented: DataFrame, number: int) -> DataFrame:
+    """Append a batch's viewings once, and return all so far. A pair has a row for each batch that it is in."""
+    if is_new_batch(log, number):
+        log.append(facts.viewings(rented).sortWithinPartitions("customer_id"), tags={"batch": number})
+    return log.read()
+
+
 def _add_facts(counts: Table, rented: DataFrame, links: DataFrame, key: Sequence[str], number: int) -> DataFrame:
     """Add a batch's facts to the running `counts`, and return them."""
     arrived = materialize(facts.count_facts(rented, links, key), "batch_counts")

@@ -87,3 +87,16 @@ def test_replaying_the_history_again_adds_nothing(spark, untidy, output):
     for _ in range(2):
         current = intake.stream_rental_upsert(spark, untidy, output)
         assert_matches(current, untidy, intake_sql.STREAM_RENTAL_UPSERT)
+
+
+def test_the_state_behind_favourites_has_no_row_per_actor(spark, after_renting, output):
+    after_renting(insights.stream_favourite_actors, 7, 1, 1, 2)
+    store = Store(spark, output)
+    (state,) = (store[name].read() for name in store.location.names() if name != "live_favourite_actors")
+    assert "actor_id" not in state.columns and state.count() == 2
+
+
+def test_favourites_are_not_resumed_without_their_viewings(spark, untidy, output):
+    Store(spark, output)["live_favourite_actors"].replace(spark.range(1))
+    with pytest.raises(ValueError, match="replay into a new output"):
+        insights.stream_favourite_actors(spark, untidy, output)
