@@ -34,11 +34,12 @@ def similar_sets(members: DataFrame, *, threshold: Fraction, min_size: int) -> D
         owner, other_owner (the greater), and their exact `shared` items and `similarity`.
     """
     owners = _owners_by_set(members, min_size)
-    sets = members.join(owners.where("owner = set_id"), "owner")
+    firsts = owners.where("owner = set_id")
+    sets = members.join(firsts.drop("bits"), "owner")
     frequency = members.groupBy("item").agg(F.count("*").alias("frequency"))
     items = materialize(join_summary(sets.drop("owner"), frequency, "item"), "set_items")
 
-    matches = _verify(_candidates(items, threshold), items, threshold)
+    matches = _verify(_candidates(items, firsts.select("set_id", "bits"), threshold), items, threshold)
     equal = owners.where("owner != set_id").selectExpr("set_id", "set_id", "size", "1D").distinct()
     named = owners.select("set_id", "owner")
     return (
@@ -66,12 +67,13 @@ def _owners_by_set(members: DataFrame, min_size: int) -> DataFrame:
     return materialize(owners.select("owner", "set_id", "fingerprint.size", "bits"), "set_owners")
 
 
-def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
+def _candidates(items: DataFrame, bitmaps: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of sets, the smaller first, that could still be similar enough."""
     part, whole = threshold.as_integer_ratio()
     ordered = running_counts(items, ["set_id"], ["frequency", "item"], position=F.row_number())
     rarest = ordered.withColumn("rest", F.expr("size - position + 1"))
-    points = _meeting_points(rarest.where(f"rest * {whole} >= size * {part}"), items)
+    sets = _shared_bands(ordered).join(bitmaps, "set_id")
+    points = _meeting_points(rarest.where(f"rest * {whole} >= size * {part}"), sets)
 
     # Whichever shared item comes first, all the shared items lie in the `rest` from there on.
     both_sizes = F.col("size") + F.col("other_size")
@@ -89,10 +91,20 @@ def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
     ).distinct()
 
 
-def _meeting_points(rarest: DataFrame, items: DataFrame) -> DataFrame:
-    """Each row once for each of its set's MinHash bands, with item and band as one `point`."""
+def _shared_bands(items: DataFrame) -> DataFrame:
+    """Each set's MinHash `bands` that another set has too; nobody can be met in the others.
+
+    A set's rows should lie together, or every task sends on a whole signature for it.
+    """
     signatures = items.groupBy("set_id").agg(minhash_bands("item", BANDS, HASHES_PER_BAND).alias("bands"))
-    banded = join_summary(rarest, signatures, "set_id").drop("frequency", "position")
+    bands = materialize(signatures, "signatures").select("set_id", F.explode("bands").alias("band"))
+    shared = join_summary(bands, bands.groupBy("band").count().where("count > 1"), "band", "left_semi")
+    return shared.groupBy("set_id").agg(F.collect_list("band").alias("bands"))
+
+
+def _meeting_points(rarest: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each row once for each of its set's `bands`, with item and band as one `point`."""
+    banded = join_summary(rarest, sets, "set_id").drop("frequency", "position")
     banded = materialize(banded, "rarest_items").withColumn("band", F.explode("bands"))
     return banded.select(F.xxhash64("item", "band").alias("point"), "set_id", "size", "rest", "bits")
 

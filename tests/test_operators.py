@@ -109,6 +109,15 @@ def test_nearly_all_similar_sets_are_found(stored, rng, configure, monkeypatch,
     assert len(found) == len(set(found)) >= 0.98 * len(expected)
 
 
+def test_sets_that_share_no_band_go_to_no_meeting_point(stored, monkeypatch):
+    met, pair_up = [], similarity.pairs_in_blocks
+    monkeypatch.setattr(similarity, "pairs_in_blocks", lambda points, *how: met.append(points) or pair_up(points, *how))
+    members = [(owner, 100 * owner + n) for owner in range(30) for n in range(20)] + [(30, n) for n in range(19)]
+    found = similarity.similar_sets(stored(members, "owner", "item"), threshold=Fraction(3, 5), min_size=5)
+    assert rows(found) == [(0, 30, 19, 0.95)]
+    assert rows(met[0].select("set_id").distinct()) == [(0,), (30,)]
+
+
 @pytest.mark.parametrize("rows_per_task", [10_000, 300])
 def test_allocation_equals_serving_in_turn(stored, rng, configure, many_partitions, rows_per_task):
     configure({ROWS_PER_TASK: rows_per_task})
