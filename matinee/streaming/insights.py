@@ -89,7 +89,7 @@ def stream_category_recommendations(
     """Republish the category recommendations after each batch, without the films just rented.
 
     A change in popularity reaches customers who rented nothing, so every list is ranked anew,
-    from running totals per customer and film rather than from the rentals.
+    from a log of each batch's totals per customer and film rather than from the rentals.
     """
     build, store = Campaign(Sources(spark, source)), Store(spark, output)
     feed = feed or Feed.replay(build.sources, store)
@@ -97,9 +97,8 @@ def stream_category_recommendations(
     table, viewings = store["live_category_recommendations"], store["live_viewings"]
 
     def write(batch: DataFrame, number: int) -> None:
-        arrived = materialize(facts.viewings(rented(batch)), "viewings")
-        accumulate(viewings, arrived, ["customer_id", "film_id"], number, facts.viewings)
-        so_far = Campaign(build.sources, kept=catalogue | {"viewings": viewings.read()})
+        logged = _log_viewings(viewings, rented(batch), number)
+        so_far = Campaign(build.sources, kept=catalogue | {"viewings": logged})
         table.replace(so_far.category_recommendations())
 
     return feed.maintain(table, write)

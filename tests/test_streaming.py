@@ -83,6 +83,15 @@ def test_a_film_is_offered_once_others_rent_it_and_withdrawn_once_seen(after_ren
     assert offers(7, 4) == [(8, 1)]
 
 
+def test_renting_a_film_again_counts_without_rewriting_its_viewing(spark, after_renting, output):
+    after_renting(insights.stream_category_recommendations, 8, 4)
+    after_renting(insights.stream_category_recommendations, 8, 4, 4)
+    offers = after_renting(insights.stream_category_recommendations, 7, 1)
+    assert [(row[0], row[5]) for row in offers] == [(7, 3), (8, 1)]
+    logged = Store(spark, output)["live_viewings"].read().select("customer_id", "film_id", "weight")
+    assert rows(logged) == [(7, 1, 1), (8, 4, 1), (8, 4, 2)]
+
+
 def test_replaying_the_history_again_adds_nothing(spark, untidy, output):
     for _ in range(2):
         current = intake.stream_rental_upsert(spark, untidy, output)
