@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators import profile
 from matinee.operators.reshape import constant_rows, tagged, union_all
+from matinee.session import NARROW_ROW_SETTINGS, SHUFFLE_PARTITIONS, partitions_for, using_settings
 from matinee.sources.layouts import CAMPAIGN_SOURCES
 from matinee.sources.scratch import materialize
 from matinee.sources.store import Store
@@ -147,7 +148,9 @@ def source_column_profile(spark: SparkSession, source: str) -> DataFrame:
         for column in layout.columns
     ]
     counts.append(constant_rows(spark, every_column))
-    return profile.column_profile(union_all(counts), ["table_name", "column_name"])
+    tasks = partitions_for(spark, max(sources[table].count() for table in CAMPAIGN_SOURCES))
+    with using_settings(spark, {SHUFFLE_PARTITIONS: tasks} | NARROW_ROW_SETTINGS):
+        return materialize(profile.column_profile(union_all(counts), ["table_name", "column_name"]), "profile")
 
 
 def _rows_per_key(sources: Sources, link: Link) -> DataFrame:

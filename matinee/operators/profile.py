@@ -5,9 +5,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from matinee.operators.joins import join_summary
+from matinee.operators.reshape import union_all
 
 # What one might assume of a link: which keys speak against it, and on which side their rows are.
 _ASSUMPTIONS = {
@@ -115,27 +115,15 @@ def key_uniqueness(rows: DataFrame, key: str) -> DataFrame:
 
 
 def value_counts(rows: DataFrame) -> DataFrame:
-    """A row per column and different value in it, with `is_null` and the value's `rows`."""
-    slots = {"number": T.LongType(), "time": T.TimestampNTZType(), "text": T.StringType()}
-    blanks = {slot: F.lit(None).cast(kind).alias(slot) for slot, kind in slots.items()}
-
-    def cell(position: int, field: T.StructField) -> Column:
-        if isinstance(field.dataType, T.IntegralType):
-            slot = "number"
-        else:
-            slot = "time" if field.dataType == slots["time"] else "text"
-        values = blanks | {slot: F.col(field.name).cast(slots[slot]).alias(slot)}
-        return F.struct(F.lit(position).alias("column_no"), *values.values())
-
-    cells = rows.select(F.inline(F.array(*(cell(*column) for column in enumerate(rows.schema)))))
-    return (
-        cells.groupBy(*cells.columns)
+    """A row per column and different value in it, with `is_null` and the value's `rows`.
+
+    Each column of the stored table is read and counted on its own, so a task holds the values of one.
+    """
+    return union_all(
+        rows.groupBy(F.col(name).alias("value"))
         .agg(F.count("*").alias("rows"))
-        .select(
-            F.lit(rows.columns)[F.col("column_no")].alias("column_name"),
-            F.expr("number IS NULL AND time IS NULL AND text IS NULL").alias("is_null"),
-            "rows",
-        )
+        .select(F.lit(name).alias("column_name"), F.isnull("value").alias("is_null"), "rows")
+        for name in rows.columns
     )
 
 
