@@ -50,19 +50,19 @@ def distinct_texts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("text_key").agg(F.min("node").alias("node"), F.count("*").alias("copies"))
 
 
-def broadcast_if_few(stored: DataFrame, array: str | None = None) -> DataFrame:
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
     """A stored table of narrow rows, to be broadcast if a count shows it small and else shuffled.
 
-    If the rows hold an `array` of any length, each of its elements counts as a row.
+    Meant for side tables such as labels. Tables with a row for most documents are joined without
+    it, since one process builds every broadcast and holds it until its plan is collected as garbage.
     """
-    entries = stored.select(F.explode_outer(array)) if array else stored
-    return F.broadcast(stored) if entries.count() <= BROADCAST_ROWS else stored
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
 def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     """Add the `text` to stored rows that have a `row_key`, once however often the document repeats."""
     texts = docs.select(row_key().alias("row_key"), "text")
-    texts = texts.join(broadcast_if_few(wanted.select("row_key")), "row_key", "left_semi").dropDuplicates(["row_key"])
+    texts = texts.join(wanted.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"])
     return wanted.join(texts, "row_key")
 
 
