@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from matinee.operators.merge import compare_columns
 from matinee.operators.reshape import tagged, union_all
 from matinee.plans import facts
-from matinee.plans.campaign import Campaign
-from matinee.plans.dialects import TSQL
+from matinee.plans.campaign import Campaign, in_both_dialects
 from matinee.plans.history import DEFAULT_CUTOFF, as_of, dated_from
 from matinee.session import in_parallel
 from matinee.sources.tables import Sources
@@ -48,12 +47,7 @@ def dropouts(build: Campaign) -> DataFrame:
 
 def dialect_differences(spark: SparkSession, source: str) -> DataFrame:
     """For each campaign column, how many customers would read something else in the other dialect."""
-    postgres = Campaign(Sources(spark, source))
-    postgres.keep_inputs()
-    shared = postgres.share(
-        [*postgres.input_stages(), postgres.category_counts, postgres.film_counts, postgres.actor_film_counts]
-    )
-    tsql = Campaign(postgres.sources, TSQL, kept=shared)
+    postgres, tsql = in_both_dialects(Sources(spark, source))
     tables = in_parallel(spark, postgres.final_data_asset, tsql.final_data_asset)
     return compare_columns(*tables, "customer_id").selectExpr(
         "column_name",

@@ -14,7 +14,7 @@ from matinee.plans.dialects import DIALECTS, POSTGRES, TSQL, Dialect
 from matinee.plans.wording import DEFAULT_BRAND
 from matinee.session import in_parallel
 from matinee.sources.layouts import CAMPAIGN_SOURCES
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize_compact
 from matinee.sources.store import Store
 from matinee.sources.tables import Sources
 
@@ -67,7 +67,16 @@ BUILD_STEPS = (
 )
 BUILD_STAGES = tuple(name for step in BUILD_STEPS for name in step)
 # What a resumable build also stores, so that a later run does not go back to the rentals.
-BUILD_SUPPORT = ("rented", "viewings", "film_categories", "category_ranks")
+BUILD_SUPPORT = (
+    "linked_rentals",
+    "large_accounts",
+    "crowded_films",
+    "titles",
+    "film_categories",
+    "actor_names",
+    "film_credits",
+    "category_ranks",
+)
 
 
 def category_insights(
@@ -168,10 +177,8 @@ def campaign_build(
     missing = set(wanted) - set(reused)
     if missing and not reused:
         sources.check_required(CAMPAIGN_SOURCES.values())
-    if missing & set(BUILD_STEPS[-1]):
+    if missing:
         build.keep_inputs()
-    elif missing:
-        build.keep_inputs(build.film_categories)
     for step in BUILD_STEPS:
         build.keep(*(getattr(build, name) for name in step if name in wanted))
 
@@ -194,7 +201,7 @@ def _publisher(store: Store, tables: Collection[str], **tags: str) -> StageWrite
     """Publish the stages named in `tables`; other kept stages go to scratch space."""
 
     def write(rows: DataFrame, name: str) -> DataFrame:
-        return store[name].replace(rows, tags=tags) if name in tables else materialize(rows, name)
+        return store[name].replace(rows, tags=tags) if name in tables else materialize_compact(rows, name)
 
     return write
 

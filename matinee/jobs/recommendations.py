@@ -39,7 +39,7 @@ def fallback_recommendations(spark: SparkSession, source: str) -> DataFrame:
     return recommend_unseen(
         dropouts(build).select("customer_id"),
         materialize(build.film_counts().drop("category_name").distinct(), "film_chart"),
-        build.viewings().select("customer_id", "film_id"),
+        build.histories().select("customer_id", "film_id"),
         list_key=[],
         order=most_rented_films_first(),
         rank_within=["customer_id"],

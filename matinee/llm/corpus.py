@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.operators.bloom import split_by_keys
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -61,7 +63,7 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
 
 def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     """Add the `text` to stored rows that have a `row_key`, once however often the document repeats."""
-    texts = docs.select(row_key().alias("row_key"), "text")
+    texts, _ = split_by_keys(docs.select(row_key().alias("row_key"), "text"), wanted, "row_key")
     texts = texts.join(wanted.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"])
     return wanted.join(texts, "row_key")
 

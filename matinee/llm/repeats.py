@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from matinee.llm import corpus
 from matinee.llm.words import Words, chain, mix
 from matinee.operators.batches import Batches, Columns, derive, lists, map_batches, map_groups, offsets_of, run_heads, spread
+from matinee.operators.bloom import split_by_keys
 from matinee.operators.joins import join_summary
 from matinee.sources.scratch import materialize, materialize_outcome
 
@@ -89,7 +90,9 @@ def remove_repeats(docs: DataFrame, repeat: Repeat = Repeat()) -> DataFrame:
     `n_words` and `n_removed` count the words before and the words cut. Repeats are judged on the
     input, so new ones may form where the ends meet.
     """
-    marked = corpus.packed(docs).join(find_repeats(docs, repeat), "row_key", "left")
+    found = find_repeats(docs, repeat)
+    doubtful, clean = split_by_keys(corpus.packed(docs), found, "row_key")
+    marked = doubtful.join(found, "row_key", "left").unionByName(clean, allowMissingColumns=True)
     marked = marked.select("doc", F.coalesce("repeats", F.array().cast(_SPANS)).alias("repeats"), "doc.text")
     outputs = f"repeats {_SPANS}, kept_text string, n_words bigint, n_removed bigint"
     return derive(marked, ["text", "repeats"], _cut, outputs)
