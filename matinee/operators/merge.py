@@ -60,11 +60,12 @@ def compare_groups(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 def compare_columns(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Per column: the `keys_compared`, and the `keys_differing` in their set of values.
 
-    Null is a value, and a key that one table lacks has the empty set there.
+    Null is a value, and a key that one table lacks has the empty set there. A key should have few
+    rows: they travel whole to one task, and are taken apart into cells only there.
     """
     names = left.columns
     cells = F.posexplode(F.array(*(F.col(name).cast("string") for name in names)))
-    both = tagged(left, side=1).unionByName(tagged(right, side=2))
+    both = tagged(left, side=1).unionByName(tagged(right, side=2)).repartition(key)
     per_value = (
         both.select(key, "side", cells.alias("column_no", "value"))
         .groupBy(key, "column_no", "value")

@@ -1,4 +1,5 @@
 import os
+import re
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from pathlib import Path
@@ -49,6 +50,21 @@ def written_plans(spark, monkeypatch, capsys):
     return lambda: capsys.readouterr().out
 
 
+@pytest.fixture
+def shuffled_bytes(configure, capsys):
+    """With broadcasts off, a function that runs a plan and gives the size of all that it shuffled."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+
+    def measure(result) -> float:
+        result.collect()
+        result.explain("formatted")
+        sizes = re.findall(r"ShuffleQueryStage .*sizeInBytes=([\d.]+) (\w+)", capsys.readouterr().out)
+        assert sizes
+        return sum(float(size) * 1024 ** ["B", "KiB", "MiB"].index(unit) for size, unit in sizes)
+
+    return measure
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Expect a job to die after writing a version's rows and before publishing them."""

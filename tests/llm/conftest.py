@@ -1,6 +1,5 @@
 import os
 import random
-import re
 
 import pyarrow as pa
 import pytest
@@ -32,18 +31,3 @@ def tokenizer() -> Tokenizer:
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR does not name a folder of vocabularies")
     return Tokenizer.load()
-
-
-@pytest.fixture
-def shuffled_bytes(configure, capsys):
-    """With broadcasts off, a function that runs a plan and gives the size of all that it shuffled."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-
-    def measure(result) -> float:
-        result.collect()
-        result.explain("formatted")
-        sizes = re.findall(r"ShuffleQueryStage .*sizeInBytes=([\d.]+) (\w+)", capsys.readouterr().out)
-        assert sizes
-        return sum(float(size) * 1024 ** ["B", "KiB", "MiB"].index(unit) for size, unit in sizes)
-
-    return measure
